@@ -42,12 +42,23 @@ def join_history(parent: DataFrame, history: DataFrame, on: Column | str | Seque
     return parent.join(history, on, "left")
 
 
-def join_current(fact: DataFrame, versions: DataFrame, on: Column, flag: str,
+def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left equi-join that routes rows with a NULL key around the join.
+
+    A NULL key never matches, but hash partitioning would send every such row
+    to one task; here they skip the shuffle and get NULL right-side columns."""
+    matched = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
+    unmatched = left.where(F.col(left_key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.unionByName(unmatched)
+
+
+def join_current(fact: DataFrame, versions: DataFrame, fact_key: str, version_key: str, flag: str,
                  values: Sequence[int] = (1, 2)) -> DataFrame:
     """Left join to the versions whose ``flag`` is in ``values`` (the filter is
     part of the join condition, so facts without a current version are kept);
     several current versions fan out."""
-    return fact.join(versions.where(F.col(flag).isin(*values)), on, "left")
+    return left_join_nonnull(fact, versions.where(F.col(flag).isin(*values)), fact_key, version_key)
 
 
 def latest_per_key(child: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

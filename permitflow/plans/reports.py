@@ -200,14 +200,6 @@ def late_history_rows(spark: SparkSession, root: str, rows_per_bucket: int = 2_0
                        F.timestamp_diff("SECOND", F.col("created_at"), F.col("lead")).cast("long").alias("lateness_seconds"))
 
 
-def applications_changed_since(spark: SparkSession, root: str, mark: dt.datetime) -> DataFrame:
-    """Applications an incremental run picks up after a saved timestamp mark
-    (NULL ``updated_at`` is never picked up), with the mark it would save next."""
-    t = SourceTables(spark, root)
-    picked = t.applications.select("id", "updated_at").where(F.col("updated_at") > F.lit(mark))
-    return picked.withColumn("new_mark", picked.agg(F.max("updated_at")).scalar())
-
-
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
 _SYSTEM = "COALESCE(s.system, 'Unknown')"
@@ -307,8 +299,3 @@ l AS (SELECT *, MAX(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDI
 SELECT id, application_id, CAST(floor(epoch_us(lead - created_at) / 1000000) AS BIGINT) AS lateness_seconds
 FROM l WHERE lead > created_at
 """
-
-APPLICATIONS_CHANGED_SINCE_SQL = """
-SELECT id, updated_at, MAX(updated_at) OVER () AS new_mark FROM applications
-WHERE updated_at > TIMESTAMP '2026-06-30 00:00:00'
-"""
