@@ -74,8 +74,9 @@ def impact_columns(n: str | Column, m: str | Column | None = None,
 
 
 def _scaled_text(value: Column, divisor: int, places: int, suffix: str) -> Column:
-    scaled = F.round(value.cast("decimal(38,2)") / F.lit(Decimal(divisor)), places)
-    return F.concat(F.format_string(f"%.{places}f", scaled), F.lit(suffix))
+    # Decimal arithmetic: exact half-up rounding of the scaled value.
+    scaled = F.round(value.cast("decimal(38,2)") / F.lit(Decimal(divisor)), places).cast(f"decimal(38,{places})")
+    return F.concat(scaled.cast("string"), F.lit(suffix))
 
 
 def money_text(value: str | Column, currency: str = "PKR ") -> Column:

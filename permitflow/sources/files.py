@@ -19,12 +19,15 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, multilin
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Staging CSV with a header row and no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Staging CSV with a header row and no index column.  Text is written as
+    is: leading and trailing spaces are kept, NULL stays distinct from ''."""
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return (spark.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
