@@ -230,15 +230,3 @@ ORDERED_EXTRACT_SQL = f"""
 SELECT application_id, row_number() OVER (ORDER BY application_id) AS position, status_id, total_amount
 FROM ({APPLICATION_CURRENT_STATE_SQL}) s
 """
-
-APPLICATIONS_CHANGED_SINCE_SQL = """
-SELECT id, updated_at, MAX(updated_at) OVER () AS new_mark FROM applications
-WHERE updated_at > TIMESTAMP '2026-06-30 00:00:00'
-"""
-
-CURRENT_STATE_SYNC_PLAN_SQL = """
-SELECT TIMESTAMP '2026-06-30 00:00:00' AS mark, COUNT(*) AS source_rows,
-       COUNT(*) FILTER (WHERE updated_at > TIMESTAMP '2026-06-30 00:00:00') AS pending_rows,
-       CAST(ceil(COUNT(*) FILTER (WHERE updated_at > TIMESTAMP '2026-06-30 00:00:00') / 500.0) AS BIGINT) AS batches
-FROM applications
-"""
