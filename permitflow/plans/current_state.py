@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -118,16 +118,23 @@ def current_state_sync(spark: SparkSession, root: str, target: SnapshotTable, st
         return {"plan": plan(apps, saved)}
     candidates = candidate_rows(pending, read_optional(spark, root, "application_histories"),
                                 read_optional(spark, root, "vouchers"), read_optional(spark, root, "statuses"), as_of)
+    # Candidates are computed once: written with their reject reason, then
+    # read back as good rows and rejects (which also cuts the lineage).
     good, rejects = split_rejects(candidates)
-    rejects.select(KEY, "reason").write.mode("overwrite").parquet(rejects_path)
+    staged_path = rejects_path.rstrip("/") + "-staged"
+    good.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects).write.mode("overwrite") \
+        .parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    staged.where(F.col("reason").isNotNull()).select(KEY, "reason").write.mode("overwrite").parquet(rejects_path)
     current = target.read()
     before = 0 if current is None else current.count()
     stored = current if current is not None else target.read_or_empty()
-    batch = good.select(*FACT_COLUMNS)
-    new = target.write(upsert(stored, batch, [KEY]))
+    seen = Observation("current_state_batch")
+    good = staged.where(F.col("reason").isNull()).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"))
+    new = target.write(upsert(stored, good.select(*FACT_COLUMNS), [KEY]))
     after = new.count()
-    loaded = batch.count()
-    new_mark = good.agg(F.max("updated_at")).first()[0]
+    loaded, new_mark = seen.get["rows"], seen.get["mark"]
     if new_mark is not None and (saved is None or new_mark > saved):
         save_mark(spark, state_path, new_mark)
     n_rejects = spark.read.parquet(rejects_path).count()

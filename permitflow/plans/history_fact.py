@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import age_years, decode_gender, is_paid, to_day
@@ -124,11 +124,14 @@ def history_sync(tables: SourceTables, target: SnapshotTable, as_of: dt.date | s
                                 tables.statuses, as_of)
     if dry_run:
         return {"plan": plan(candidates, date_mark, id_mark)}
-    batch = key_rows(select_changes(candidates, date_mark, id_mark, force_full))
+    # Count the batch while the merge writes it instead of computing it twice.
+    seen = Observation("history_batch")
+    batch = key_rows(select_changes(candidates, date_mark, id_mark, force_full)).observe(
+        seen, F.count(F.lit(1)).alias("rows"))
     stored = repair_duplicate_keys(current if current is not None else target.read_or_empty())
     new = target.write(upsert_columns(stored, batch, KEYS))
     after = new.count()
-    extracted = batch.count()
+    extracted = seen.get["rows"]
     audit = load_audit(tables.spark, before, extracted, extracted, after)
     return {"target": new, "audit": audit}
 
