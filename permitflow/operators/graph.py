@@ -25,6 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     ensure_checkpoint_dir(spark)
     edges = edges.select("node", "link").distinct()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         per_link = (edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")))
         offered = (edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer")))
@@ -32,7 +33,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
                            (F.col("offer") < F.col("label")).alias("__changed")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("__changed")).limit(1).count()
+        # A full pass, so every partition of this round is materialised before
+        # the previous round's cache is released.
+        changed = updated.agg(F.count_if(F.col("__changed"))).first()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("__changed")
         if changed == 0:
             break
