@@ -99,3 +99,13 @@ def ceil_div(numerator: str | Column, denominator: int) -> Column:
     """Integer ceiling of ``numerator / denominator`` (0 stays 0)."""
     n = col_(numerator).cast("long")
     return F.floor((n + F.lit(denominator - 1)) / F.lit(denominator)).cast("long")
+
+
+def numeric_key(c: str | Column) -> Column:
+    """An id stored as text cast to ``bigint``, so its maximum is numeric."""
+    return col_(c).cast("long")
+
+
+def report_date(as_of: str | _dt.date | None = None) -> Column:
+    """The run's report date: the given day, or today's date."""
+    return as_of_date(as_of)

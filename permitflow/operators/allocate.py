@@ -74,3 +74,19 @@ def union_systems(frames: dict[str, DataFrame], column: str = "system") -> DataF
         tagged = df.withColumn(column, F.lit(name))
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def price_at_average(cells: DataFrame, services: DataFrame, apps: str = "apps", paid: Column | None = None,
+                     default_price: float | None = None) -> DataFrame:
+    """Revenue of paid cells at the service's average price (target revenue /
+    target applications), 0 for other cells; ``default_price`` replaces a
+    price that cannot be computed (no target applications)."""
+    price = F.try_divide(F.col("__rev").cast("double"), F.col("__apps").cast("double"))
+    if default_price is not None:
+        price = F.coalesce(price, F.lit(default_price))
+    s = services.select(F.col("title").alias("__svc"), F.col("target_revenue").alias("__rev"),
+                        F.col("target_apps").alias("__apps"))
+    joined = cells.join(s, F.col("service") == F.col("__svc"), "left")
+    is_paid_cell = paid if paid is not None else (F.col("payment") == "Paid")
+    rev = F.when(is_paid_cell, F.col(apps).cast("double") * price).otherwise(F.lit(0.0))
+    return joined.withColumn("rev", rev).drop("__svc", "__rev", "__apps")

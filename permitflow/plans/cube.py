@@ -140,11 +140,20 @@ def impact_kpi_row(spark: SparkSession, root: str, system: str = ALL, period: st
     )
 
 
+def totals_by_service(cube: DataFrame) -> DataFrame:
+    """Applications and revenue per service name, across systems."""
+    return cube.groupBy("service").agg(F.sum("apps").cast("long").alias("apps"), F.sum("rev").cast(MONEY).alias("rev"))
+
+
+def totals_by_district(cube: DataFrame) -> DataFrame:
+    """Applications per district."""
+    return cube.groupBy("district").agg(F.sum("apps").cast("long").alias("apps"))
+
+
 def top_services(spark: SparkSession, root: str, period: str = "2025", k: int = 8) -> DataFrame:
     """The ``k`` services with most applications in a period, summed across systems."""
     cube = slice_cube(fact_cube_from(SourceTables(spark, root)), period=period)
-    per_service = cube.groupBy("service").agg(F.sum("apps").cast("long").alias("apps"))
-    return top_k(per_service, "service", "apps", k)
+    return top_k(totals_by_service(cube).drop("rev"), "service", "apps", k)
 
 
 def yearly_series(spark: SparkSession, root: str,
@@ -163,16 +172,14 @@ def yearly_series(spark: SparkSession, root: str,
 def top_districts(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The ``k`` districts with most applications across the whole cube."""
     cube = fact_cube_from(SourceTables(spark, root))
-    per_district = cube.groupBy("district").agg(F.sum("apps").cast("long").alias("apps"))
-    return top_k(per_district, "district", "apps", k)
+    return top_k(totals_by_district(cube), "district", "apps", k)
 
 
 def service_weights(spark: SparkSession, root: str) -> DataFrame:
     """Observed apps and revenue per service name with their shares: the weights
     that proportional allocation uses."""
     cube = fact_cube_from(SourceTables(spark, root))
-    per_service = cube.groupBy("service").agg(F.sum("apps").cast("long").alias("apps"),
-                                              F.sum("rev").cast(MONEY).alias("rev"))
+    per_service = totals_by_service(cube)
     whole = Window.partitionBy()
     return per_service.select(
         "service", "apps", "rev",

@@ -115,3 +115,14 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many, ordered=False)
+
+
+def test_price_at_average_and_split(spark):
+    from permitflow.operators.allocate import allocate_by_weight, price_at_average, split_by_ratio
+    services = spark.createDataFrame([("s", 10, 5000), ("z", 0, 100)], "title string, target_apps bigint, target_revenue bigint")
+    cells = spark.createDataFrame([("s", 7), ("z", 1)], "service string, c bigint")
+    split = split_by_ratio(cells, "c", 0.75).withColumnRenamed("n", "apps")
+    priced = price_at_average(split, services, default_price=5000.0)
+    got = sorted((r["service"], r["payment"], r["apps"], r["rev"]) for r in priced.collect())
+    assert got == [("s", "Paid", 5, 2500.0), ("s", "Pending", 2, 0.0), ("z", "Pending", 1, 0.0)]
+    assert spark.range(1).select(allocate_by_weight(F.lit(180), F.lit(0.35), 1)).first()[0] == 62
