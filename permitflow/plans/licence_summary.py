@@ -14,7 +14,7 @@ from permitflow.operators.load import upsert_summary
 from permitflow.plans.registers import licence_totals
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
-from permitflow.sources.files import read_csv, write_csv
+from permitflow.sources.files import write_csv
 from permitflow.sources.snapshots import SnapshotTable
 from permitflow.sources.tables import SourceTables
 
@@ -40,10 +40,14 @@ def license_summary(licences: DataFrame, as_of: dt.date | str | None = REPORT_DA
 
 def publish_summary(licences: DataFrame, target: SnapshotTable, staging_path: str,
                     as_of: dt.date | str | None = REPORT_DATE) -> DataFrame:
-    """Stage the summary as a CSV with a header, then upsert the staged rows
-    into ``target`` on the three dimensions.  Returns the new target."""
-    write_csv(license_summary(licences, as_of), staging_path)
-    staged = read_csv(licences.sparkSession, staging_path, SUMMARY_DDL)
+    """Stage the summary (Parquet, exact), export it as a CSV with a header
+    beside it, then upsert the staged rows into ``target`` on the three
+    dimensions.  Returns the new target."""
+    spark = licences.sparkSession
+    parquet_stage = staging_path.rstrip("/") + ".parquet"
+    license_summary(licences, as_of).write.mode("overwrite").parquet(parquet_stage)
+    staged = spark.read.schema(SUMMARY_DDL).parquet(parquet_stage)
+    write_csv(staged, staging_path)
     return target.write(upsert_summary(target.read_or_empty(), staged, DIMS))
 
 

@@ -20,12 +20,15 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, multilin
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Staging CSV with a header row and no index column.  Text is written as
-    is: leading and trailing spaces are kept, NULL stays distinct from ''."""
+    is (leading and trailing spaces kept); '' is written quoted and NULL as an
+    empty field."""
     (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a staging CSV with a declared schema.  Spark's reader returns NULL
+    for both empty fields and quoted '', so exact round trips go through Parquet."""
     return (spark.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 

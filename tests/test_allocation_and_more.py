@@ -229,3 +229,19 @@ def test_license_summary_republish_replaces_measures_and_keeps_groups(spark, scr
     assert second.count() == first.count()
     again = licence_summary.publish_summary(part, target, scratch + "/s3.csv")
     assert_same_rows(second.collect(), again.collect())
+
+
+def test_license_summary_keeps_empty_and_null_districts_apart(spark, scratch):
+    from permitflow.sources.snapshots import SnapshotTable
+    # Made-up licences: an empty district name and a NULL one are separate groups.
+    lic = spark.createDataFrame(
+        [(1, "", "Arms", "Issued", Decimal("10.00"), dt.date(2024, 1, 1), dt.date(2024, 1, 3)),
+         (2, None, "Arms", "Issued", None, dt.date(2024, 1, 1), None),
+         (3, " Kohat", "Arms", "Issued", Decimal("5.00"), None, None)],
+        "licence_id bigint, district_name string, license_type string, status string, licensing_fee decimal(15,2), "
+        "applied_date date, issued_date date")
+    target = SnapshotTable(spark, scratch + "/summary", licence_summary.SUMMARY_DDL)
+    rows = {r["district_name"]: r for r in licence_summary.publish_summary(lic, target, scratch + "/s.csv").collect()}
+    assert set(rows) == {"", None, " Kohat"}
+    assert rows[""]["avg_processing_days"] == Decimal("2.00") and rows[None]["total_fees_collected"] == 0
+    assert rows[" Kohat"]["avg_processing_days"] == 0
