@@ -10,7 +10,6 @@ it are cheap once it is built.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from permitflow.functions.columns import decode_gender, is_paid, period_key, year_of_period
 from permitflow.functions.metrics import DEFAULT_RATES, ImpactRates, impact_columns, money_text, quantity_text
 from permitflow.operators.aggregate import top_k
-from permitflow.operators.joins import join_lookup
+from permitflow.operators.joins import join_lookup, join_with_fallback
 from permitflow.operators.transform import ALL, search_rows, slice_cube
 from permitflow.plans.settings import UNKNOWN
 from permitflow.session import new_work_dir
@@ -279,9 +278,7 @@ def district_explorer(spark: SparkSession, root: str, system: str = "Hunting",
     dims = t.districts.select("title", "baseline_apps", "baseline_revenue")
     fallback = F.floor(F.col("baseline_apps") * (target.cast("double") / base.cast("double"))
                        + F.lit(0.5)).cast("long")
-    joined = (dims.join(measured, dims["title"] == measured["district"], "left")
-              .withColumn("is_estimated", F.col("district").isNull())
-              .withColumn("apps", F.when(F.col("is_estimated"), fallback).otherwise(F.col("apps"))))
+    joined = join_with_fallback(dims, measured.withColumnRenamed("district", "title"), "title", "apps", fallback)
     prorated = F.col("baseline_revenue") * F.try_divide(F.col("apps").cast("double"),
                                                         F.col("baseline_apps").cast("double"))
     revenue = F.when(prorated.isNull() | F.isnan(prorated) | (prorated == 0),

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from permitflow.functions.columns import age_years, decode_gender, to_day
 from permitflow.operators.incremental import delta_by_timestamp, read_saved_mark, save_mark

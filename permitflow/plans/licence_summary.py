@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.columns import as_of_date
 from permitflow.operators.load import upsert_summary
-from permitflow.plans.registers import licence_totals
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
 from permitflow.sources.files import write_csv

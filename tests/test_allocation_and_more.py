@@ -7,7 +7,6 @@ import datetime as dt
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
