@@ -1,12 +1,20 @@
-"""Connected components of a bipartite graph by minimum-label propagation.
+"""Connected components of a bipartite graph by minimum-label propagation
+with pointer jumping.
 
 Nodes on the left (e.g. national ids) link to nodes on the right (e.g. phone
-numbers).  Every left node starts with its own label; each round, a right
-node takes the smallest label of its left nodes and each left node the
-smallest label among its right nodes.  Labels only decrease, and the loop
-stops when a round changes nothing.  Each round is two partial-aggregated
-group-bys and two equi-joins; lineage is cut with a reliable checkpoint in
-the shared checkpoint folder every few rounds.
+numbers).  Every left node starts with its own label.  Each round
+
+1. a right node takes the smallest label of its left nodes, and each left
+   node the smallest label among its right nodes (propagation), then
+2. each node takes the label of its label (pointer jumping), which halves
+   the remaining distance to the component's smallest node,
+
+so long chains finish in a number of rounds that grows with the logarithm
+of their length rather than the length.  Labels only decrease and always
+name a node of the same component; the loop stops when a round changes
+nothing.  All steps are partial-aggregated group-bys and equi-joins (a link
+shared by very many nodes is reduced on the map side); lineage is cut with a
+reliable checkpoint in the shared checkpoint folder every few rounds.
 """
 
 from __future__ import annotations
@@ -17,7 +25,17 @@ from pyspark.sql import functions as F
 from permitflow.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4,
+def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
+    offered = edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer"))
+    propagated = (labels.join(offered, "node", "left")
+                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+    hops = propagated.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
+    jumped = propagated.join(hops, F.col("label") == F.col("__via"), "left")
+    return jumped.select("node", F.least("label", F.coalesce("__hop", "label")).alias("label"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3,
                          max_rounds: int = 1000) -> DataFrame:
     """``nodes(node)`` and ``edges(node, link)`` to ``(node, component)`` where
     ``component`` is the smallest node of its component (natural order)."""
@@ -27,19 +45,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     previous = None
     for round_no in range(1, max_rounds + 1):
-        per_link = (edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")))
-        offered = (edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("__changed")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
+        new = _round(edges, labels)
+        compared = new.join(labels.select("node", F.col("label").alias("__old")), "node")
+        compared = compared.withColumn("__changed", F.col("label") < F.col("__old")).drop("__old")
+        compared = compared.checkpoint() if round_no % checkpoint_every == 0 else compared.persist()
         # A full pass, so every partition of this round is materialised before
         # the previous round's cache is released.
-        changed = updated.agg(F.count_if(F.col("__changed"))).first()[0]
+        changed = compared.agg(F.count_if(F.col("__changed"))).first()[0]
         if previous is not None:
             previous.unpersist()
-        previous = updated
-        labels = updated.drop("__changed")
+        previous = compared
+        labels = compared.drop("__changed")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

@@ -126,3 +126,17 @@ def test_price_at_average_and_split(spark):
     got = sorted((r["service"], r["payment"], r["apps"], r["rev"]) for r in priced.collect())
     assert got == [("s", "Paid", 5, 2500.0), ("s", "Pending", 2, 0.0), ("z", "Pending", 1, 0.0)]
     assert spark.range(1).select(allocate_by_weight(F.lit(180), F.lit(0.35), 1)).first()[0] == 62
+
+
+def test_components_on_a_long_chain_and_isolated_nodes(spark):
+    from permitflow.operators.graph import connected_components
+    # Made-up graph: node i and i+1 share link i, for a chain of 200 nodes,
+    # plus two isolated nodes and one pair sharing a link.
+    chain = [(f"n{i:04d}", f"l{i}") for i in range(199)] + [(f"n{i + 1:04d}", f"l{i}") for i in range(199)]
+    pair = [("p1", "x"), ("p0", "x")]
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(200)] + [("solo1",), ("solo2",), ("p0",), ("p1",)],
+                                  "node string")
+    edges = spark.createDataFrame(chain + pair, "node string, link string")
+    comp = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert all(comp[f"n{i:04d}"] == "n0000" for i in range(200))
+    assert comp["solo1"] == "solo1" and comp["solo2"] == "solo2" and comp["p1"] == "p0"
