@@ -1,9 +1,11 @@
 """The arms register mirror: full or incremental replication of the source
 register into its target, dry-run planning, reconciliation and row-level diff.
 
-The target is a snapshot table: every load writes its next snapshot, and the
-incremental mark is read from the newest complete snapshot, so a stopped run
-resumes from what was actually written and never past it.
+The target is partitioned by id ranges: a full load replaces it, an
+incremental load rewrites only the ranges its rows fall in.  The mark is
+read from the published target, and an interrupted publish is completed
+before the next run reads it, so a stopped run resumes from what was
+actually written and never past it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from permitflow.operators.incremental import delta_by_id
 from permitflow.operators.load import batches, full_refresh, upsert
 from permitflow.operators.quality import reconcile
 from permitflow.session import new_work_dir
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables
 
 KEY = "id"
@@ -43,7 +45,7 @@ def sync_plan(source: DataFrame, target: DataFrame | None, mode: str = "incremen
                          mark_col.alias("mark"), "pending_rows", batches("pending_rows", batch_rows).alias("batches"))
 
 
-def mirror_sync(source: DataFrame, target: SnapshotTable, mode: str = "incremental",
+def mirror_sync(source: DataFrame, target: KeyRangeTable, mode: str = "incremental",
                 dry_run: bool = False) -> dict[str, DataFrame]:
     """Replicate ``source`` into ``target``.
 
@@ -57,13 +59,12 @@ def mirror_sync(source: DataFrame, target: SnapshotTable, mode: str = "increment
     if dry_run:
         return {"plan": plan}
     if mode == "full":
-        new = target.write(full_refresh(source))
+        new = target.replace(full_refresh(source))
     elif mode == "incremental":
-        stored = current if current is not None else target.read_or_empty()
         mark = target_mark(current)
         pending = delta_by_id(source, KEY, mark)
         pending_rows = pending.count()
-        new = target.write(upsert(stored, pending, [KEY], batch_rows=pending_rows))
+        new = target.merge(pending, lambda stored, batch: upsert(stored, batch, [KEY], batch_rows=pending_rows))
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return {"target": new, "plan": plan, "reconcile": reconcile(source, new, KEY)}
@@ -88,8 +89,9 @@ def row_diff(source: DataFrame, mirror: DataFrame, key: str = KEY) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def _target(spark: SparkSession, t: SourceTables, job: str) -> SnapshotTable:
-    return SnapshotTable(spark, new_work_dir(spark, job), SCHEMAS["arms_licences"], initial=t.arms_mirror)
+def _target(spark: SparkSession, t: SourceTables, job: str) -> KeyRangeTable:
+    return KeyRangeTable(spark, new_work_dir(spark, job) + "/arms", KEY, SCHEMAS["arms_licences"],
+                         initial=t.arms_mirror)
 
 
 def arms_mirror_full_refresh(spark: SparkSession, root: str) -> DataFrame:

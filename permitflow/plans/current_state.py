@@ -24,7 +24,7 @@ from permitflow.operators.transform import column_or_null, typed_null
 from permitflow.plans.history_fact import FACT_COLUMNS, FACT_DDL
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import path_exists, read_table, table_path
 
 KEY = "application_id"
@@ -103,7 +103,7 @@ def split_rejects(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return load_with_rejects(candidates, reject_rules())
 
 
-def current_state_sync(spark: SparkSession, root: str, target: SnapshotTable, state_path: str,
+def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, state_path: str,
                        rejects_path: str, incremental: bool = True, as_of: dt.date | str = REPORT_DATE,
                        dry_run: bool = False) -> dict:
     """One run: select changed applications, set rejects aside (written beside
@@ -127,11 +127,10 @@ def current_state_sync(spark: SparkSession, root: str, target: SnapshotTable, st
     staged.where(F.col("reason").isNotNull()).select(KEY, "reason").write.mode("overwrite").parquet(rejects_path)
     current = target.read()
     before = 0 if current is None else current.count()
-    stored = current if current is not None else target.read_or_empty()
     seen = Observation("current_state_batch")
     good = staged.where(F.col("reason").isNull()).observe(
         seen, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"))
-    new = target.write(upsert(stored, good.select(*FACT_COLUMNS), [KEY]))
+    new = target.merge(good.select(*FACT_COLUMNS), lambda stored, rows: upsert(stored, rows, [KEY]))
     after = new.count()
     loaded, new_mark = seen.get["rows"], seen.get["mark"]
     if new_mark is not None and (saved is None or new_mark > saved):
@@ -158,7 +157,7 @@ def changed_since(applications: DataFrame, saved_mark: dt.datetime | None) -> Da
 
 def _run(spark: SparkSession, root: str, job: str) -> dict:
     work = new_work_dir(spark, job)
-    target = SnapshotTable(spark, work + "/target", FACT_DDL)
+    target = KeyRangeTable(spark, work + "/target", KEY, FACT_DDL)
     return current_state_sync(spark, root, target, work + "/mark", work + "/rejects", incremental=False)
 
 

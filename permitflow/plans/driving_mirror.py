@@ -18,7 +18,7 @@ from permitflow.operators.quality import check_schema, load_audit, schema_gate_p
 from permitflow.operators.transform import add_lineage
 from permitflow.session import new_work_dir
 from permitflow.sources.files import write_lines
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables
 
 KEY = "id"
@@ -40,7 +40,7 @@ def plan_range(source: DataFrame, mirror: DataFrame | None, force_full: bool = F
                       "start_id", "max_id", "delta_rows")
 
 
-def append_sync(source: DataFrame, mirror: SnapshotTable, force_full: bool = False,
+def append_sync(source: DataFrame, mirror: KeyRangeTable, force_full: bool = False,
                 dry_run: bool = False) -> dict:
     """Run one driving load; returns the new mirror, the plan and the audit.
 
@@ -63,8 +63,7 @@ def append_sync(source: DataFrame, mirror: SnapshotTable, force_full: bool = Fal
         extracted = source.where(F.col(KEY).between(p["start_id"], p["max_id"]))
     n_extracted = p["delta_rows"] if not force_full else source.count()
     batch = add_lineage(extracted, LINEAGE, "source_table")
-    new_target, _ = insert_if_absent(current, batch, [KEY], batch_rows=n_extracted)
-    new = mirror.write(new_target)
+    new = mirror.merge(batch, lambda stored, rows: insert_if_absent(stored, rows, [KEY], batch_rows=n_extracted)[0])
     after = new.count()
     # Every inserted row is new, so the loaded count is the growth of the mirror.
     loaded = after - before
@@ -72,8 +71,9 @@ def append_sync(source: DataFrame, mirror: SnapshotTable, force_full: bool = Fal
     return {"target": new, "plan": plan, "audit": audit}
 
 
-def _mirror(spark: SparkSession, t: SourceTables, job: str) -> SnapshotTable:
-    return SnapshotTable(spark, new_work_dir(spark, job), SCHEMAS["driving_mirror"], initial=t.driving_mirror)
+def _mirror(spark: SparkSession, t: SourceTables, job: str) -> KeyRangeTable:
+    return KeyRangeTable(spark, new_work_dir(spark, job) + "/driving", KEY, SCHEMAS["driving_mirror"],
+                         initial=t.driving_mirror)
 
 
 # ---------------------------------------------------------------- queries

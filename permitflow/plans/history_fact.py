@@ -1,5 +1,5 @@
 """Status-history fact of paid applications (one row per application, status
-and update day), kept current by a keyed, null-safe upsert.
+and update day), kept current by a keyed, null-safe upsert into a target partitioned by application id ranges.
 
 Each run reads its marks from the target (latest status day and highest
 application id), selects source rows changed on or after the day mark or
@@ -21,7 +21,7 @@ from permitflow.operators.load import batches, upsert_columns
 from permitflow.operators.quality import load_audit
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SourceTables
 
 FACT_DDL = (
@@ -115,7 +115,12 @@ def plan(candidates: DataFrame, date_mark, id_mark, batch_rows: int = BATCH_ROWS
                          batches("selected_rows", batch_rows).alias("batches"))
 
 
-def history_sync(tables: SourceTables, target: SnapshotTable, as_of: dt.date | str = REPORT_DATE,
+def repair_target(target: KeyRangeTable) -> DataFrame:
+    """Collapse duplicate keys in every range of the target."""
+    return target.replace(repair_duplicate_keys(target.read_or_empty()))
+
+
+def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | str = REPORT_DATE,
                  force_full: bool = False, dry_run: bool = False) -> dict:
     """One incremental run into ``target``; returns the new target and its audit."""
     current = target.read()
@@ -128,16 +133,17 @@ def history_sync(tables: SourceTables, target: SnapshotTable, as_of: dt.date | s
     seen = Observation("history_batch")
     batch = key_rows(select_changes(candidates, date_mark, id_mark, force_full)).observe(
         seen, F.count(F.lit(1)).alias("rows"))
-    stored = repair_duplicate_keys(current if current is not None else target.read_or_empty())
-    new = target.write(upsert_columns(stored, batch, KEYS))
+    # Ranges the batch touches are repaired (duplicate keys collapsed) and
+    # merged; ``repair_target`` repairs every range as a maintenance step.
+    new = target.merge(batch, lambda stored, rows: upsert_columns(repair_duplicate_keys(stored), rows, KEYS))
     after = new.count()
     extracted = seen.get["rows"]
     audit = load_audit(tables.spark, before, extracted, extracted, after)
     return {"target": new, "audit": audit}
 
 
-def _target(spark: SparkSession, job: str) -> SnapshotTable:
-    return SnapshotTable(spark, new_work_dir(spark, job), FACT_DDL)
+def _target(spark: SparkSession, job: str) -> KeyRangeTable:
+    return KeyRangeTable(spark, new_work_dir(spark, job) + "/history_fact", "application_id", FACT_DDL)
 
 
 # ---------------------------------------------------------------- queries

@@ -23,7 +23,7 @@ from permitflow.operators.load import append, batches
 from permitflow.operators.transform import resolve_party, unique_columns
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SourceTables
 
 FACT_DDL = (
@@ -103,13 +103,12 @@ def target_mark(target: DataFrame | None) -> int | None:
     return None if target is None else target.agg(F.max("application_id")).first()[0]
 
 
-def vehicle_append(t: SourceTables, target: SnapshotTable, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
-    """Append the fact rows of applications above the target's mark; returns the new target."""
-    current = target.read()
-    mark = target_mark(current)
+def vehicle_append(t: SourceTables, target: KeyRangeTable, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+    """Append the fact rows of applications above the target's mark; returns
+    the new target.  Only the id ranges of the new applications are rewritten."""
+    mark = target_mark(target.read())
     rows = unique_columns(fact_rows(t, as_of, above_id=mark))
-    stored = current if current is not None else target.read_or_empty()
-    return target.write(append(stored, rows))
+    return target.merge(rows, append)
 
 
 def sync_plan(source_rows: DataFrame, target: DataFrame | None, batch_rows: int = BATCH_ROWS) -> DataFrame:
@@ -145,7 +144,8 @@ def revenue_inflation(fact: DataFrame, vouchers: DataFrame) -> DataFrame:
 def vehicle_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """First append of the vehicle fact into an empty target."""
     t = SourceTables(spark, root)
-    return vehicle_append(t, SnapshotTable(spark, new_work_dir(spark, "vehicle_fact"), FACT_DDL))
+    target = KeyRangeTable(spark, new_work_dir(spark, "vehicle_fact") + "/fact", "application_id", FACT_DDL)
+    return vehicle_append(t, target)
 
 
 def fact_revenue_inflation(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from permitflow.functions.columns import is_paid
 from permitflow.operators.joins import join_lookup
 from permitflow.session import new_work_dir
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables, table_path
-from permitflow.streaming.sinks import Ledger, SnapshotUpsertSink
+from permitflow.streaming.sinks import Ledger, RangeUpsertSink
 from permitflow.streaming.sources import stream_table
 
 
@@ -31,12 +31,12 @@ def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = T
 
 # ------------------------------------------------ arms register change stream
 
-def upsert_changes(spark: SparkSession, source_path: str, target: SnapshotTable, checkpoint: str,
+def upsert_changes(spark: SparkSession, source_path: str, target: KeyRangeTable, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream arms register rows into ``target``: a row replaces the stored one
     when its ``updated_at`` is at least as recent.  Returns the target."""
     stream = stream_table(spark, source_path, SCHEMAS["arms_licences"], max_files_per_trigger)
-    run_stream(stream, SnapshotUpsertSink(target, "id", "updated_at"), checkpoint)
+    run_stream(stream, RangeUpsertSink(target, "id", "updated_at"), checkpoint)
     return target.read()
 
 
@@ -44,7 +44,7 @@ def change_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The arms mirror after streaming every source change into it."""
     t = SourceTables(spark, root)
     work = new_work_dir(spark, "arms_stream")
-    target = SnapshotTable(spark, work + "/target", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    target = KeyRangeTable(spark, work + "/target", "id", SCHEMAS["arms_licences"], initial=t.arms_mirror)
     return upsert_changes(spark, table_path(root, "arms_licences"), target, work + "/checkpoint")
 
 

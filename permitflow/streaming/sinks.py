@@ -1,9 +1,9 @@
 """Idempotent micro-batch sinks.
 
 ``foreachBatch`` is at-least-once: after a failure a batch may run again with
-the same id.  Both sinks therefore derive their output only from state older
-than the batch and overwrite the folder named after the batch id, so a
-replay rewrites the same result.
+the same id.  The ledger derives a batch's rows only from earlier batches and
+overwrites the folder named after the batch id; the upsert sink's merge is
+idempotent (newest row per key wins), so a replay rewrites the same result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from permitflow.operators.dedup import keep_last
 from permitflow.operators.load import BROADCAST_ROWS
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import path_exists
 
 
@@ -61,24 +61,20 @@ def newest_wins_merge(stored: DataFrame, batch: DataFrame, key: str, order: str,
     return untouched.unionByName(winners.select(*stored.columns))
 
 
-class SnapshotUpsertSink:
-    """Upserts each micro-batch into a snapshot table: batch ``n`` reads the
-    newest snapshot numbered at most ``n`` (the table's initial content for the
-    first batch) and writes snapshot ``n + 1``."""
+class RangeUpsertSink:
+    """Upserts each micro-batch into a key-range table: per key the newest row
+    wins.  A replayed batch merges the same rows again and changes nothing,
+    and an interrupted publish is completed by the next batch."""
 
-    def __init__(self, table: SnapshotTable, key: str, order: str):
+    def __init__(self, table: KeyRangeTable, key: str, order: str):
         self.table = table
         self.key = key
         self.order = order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in self.table.versions() if v <= batch_id]
-        if earlier:
-            stored = self.table.read(earlier[-1])
-        elif self.table.initial is not None:
-            stored = self.table.initial
-        else:
-            stored = self.table.read_or_empty()
         rows = batch.count()
-        merged = newest_wins_merge(stored, batch.select(*stored.columns), self.key, self.order, rows)
-        self.table.write(merged, batch_id + 1)
+        if rows == 0:
+            return
+        columns = [c.split()[0] for c in self.table.schema.split(", ")]
+        self.table.merge(batch.select(*columns),
+                         lambda stored, b: newest_wins_merge(stored, b, self.key, self.order, rows))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from permitflow.plans import current_state, history_fact, vehicle_fact
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SourceTables
 from tests.compare import assert_query_matches, rows_of
 from tests.conftest import data_root, duck
@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, dataset, query, sql):
 
 def test_history_rerun_changes_nothing(spark, scratch):
     t = SourceTables(spark, data_root("odd"))
-    target = SnapshotTable(spark, scratch + "/fact", history_fact.FACT_DDL)
+    target = KeyRangeTable(spark, scratch + "/fact", "application_id", history_fact.FACT_DDL)
     first = rows_of(history_fact.history_sync(t, target)["target"])
     second = history_fact.history_sync(t, target)
     assert sorted(first, key=str) == sorted(rows_of(second["target"]), key=str)
@@ -53,7 +53,7 @@ def test_history_repair_is_idempotent(spark):
 
 def test_vehicle_append_past_mark_adds_nothing_on_rerun(spark, scratch):
     t = SourceTables(spark, data_root("sf0.01"))
-    target = SnapshotTable(spark, scratch + "/vehicle", vehicle_fact.FACT_DDL)
+    target = KeyRangeTable(spark, scratch + "/vehicle", "application_id", vehicle_fact.FACT_DDL)
     first = vehicle_fact.vehicle_append(t, target).count()
     assert vehicle_fact.vehicle_append(t, target).count() == first
 
@@ -79,7 +79,7 @@ def test_current_state_tolerates_missing_tables_and_columns(spark, scratch):
 
 def test_current_state_mark_saved_after_success(spark, scratch):
     root = data_root("sf0.01")
-    target = SnapshotTable(spark, scratch + "/state", history_fact.FACT_DDL)
+    target = KeyRangeTable(spark, scratch + "/state", "application_id", history_fact.FACT_DDL)
     out = current_state.current_state_sync(spark, root, target, scratch + "/mark", scratch + "/rejects")
     mark = current_state.read_saved_mark(spark, scratch + "/mark")
     assert mark == SourceTables(spark, root).applications.agg({"updated_at": "max"}).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from permitflow.plans import arms_mirror as arms
 from permitflow.plans import driving_mirror as driving
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables
 from tests.compare import assert_query_matches, rows_of
 from tests.conftest import data_root, duck
@@ -35,23 +35,23 @@ def test_matches_reference_sql(spark, dataset, query, sql):
 
 def test_incremental_twice_equals_once(spark, scratch):
     t = SourceTables(spark, data_root("sf0.01"))
-    target = SnapshotTable(spark, scratch + "/arms", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    target = KeyRangeTable(spark, scratch + "/arms", "id", SCHEMAS["arms_licences"], initial=t.arms_mirror)
     once = rows_of(arms.mirror_sync(t.arms_licences, target, "incremental")["target"])
     twice = rows_of(arms.mirror_sync(t.arms_licences, target, "incremental")["target"])
     assert sorted(once, key=str) == sorted(twice, key=str)
-    assert target.versions() == [1, 2]
 
 
 def test_dry_run_writes_nothing(spark, scratch):
     t = SourceTables(spark, data_root("sf0.01"))
-    target = SnapshotTable(spark, scratch + "/arms", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    target = KeyRangeTable(spark, scratch + "/arms", "id", SCHEMAS["arms_licences"], initial=t.arms_mirror)
     out = arms.mirror_sync(t.arms_licences, target, "incremental", dry_run=True)
-    assert set(out) == {"plan"} and target.versions() == []
+    out["plan"].collect()
+    assert set(out) == {"plan"} and not target.exists()
 
 
 def test_reconcile_after_full_refresh_is_in_sync(spark, scratch):
     t = SourceTables(spark, data_root("odd"))
-    target = SnapshotTable(spark, scratch + "/arms", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    target = KeyRangeTable(spark, scratch + "/arms", "id", SCHEMAS["arms_licences"], initial=t.arms_mirror)
     out = arms.mirror_sync(t.arms_licences, target, "full")
     assert out["reconcile"].first()["verdict"] == "in_sync"
 
@@ -64,7 +64,7 @@ def test_empty_tables_reconcile_in_sync(spark):
 
 def test_driving_rerun_adds_nothing_and_keeps_stored_rows(spark, scratch):
     t = SourceTables(spark, data_root("odd"), declared=False)
-    mirror = SnapshotTable(spark, scratch + "/driving", SCHEMAS["driving_mirror"], initial=t.driving_mirror)
+    mirror = KeyRangeTable(spark, scratch + "/driving", "id", SCHEMAS["driving_mirror"], initial=t.driving_mirror)
     first = driving.append_sync(t.driving_licences, mirror)
     second = driving.append_sync(t.driving_licences, mirror)
     assert second["audit"].first()["loaded"] == 0
@@ -77,10 +77,10 @@ def test_driving_rerun_adds_nothing_and_keeps_stored_rows(spark, scratch):
 def test_schema_gate_fails_before_write(spark, scratch):
     t = SourceTables(spark, data_root("sf0.01"), declared=False)
     bad = t.driving_mirror.select(*reversed(t.driving_mirror.columns))
-    mirror = SnapshotTable(spark, scratch + "/driving", initial=bad)
+    mirror = KeyRangeTable(spark, scratch + "/driving", "id", SCHEMAS["driving_mirror"], initial=bad)
     with pytest.raises(driving.SchemaGateError):
         driving.append_sync(t.driving_licences, mirror)
-    assert mirror.versions() == []
+    assert not mirror.exists()
     gate = driving.check_schema(spark, t.driving_licences, bad)
     assert gate.where("status = 'moved'").count() > 0 and not gate.first()["passed"]
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from permitflow.sources.snapshots import SnapshotTable
+from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables, table_path
 from permitflow.streaming import jobs
 from permitflow.streaming.sinks import Ledger
@@ -72,12 +72,12 @@ def test_change_stream_in_many_batches_equals_one(spark, scratch):
     t = SourceTables(spark, root)
     feed = scratch + "/feed"
     _split(table_path(root, "arms_licences"), feed, 5)
-    target = SnapshotTable(spark, scratch + "/target", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    # Small id ranges, so batches touch some ranges and leave others alone.
+    target = KeyRangeTable(spark, scratch + "/target", "id", SCHEMAS["arms_licences"], width=50,
+                           initial=t.arms_mirror)
     out = jobs.upsert_changes(spark, feed, target, scratch + "/ck", max_files_per_trigger=1)
-    assert len(target.versions()) == 5
     assert_query_matches(out, duck(root), jobs.CHANGE_STREAM_UPSERT_SQL)
     again = jobs.upsert_changes(spark, feed, target, scratch + "/ck", max_files_per_trigger=1)
-    assert len(target.versions()) == 5
     assert_same_rows(rows_of(out), rows_of(again))
 
 
