@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import age_years, decode_gender, to_day
@@ -124,18 +124,18 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     good.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects).write.mode("overwrite") \
         .parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    counts = staged.agg(F.count_if(F.col("reason").isNull()).alias("good"),
+                        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+                        F.max(F.when(F.col("reason").isNull(), F.col("updated_at"))).alias("mark")).first()
     staged.where(F.col("reason").isNotNull()).select(KEY, "reason").write.mode("overwrite").parquet(rejects_path)
     current = target.read()
     before = 0 if current is None else current.count()
-    seen = Observation("current_state_batch")
-    good = staged.where(F.col("reason").isNull()).observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"))
-    new = target.merge(good.select(*FACT_COLUMNS), lambda stored, rows: upsert(stored, rows, [KEY]))
+    good = staged.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    new = target.merge(good, lambda stored, rows: upsert(stored, rows, [KEY]))
     after = new.count()
-    loaded, new_mark = seen.get["rows"], seen.get["mark"]
+    loaded, n_rejects, new_mark = counts["good"], counts["rejected"], counts["mark"]
     if new_mark is not None and (saved is None or new_mark > saved):
         save_mark(spark, state_path, new_mark)
-    n_rejects = spark.read.parquet(rejects_path).count()
     audit = load_audit(spark, before, loaded + n_rejects, loaded, after, failed=n_rejects)
     return {"target": new, "rejects": spark.read.parquet(rejects_path), "audit": audit}
 

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.sources.tables import path_exists
+from permitflow.sources.tables import path_exists, touch
 
 RANGE = "key_range"
 # Default number of key values per range partition.
@@ -68,19 +68,20 @@ class KeyRangeTable:
 
     # -------------------------------------------------------------- writing
 
+    def _marker(self) -> str:
+        return self.staging + "/_PUBLISHED"
+
     def _publish(self, dynamic: bool) -> None:
         staged = self.spark.read.parquet(self.staging)
         writer = staged.write.mode("overwrite").partitionBy(RANGE)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        self.spark.createDataFrame([(dynamic,)], "dynamic boolean").write.mode("overwrite").parquet(
-            self.staging + "/_published")
+        touch(self.spark, self._marker())
 
     def recover(self) -> None:
         """Finish a publish that was staged but not completed."""
-        if path_exists(self.spark, self.staging + "/_SUCCESS") and \
-                not path_exists(self.spark, self.staging + "/_published/_SUCCESS"):
+        if path_exists(self.spark, self.staging + "/_SUCCESS") and not path_exists(self.spark, self._marker()):
             first_write = not self.exists()
             self._publish(dynamic=not first_write)
 
@@ -88,10 +89,19 @@ class KeyRangeTable:
         rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite").parquet(self.staging)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table with ``rows``."""
+        """Replace the whole table with ``rows``.
+
+        The first write goes straight to the table (until it completes the
+        table does not exist, so a rerun starts over); later replacements are
+        staged first, since ``rows`` may be read from the table itself."""
         self.recover()
-        self._stage(rows.select(*self._columns()))
-        self._publish(dynamic=False)
+        rows = rows.select(*self._columns())
+        if not path_exists(self.spark, self.path):
+            rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite") \
+                .partitionBy(RANGE).parquet(self.path)
+        else:
+            self._stage(rows)
+            self._publish(dynamic=False)
         return self.read()
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -101,11 +111,11 @@ class KeyRangeTable:
         The batch is computed once: it is written to a staging folder, and the
         touched ranges and the merge both read that copy."""
         self.recover()
+        if not self.exists():
+            return self.replace(combine(self.read_or_empty(), batch.select(*self._columns())))
         batch_path = self.staging + "__batch"
         batch.select(*self._columns()).write.mode("overwrite").parquet(batch_path)
         staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
-        if not self.exists():
-            return self.replace(combine(self.read_or_empty(), staged_batch))
         # The touched ranges (one value per range, not per row) become a static
         # partition filter, so only those partitions are listed and read.
         ranges = [r[0] for r in staged_batch.select(self.range_of(F.col(self.key)).alias(RANGE)).distinct().collect()]

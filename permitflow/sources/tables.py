@@ -104,6 +104,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return path_exists(spark, table_path(root, name))
 
