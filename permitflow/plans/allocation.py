@@ -28,10 +28,16 @@ ALLOCATED_DDL = ("system string, ym string, district string, gender string, serv
                  "status string, apps bigint, rev double")
 
 
+def _months_in(start: dt.date, end: dt.date) -> int:
+    return (end.year - start.year) * 12 + end.month - start.month + 1
+
+
 def allocate_system(services: DataFrame, districts: DataFrame, system: str,
                     year_weights: dict[int, float] = YEAR_WEIGHTS, paid_ratio: float = PAID_RATIO,
-                    start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
-    """Cells of one system (without the ``system`` column)."""
+                    start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
+                    sizes: tuple[int, int] | None = None) -> DataFrame:
+    """Cells of one system (without the ``system`` column).  ``sizes`` are the
+    known counts of districts and of the system's services."""
     svc = services.where(F.col("system") == system)
     total = svc.agg(F.sum("target_apps")).scalar().cast("double")
     base = districts.agg(F.sum("baseline_apps")).scalar().cast("double")
@@ -51,7 +57,8 @@ def allocate_system(services: DataFrame, districts: DataFrame, system: str,
                         (F.col("target_apps").cast("double") / total).alias("share"),
                         F.try_divide(F.col("target_revenue").cast("double"),
                                      F.col("target_apps").cast("double")).alias("price"))
-    cells = dimension_grid(per_month, shares)
+    grid_sizes = None if sizes is None else (sizes[0] * _months_in(start, end), sizes[1])
+    cells = dimension_grid(per_month, shares, sizes=grid_sizes)
     cells = cells.withColumn("c", allocate_by_weight(F.col("m"), F.col("share"), minimum=1))
     split = split_by_ratio(cells, "c", paid_ratio)
     rev = F.when(F.col("part") == 0, F.col("n").cast("double") * F.col("price")).otherwise(F.lit(0.0))
@@ -60,8 +67,12 @@ def allocate_system(services: DataFrame, districts: DataFrame, system: str,
 
 
 def build_allocated_cube(services: DataFrame, districts: DataFrame, **kw) -> DataFrame:
-    systems = [r[0] for r in services.select("system").distinct().collect()]
-    cube = union_systems({s: allocate_system(services, districts, s, **kw) for s in sorted(systems)})
+    """Cells of every system, each allocated on its own and tagged with its name."""
+    # The code tables are counted once: one row per system, and the districts.
+    per_system = dict(services.groupBy("system").count().collect())
+    n_districts = districts.count()
+    cube = union_systems({s: allocate_system(services, districts, s, sizes=(n_districts, per_system[s]), **kw)
+                          for s in sorted(per_system)})
     return cube.select("system", "ym", "district", "gender", "service", "payment", "status", "apps", "rev")
 
 

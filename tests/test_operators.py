@@ -140,3 +140,13 @@ def test_components_on_a_long_chain_and_isolated_nodes(spark):
     comp = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert all(comp[f"n{i:04d}"] == "n0000" for i in range(200))
     assert comp["solo1"] == "solo1" and comp["solo2"] == "solo2" and comp["p1"] == "p0"
+
+
+def test_party_comes_from_owner_unless_national_ids_are_equal(spark):
+    from permitflow.operators.transform import resolve_party
+    # Made-up applicant and owner rows: equal ids, different ids, a NULL id, no owner.
+    df = spark.createDataFrame([("1", "1", "A", "O"), ("1", "2", "A", "O"), (None, None, "A", "O"), ("1", None, "A", None)],
+                               "a_cnic string, o_cnic string, a_name string, o_name string")
+    got = [r[0] for r in df.select(resolve_party(F.col("a_cnic"), F.col("o_cnic"), F.col("a_name"),
+                                                 F.col("o_name"))).collect()]
+    assert got == ["A", "O", "O", None]
