@@ -39,7 +39,7 @@ def check_schema(spark: SparkSession, source: DataFrame, target: DataFrame | Non
 
 
 def schema_gate_passes(source: DataFrame, target: DataFrame | None, extra: Sequence[str] = ("source_table",)) -> bool:
-    """The gate's verdict without building a table (names only, driver side)."""
+    """The gate's verdict without building a table (column names only, decided on the Spark driver)."""
     return target is not None and list(target.columns) == list(source.columns) + list(extra)
 
 

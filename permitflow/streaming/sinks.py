@@ -39,6 +39,13 @@ class Ledger:
         stored = self.read()
         if stored is not None:
             seen = stored.where(F.col("batch") < batch_id).select(F.col(self.key).alias("__seen"))
+            rows = fresh.count()
+            if rows <= BROADCAST_ROWS:
+                # Small batch: find the stored ids it repeats with a broadcast
+                # semi join (the ledger is scanned, never shuffled); there are
+                # at most ``rows`` of them, so they can be broadcast in turn.
+                keys = F.broadcast(fresh.select(F.col(self.key).alias("__k")))
+                seen = F.broadcast(seen.join(keys, F.col("__seen") == F.col("__k"), "left_semi"))
             fresh = fresh.join(seen, F.col(self.key) == F.col("__seen"), "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
