@@ -147,8 +147,9 @@ FROM m
 ARMS_MIRROR_RECONCILE_SQL = """
 WITH s AS (SELECT COUNT(*) AS n, COALESCE(MIN(id), 0) AS lo, COALESCE(MAX(id), 0) AS hi FROM arms_licences),
 t AS (SELECT COUNT(*) AS n, COALESCE(MIN(id), 0) AS lo, COALESCE(MAX(id), 0) AS hi FROM arms_mirror)
-SELECT s.n, s.lo, s.hi, t.n, t.lo, t.hi, s.n - t.n,
-       CASE WHEN s.n = t.n THEN 'in_sync' WHEN s.n > t.n THEN 'missing' ELSE 'extra' END
+SELECT s.n AS source_rows, s.lo AS source_min_id, s.hi AS source_max_id, t.n AS target_rows,
+       t.lo AS target_min_id, t.hi AS target_max_id, s.n - t.n AS delta,
+       CASE WHEN s.n = t.n THEN 'in_sync' WHEN s.n > t.n THEN 'missing' ELSE 'extra' END AS verdict
 FROM s, t
 """
 

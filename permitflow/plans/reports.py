@@ -253,7 +253,8 @@ SELECT payment_mode, strftime(payment_date, '%Y-%m') AS month, COUNT(*) AS vouch
 
 PAID_STATUS_ANOMALIES_SQL = """
 WITH v AS (SELECT DISTINCT * FROM vouchers), s AS (SELECT *, lower(trim(voucher_payment_status)) AS f FROM v)
-SELECT 'paid_variant', COUNT(*) FILTER (WHERE f = 'paid' AND voucher_payment_status <> 'paid') FROM s
+SELECT 'paid_variant' AS category,
+       COUNT(*) FILTER (WHERE f = 'paid' AND voucher_payment_status <> 'paid') AS vouchers FROM s
 UNION ALL SELECT 'paid_no_date', COUNT(*) FILTER (WHERE voucher_payment_status = 'paid' AND payment_date IS NULL) FROM s
 UNION ALL SELECT 'date_not_paid', COUNT(*) FILTER (WHERE payment_date IS NOT NULL AND (f IS NULL OR f <> 'paid')) FROM s
 UNION ALL SELECT 'null_status', COUNT(*) FILTER (WHERE voucher_payment_status IS NULL) FROM s

@@ -165,14 +165,19 @@ _AGE_OF = ("(((2026 * 10000 + 8 * 100 + 31) - (year({d}) * 10000 + month({d}) *
 
 VEHICLE_FACT_APPEND_SQL = f"""
 WITH l AS (SELECT application_id, MAX(updated_at) AS lu FROM application_histories GROUP BY 1)
-SELECT a.id, a.user_id, a.service_id, a.service_type_id, {_party('applicant_name')}, {_party('father_name')},
-       {_party('cnic')}, {_party('contact')}, {_party('gender_id')} AS g, {_party('current_address')},
-       {_party('dob')}, CAST({_AGE_OF.format(d=_party('dob'))} AS INTEGER), {_party('permanent_address')},
-       CASE {_party('gender_id')} WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' WHEN 3 THEN 'Transgender' END,
-       CAST(a.created_at AS DATE), CAST(h.updated_at AS DATE), s.id, s.title, st.id, st.title,
-       CAST(h.created_at AS DATE), CAST(h.updated_at AS DATE),
-       CAST(CAST(l.lu AS DATE) - CAST(h.created_at AS DATE) AS INTEGER), h.to_department_id, h.to_department_title,
-       d.district_id, d.title, NULL, NULL, NULL, NULL, v.total_amount, v.payment_date, v.voucher_payment_status,
+SELECT a.id AS application_id, a.user_id, a.service_id, a.service_type_id,
+       {_party('applicant_name')} AS applicant_name, {_party('father_name')} AS father_name,
+       {_party('cnic')} AS cnic, {_party('contact')} AS applicant_contact, {_party('gender_id')} AS gender_id,
+       {_party('current_address')} AS current_address, {_party('dob')} AS dob,
+       CAST({_AGE_OF.format(d=_party('dob'))} AS INTEGER) AS age, {_party('permanent_address')} AS permanent_address,
+       CASE {_party('gender_id')} WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' WHEN 3 THEN 'Transgender' END AS gender,
+       CAST(a.created_at AS DATE) AS application_start_date, CAST(h.updated_at AS DATE) AS application_last_updated,
+       s.id AS service_master_id, s.title AS service_name, st.id AS status_id, st.title AS status_title,
+       CAST(h.created_at AS DATE) AS status_created_date, CAST(h.updated_at AS DATE) AS status_update_date,
+       CAST(CAST(l.lu AS DATE) - CAST(h.created_at AS DATE) AS INTEGER) AS days,
+       h.to_department_id, h.to_department_title, d.district_id, d.title AS district_title,
+       NULL::VARCHAR AS citizen_id, NULL::INTEGER AS profession_id, NULL::VARCHAR AS profession_title,
+       NULL::VARCHAR AS qualification, v.total_amount, v.payment_date, v.voucher_payment_status,
        v.payment_mode, v.payment_nature
 FROM applications a
 JOIN l ON l.application_id = a.id
@@ -185,12 +190,15 @@ LEFT JOIN districts d ON d.district_id = a.district_id
 """
 
 FACT_REVENUE_INFLATION_SQL = f"""
-WITH f AS ({VEHICLE_FACT_APPEND_SQL.replace("s.id, s.title", "s.id, s.title AS service_name").replace("v.total_amount,", "v.total_amount AS amt,").replace("SELECT a.id,", "SELECT a.id AS app,")}),
-fs AS (SELECT service_name, COUNT(*) AS fact_rows, CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,2)) AS fact_revenue FROM f GROUP BY 1),
-pv AS (SELECT DISTINCT application_id, id, total_amount FROM vouchers WHERE voucher_payment_status = 'paid' AND payment_date IS NOT NULL),
-va AS (SELECT DISTINCT service_name, app FROM f),
-vs AS (SELECT va.service_name, SUM(pv.total_amount) AS vr FROM va JOIN pv ON pv.application_id = va.app GROUP BY 1)
-SELECT fs.service_name, fact_rows, fact_revenue, CAST(COALESCE(vr, 0) AS DECIMAL(38,2)),
-       CAST(fact_revenue - COALESCE(vr, 0) AS DECIMAL(38,2))
+WITH f AS ({VEHICLE_FACT_APPEND_SQL}),
+fs AS (SELECT service_name, COUNT(*) AS fact_rows, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(38,2)) AS fact_revenue
+       FROM f GROUP BY 1),
+pv AS (SELECT DISTINCT application_id, id, total_amount FROM vouchers
+       WHERE voucher_payment_status = 'paid' AND payment_date IS NOT NULL),
+va AS (SELECT DISTINCT service_name, application_id FROM f),
+vs AS (SELECT va.service_name, SUM(pv.total_amount) AS vr FROM va JOIN pv ON pv.application_id = va.application_id
+       GROUP BY 1)
+SELECT fs.service_name, fact_rows, fact_revenue, CAST(COALESCE(vr, 0) AS DECIMAL(38,2)) AS voucher_revenue,
+       CAST(fact_revenue - COALESCE(vr, 0) AS DECIMAL(38,2)) AS inflation
 FROM fs LEFT JOIN vs ON fs.service_name IS NOT DISTINCT FROM vs.service_name
 """
