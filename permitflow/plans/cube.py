@@ -403,3 +403,19 @@ DISTRICT_SEARCH_SQL = f"""
 SELECT rank, district, apps FROM ({DISTRICT_IMPACT_SUMMARY_SQL}) t
 WHERE contains(lower(district), lower('KOT'))
 """
+
+DISTRICT_EXPLORER_SQL = f"""
+WITH s AS (SELECT district, SUM(apps) AS apps FROM ({FACT_CUBE_SQL}) c WHERE system = 'Hunting' GROUP BY 1),
+t AS (SELECT SUM(target_apps)::DOUBLE AS t FROM services WHERE system = 'Hunting'),
+b AS (SELECT SUM(baseline_apps)::DOUBLE AS b FROM districts),
+x AS (SELECT d.title, d.baseline_apps, d.baseline_revenue, s.apps IS NULL AS is_estimated,
+             CAST(COALESCE(s.apps, floor(d.baseline_apps * (t.t / b.b) + 0.5)) AS BIGINT) AS apps
+      FROM districts d LEFT JOIN s ON s.district = d.title, t, b)
+SELECT CAST(row_number() OVER (ORDER BY baseline_apps DESC, title) AS INTEGER) AS rank, title AS district, apps,
+       is_estimated,
+       CASE WHEN baseline_revenue * (apps::DOUBLE / baseline_apps) = 0 OR baseline_apps = 0 THEN apps * 930.0
+            ELSE baseline_revenue * (apps::DOUBLE / baseline_apps) END AS revenue,
+       2500 * apps AS out_of_pocket, 2 * apps AS visits, 24 * apps AS hours_saved, 90 * apps AS water_saved,
+       ((3 * apps) * 0.005 + (24 * apps) * 0.475) / 1000.0 AS co2_saved, 30 * apps AS km_saved
+FROM x
+"""

@@ -68,3 +68,17 @@ DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, id AS key_value, COUNT(*) AS occurrences, COUNT(DISTINCT t) = 1 AS identical "
     f"FROM (SELECT id, t FROM {n} t) GROUP BY id HAVING COUNT(*) > 1"
     for n in ("application_histories", "vouchers"))
+
+# DuckDB's type names as Spark's short names.
+_SPARK_TYPE = """CASE WHEN data_type = 'BIGINT' THEN 'bigint' WHEN data_type = 'INTEGER' THEN 'int'
+  WHEN data_type = 'SMALLINT' THEN 'smallint' WHEN data_type = 'FLOAT' THEN 'float'
+  WHEN data_type = 'DOUBLE' THEN 'double' WHEN data_type = 'BOOLEAN' THEN 'boolean'
+  WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BLOB' THEN 'binary' WHEN data_type = 'DATE' THEN 'date'
+  WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN starts_with(data_type, 'DECIMAL') THEN lower(replace(data_type, ' ', '')) ELSE data_type END"""
+
+TABLE_SCHEMA_LISTING_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name, {_SPARK_TYPE} AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{n}'" for n in SOURCE_TABLES)})
+"""

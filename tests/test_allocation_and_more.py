@@ -86,25 +86,13 @@ def test_impact_kpi_row_empty_slice_is_zero(spark):
         0, 0, 0, "PKR 0.0M", "0 hrs")
 
 
-DISTRICT_EXPLORER_SQL = f"""
-WITH s AS (SELECT district, SUM(apps) AS apps FROM ({cube.FACT_CUBE_SQL}) c WHERE system = 'Hunting' GROUP BY 1),
-t AS (SELECT SUM(target_apps)::DOUBLE AS t FROM services WHERE system = 'Hunting'),
-b AS (SELECT SUM(baseline_apps)::DOUBLE AS b FROM districts),
-x AS (SELECT d.title, d.baseline_apps, d.baseline_revenue, s.apps IS NULL AS is_estimated,
-             CAST(COALESCE(s.apps, floor(d.baseline_apps * (t.t / b.b) + 0.5)) AS BIGINT) AS apps
-      FROM districts d LEFT JOIN s ON s.district = d.title, t, b)
-SELECT CAST(row_number() OVER (ORDER BY baseline_apps DESC, title) AS INTEGER), title, apps, is_estimated,
-       CASE WHEN baseline_revenue * (apps::DOUBLE / baseline_apps) = 0 OR baseline_apps = 0 THEN apps * 930.0
-            ELSE baseline_revenue * (apps::DOUBLE / baseline_apps) END,
-       2500 * apps, 2 * apps, 24 * apps, 90 * apps, ((3 * apps) * 0.005 + (24 * apps) * 0.475) / 1000.0, 30 * apps
-FROM x
-"""
+
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_district_explorer(spark, dataset):
     root = data_root(dataset)
-    assert_query_matches(cube.district_explorer(spark, root), duck(root), DISTRICT_EXPLORER_SQL)
+    assert_query_matches(cube.district_explorer(spark, root), duck(root), cube.DISTRICT_EXPLORER_SQL)
 
 
 def _components(pairs, ids):

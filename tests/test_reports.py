@@ -33,6 +33,7 @@ CASES = [
     (inventory.key_profile, inventory.KEY_PROFILE_SQL),
     (inventory.source_row_counts, inventory.SOURCE_ROW_COUNTS_SQL),
     (inventory.duplicate_key_report, inventory.DUPLICATE_KEY_REPORT_SQL),
+    (inventory.table_schema_listing, inventory.TABLE_SCHEMA_LISTING_SQL),
 ]
 
 
