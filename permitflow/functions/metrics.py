@@ -73,9 +73,14 @@ def impact_columns(n: str | Column, m: str | Column | None = None,
     }
 
 
-def _scaled_text(value: Column, divisor: int, places: int, suffix: str) -> Column:
-    # Decimal arithmetic: exact half-up rounding of the scaled value.
-    scaled = F.round(value.cast("decimal(38,2)") / F.lit(Decimal(divisor)), places).cast(f"decimal(38,{places})")
+def _scaled_text(value: Column, exponent: int, places: int, suffix: str) -> Column:
+    """``value / 10**exponent`` rounded half-up to ``places``, as text.
+
+    Multiplying a decimal(28,2) by an exact power of ten stays within 38
+    digits, so no intermediate rounding happens before the final one (a
+    decimal division would first round to 6 places)."""
+    shift = F.lit(Decimal(1).scaleb(-exponent))
+    scaled = F.round(value.cast("decimal(28,2)") * shift, places).cast(f"decimal(38,{places})")
     return F.concat(scaled.cast("string"), F.lit(suffix))
 
 
@@ -84,15 +89,15 @@ def money_text(value: str | Column, currency: str = "PKR ") -> Column:
     v = col_(value)
     return F.concat(
         F.lit(currency),
-        F.when(v >= F.lit(1_000_000_000), _scaled_text(v, 1_000_000_000, 2, "B"))
-        .otherwise(_scaled_text(v, 1_000_000, 1, "M")),
+        F.when(v >= F.lit(1_000_000_000), _scaled_text(v, 9, 2, "B"))
+        .otherwise(_scaled_text(v, 6, 1, "M")),
     )
 
 
 def quantity_text(value: str | Column, unit: str) -> Column:
     """'1.23M hrs' from a million up, else comma-grouped digits: '12,345 hrs'."""
     v = col_(value)
-    return (F.when(v >= F.lit(1_000_000), _scaled_text(v, 1_000_000, 2, f"M {unit}"))
+    return (F.when(v >= F.lit(1_000_000), _scaled_text(v, 6, 2, f"M {unit}"))
             .otherwise(F.concat(F.format_number(F.round(v.cast("double"), 0), 0), F.lit(f" {unit}"))))
 
 

@@ -419,3 +419,30 @@ SELECT CAST(row_number() OVER (ORDER BY baseline_apps DESC, title) AS INTEGER) A
        ((3 * apps) * 0.005 + (24 * apps) * 0.475) / 1000.0 AS co2_saved, 30 * apps AS km_saved
 FROM x
 """
+
+
+def _money_text_sql(cents: str) -> str:
+    """'PKR x.xxB' / 'PKR x.xM' from an amount in cents, rounded half up in integers."""
+    b = f"(({cents}) + 500000000) // 1000000000"
+    m = f"(({cents}) + 5000000) // 10000000"
+    return (f"'PKR ' || CASE WHEN ({cents}) >= 100000000000 "
+            f"THEN CAST({b} // 100 AS VARCHAR) || '.' || lpad(CAST({b} % 100 AS VARCHAR), 2, '0') || 'B' "
+            f"ELSE CAST({m} // 10 AS VARCHAR) || '.' || CAST({m} % 10 AS VARCHAR) || 'M' END")
+
+
+IMPACT_KPI_ROW_SQL = f"""
+WITH c AS (SELECT * FROM ({FACT_CUBE_SQL}) f WHERE starts_with(ym, '2025')),
+t AS (SELECT CAST(COALESCE(SUM(apps), 0) AS BIGINT) AS n, CAST(COALESCE(SUM(rev), 0) AS DECIMAL(38,2)) AS revenue,
+             CAST(COALESCE(SUM(apps) FILTER (WHERE gender = 'Male'), 0) AS BIGINT) AS m FROM c)
+SELECT n AS apps, revenue, m AS male_apps, n - m AS non_male_apps, 2500 * m + 4000 * (n - m) AS out_of_pocket,
+       2 * n AS visits, 24 * n AS hours_saved, 3 * n AS paper_saved, 90 * n AS water_saved,
+       (0.005::DOUBLE * (3 * n) + 0.475::DOUBLE * (24 * n)) / 1000.0 AS co2_saved, (3 * n)::DOUBLE / 8333.0 AS trees_saved,
+       30 * n AS km_saved, n * 0.1::DOUBLE AS kwh_saved,
+       {_money_text_sql("CAST(revenue * 100 AS HUGEINT)")} AS revenue_text,
+       {_money_text_sql("CAST(2500 * m + 4000 * (n - m) AS HUGEINT) * 100")} AS savings_text,
+       CASE WHEN 24 * n >= 1000000
+            THEN CAST((24 * n + 5000) // 1000000 AS VARCHAR) || '.'
+                 || lpad(CAST(((24 * n + 5000) // 10000) % 100 AS VARCHAR), 2, '0') || 'M hrs'
+            ELSE format('{{:,}}', 24 * n) || ' hrs' END AS hours_text
+FROM t
+"""

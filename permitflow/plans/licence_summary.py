@@ -5,8 +5,9 @@ are replaced per group; groups missing from a run stay as stored)."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import as_of_date
@@ -22,6 +23,17 @@ SUMMARY_DDL = ("district_name string, license_type string, status string, total_
                "total_fees_collected decimal(15,2), avg_processing_days decimal(5,2), report_date date")
 
 
+def mean_half_up(total: Column, n: Column) -> Column:
+    """``total / n`` rounded half away from zero to 2 places, exactly: integer
+    arithmetic on hundredths, so no intermediate rounding (NULL when n is 0)."""
+    num = F.abs(total).cast("long") * F.lit(200) + n
+    den = n * F.lit(2)
+    # Integer division: the numerator minus its remainder divides exactly.
+    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
+    signed = F.when(total < 0, -hundredths).otherwise(hundredths)
+    return F.when(n > 0, signed.cast("decimal(20,0)") * F.lit(Decimal("0.01")))
+
+
 def license_summary(licences: DataFrame, as_of: dt.date | str | None = REPORT_DATE) -> DataFrame:
     """Per (district, type, status), compared exactly: licences, fee sum (NULL
     fees skipped), mean issue-minus-apply days over rows with both dates
@@ -31,8 +43,8 @@ def license_summary(licences: DataFrame, as_of: dt.date | str | None = REPORT_DA
     grouped = licences.groupBy(*DIMS).agg(
         F.count(F.lit(1)).cast("int").alias("total_licenses"),
         F.coalesce(F.sum("licensing_fee"), F.lit(0)).cast("decimal(15,2)").alias("total_fees_collected"),
-        F.avg(days.cast("decimal(20,0)")).alias("__avg"))
-    avg = F.coalesce(F.round(F.col("__avg"), 2), F.lit(0)).cast("decimal(5,2)")
+        F.sum(days.cast("long")).alias("__sum"), F.count(days).alias("__n"))
+    avg = F.coalesce(mean_half_up(F.col("__sum"), F.col("__n")), F.lit(0)).cast("decimal(5,2)")
     return grouped.select(*DIMS, "total_licenses", "total_fees_collected", avg.alias("avg_processing_days"),
                           as_of_date(as_of).alias("report_date"))
 
@@ -58,11 +70,16 @@ def license_summary_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 LICENSE_SUMMARY_PUBLISH_SQL = """
-SELECT district_name, license_type, status, CAST(COUNT(*) AS INTEGER) AS total_licenses,
-       CAST(COALESCE(SUM(licensing_fee), 0) AS DECIMAL(15,2)) AS total_fees_collected,
-       CAST(COALESCE(round(AVG(CASE WHEN issued_date IS NOT NULL AND applied_date IS NOT NULL
-                                    THEN CAST(issued_date - applied_date AS DECIMAL(20,0)) END), 2), 0) AS DECIMAL(5,2))
-         AS avg_processing_days,
+WITH g AS (
+  SELECT district_name, license_type, status, CAST(COUNT(*) AS INTEGER) AS total_licenses,
+         CAST(COALESCE(SUM(licensing_fee), 0) AS DECIMAL(15,2)) AS total_fees_collected,
+         SUM(CASE WHEN issued_date IS NOT NULL AND applied_date IS NOT NULL
+                  THEN CAST(issued_date - applied_date AS BIGINT) END) AS s,
+         COUNT(CASE WHEN issued_date IS NOT NULL AND applied_date IS NOT NULL THEN 1 END) AS n
+  FROM licences GROUP BY 1, 2, 3)
+SELECT district_name, license_type, status, total_licenses, total_fees_collected,
+       CAST(CASE WHEN n = 0 THEN 0
+                 ELSE sign(s) * ((abs(s) * 200 + n) // (2 * n)) / 100.0 END AS DECIMAL(5,2)) AS avg_processing_days,
        DATE '2026-08-31' AS report_date
-FROM licences GROUP BY 1, 2, 3
+FROM g
 """

@@ -14,6 +14,7 @@ CASES = [
     (cube.fact_cube, cube.FACT_CUBE_SQL),
     (cube.cube_json_ingest, cube.FACT_CUBE_SQL),
     (cube.cube_slice, cube.CUBE_SLICE_SQL),
+    (cube.impact_kpi_row, cube.IMPACT_KPI_ROW_SQL),
     (cube.top_services, cube.TOP_SERVICES_SQL),
     (cube.top_districts, cube.TOP_DISTRICTS_SQL),
     (cube.yearly_series, cube.YEARLY_SERIES_SQL),

@@ -150,3 +150,28 @@ def test_party_comes_from_owner_unless_national_ids_are_equal(spark):
     got = [r[0] for r in df.select(resolve_party(F.col("a_cnic"), F.col("o_cnic"), F.col("a_name"),
                                                  F.col("o_name"))).collect()]
     assert got == ["A", "O", "O", None]
+
+
+def test_report_texts_round_half_up_at_thresholds(spark):
+    from decimal import Decimal
+
+    from permitflow.functions.metrics import money_text, quantity_text
+    values = [Decimal("0"), Decimal("1250000.00"), Decimal("1249999.99"), Decimal("999999999.99"),
+              Decimal("1000000000.00"), Decimal("1234999999.99"), Decimal("1235000000.00"), Decimal("98765432101.50")]
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(38,2)")
+    got = [r[0] for r in df.select(money_text("x")).collect()]
+    assert got == ["PKR 0.0M", "PKR 1.3M", "PKR 1.2M", "PKR 1000.0M", "PKR 1.00B", "PKR 1.23B", "PKR 1.24B",
+                   "PKR 98.77B"]
+    hours = spark.createDataFrame([(0,), (999999,), (1000000,), (1234999,), (1235000,)], "h bigint")
+    assert [r[0] for r in hours.select(quantity_text("h", "hrs")).collect()] == [
+        "0 hrs", "999,999 hrs", "1.00M hrs", "1.23M hrs", "1.24M hrs"]
+
+
+def test_mean_half_up_is_exact(spark):
+    from decimal import Decimal
+
+    from permitflow.plans.licence_summary import mean_half_up
+    # 1/201 = 0.004975... rounds to 0.00, which rounding to 4 places first would turn into 0.01.
+    df = spark.createDataFrame([(1, 201), (-1, 201), (2009, 2000), (5, 2), (-5, 2), (7, 0)], "s bigint, n bigint")
+    got = [r[0] for r in df.select(mean_half_up(F.col("s"), F.col("n")).cast("decimal(5,2)")).collect()]
+    assert got == [Decimal("0.00"), Decimal("0.00"), Decimal("1.00"), Decimal("2.50"), Decimal("-2.50"), None]
