@@ -74,34 +74,65 @@ def voucher_state(vouchers: DataFrame) -> DataFrame:
         .toDF("application_id", "any_paid", "voucher_state")
 
 
-def default_risk(applications: DataFrame, vouchers: DataFrame, services: DataFrame,
-                 as_of: dt.date | str = REPORT_DATE, mature_days: int = 90, prior_weight: float = 20.0) -> DataFrame:
-    """Score applications without a paid voucher.
-
-    The outcome is learnt from *mature* applications (filed at least
-    ``mature_days`` before the report date): the share never paid, per
-    (service, latest voucher state), shrunk towards the service's share and
-    that towards the overall share with ``prior_weight`` pseudo-applications.
-    Each open application gets the smoothed share of its cell as its risk."""
+def application_outcomes(applications: DataFrame, vouchers: DataFrame,
+                         as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+    """Per application: service, latest voucher state, age at the report date
+    and whether any voucher is paid."""
     apps = applications.select(F.col("id").alias("application_id"), "service_id", "created_at")
-    state = voucher_state(vouchers)
-    a = (apps.join(state, "application_id", "left")
-         .withColumn("any_paid", F.coalesce("any_paid", F.lit(False)))
-         .withColumn("voucher_state", F.coalesce("voucher_state", F.lit("none")))
-         .withColumn("age_days", F.datediff(as_of_date(as_of), to_day("created_at"))))
-    mature = a.where(F.col("age_days") >= mature_days)
+    return (apps.join(voucher_state(vouchers), "application_id", "left")
+            .withColumn("any_paid", F.coalesce("any_paid", F.lit(False)))
+            .withColumn("voucher_state", F.coalesce("voucher_state", F.lit("none")))
+            .withColumn("age_days", F.datediff(as_of_date(as_of), to_day("created_at"))))
+
+
+def fit_default_rates(labelled: DataFrame, prior_weight: float = 20.0) -> DataFrame:
+    """Never-paid share per (service, voucher state), shrunk towards the
+    service's share and that towards the overall share with ``prior_weight``
+    pseudo-applications.  Returns ``(service_id, voucher_state, risk)`` for
+    every observed cell plus a service-level row (``voucher_state`` NULL) and
+    an overall row (both NULL) for cells not seen in training."""
     unpaid = (~F.col("any_paid")).cast("int")
-    overall = mature.agg(F.avg(unpaid)).scalar()
-    per_service = mature.groupBy("service_id").agg(F.count(F.lit(1)).alias("ns"), F.sum(unpaid).alias("us"))
-    per_cell = mature.groupBy("service_id", "voucher_state").agg(F.count(F.lit(1)).alias("nc"), F.sum(unpaid).alias("uc"))
     k = F.lit(prior_weight)
-    open_apps = a.where(~F.col("any_paid"))
-    scored = (open_apps.join(per_service, "service_id", "left").join(per_cell, ["service_id", "voucher_state"], "left")
-              .fillna(0, ["ns", "us", "nc", "uc"]))
+    overall = labelled.agg(F.avg(unpaid)).scalar()
     base = F.coalesce(overall, F.lit(0.0))
+    per_service = labelled.groupBy("service_id").agg(F.count(F.lit(1)).alias("ns"), F.sum(unpaid).alias("us"))
     service_rate = (F.col("us") + k * base) / (F.col("ns") + k)
-    risk = (F.col("uc") + k * service_rate) / (F.col("nc") + k)
-    scored = scored.withColumn("risk", risk.cast("double"))
+    per_cell = (labelled.groupBy("service_id", "voucher_state").agg(F.count(F.lit(1)).alias("nc"),
+                                                                   F.sum(unpaid).alias("uc"))
+                .join(per_service, "service_id"))
+    cells = per_cell.select("service_id", "voucher_state",
+                            ((F.col("uc") + k * service_rate) / (F.col("nc") + k)).cast("double").alias("risk"))
+    services = per_service.select("service_id", F.lit(None).cast("string").alias("voucher_state"),
+                                  service_rate.cast("double").alias("risk"))
+    everything = labelled.sparkSession.range(1).select(F.lit(None).cast("int").alias("service_id"),
+                                                       F.lit(None).cast("string").alias("voucher_state"),
+                                                       base.cast("double").alias("risk"))
+    return cells.unionByName(services).unionByName(everything)
+
+
+def score_applications(apps: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach the risk of each application's cell, falling back to its service
+    and then to the overall share."""
+    cell = rates.where(F.col("voucher_state").isNotNull()).select(
+        "service_id", "voucher_state", F.col("risk").alias("cell_risk"))
+    service = rates.where(F.col("voucher_state").isNull() & F.col("service_id").isNotNull()).select(
+        "service_id", F.col("risk").alias("service_risk"))
+    overall = rates.where(F.col("service_id").isNull()).agg(F.max("risk")).scalar()
+    scored = apps.join(cell, ["service_id", "voucher_state"], "left").join(service, "service_id", "left")
+    return scored.withColumn("risk", F.coalesce("cell_risk", "service_risk", overall)).drop("cell_risk", "service_risk")
+
+
+def default_risk(applications: DataFrame, vouchers: DataFrame, services: DataFrame,
+                 as_of: dt.date | str = REPORT_DATE, mature_days: int = 90, prior_weight: float = 20.0) -> DataFrame:
+    """Score applications without a paid voucher.
+
+    The outcome is learnt from *mature* applications (filed at least
+    ``mature_days`` before the report date): their never-paid share per
+    service and latest voucher state, smoothed (see ``fit_default_rates``).
+    Each open application gets the share of its cell as its risk."""
+    outcomes = application_outcomes(applications, vouchers, as_of)
+    rates = fit_default_rates(outcomes.where(F.col("age_days") >= mature_days), prior_weight)
+    scored = score_applications(outcomes.where(~F.col("any_paid")), rates)
     band = F.when(F.col("risk") >= 0.66, "high").when(F.col("risk") >= 0.33, "medium").otherwise("low")
     scored = join_lookup(scored, services, "service_id", "id", {"service": "title"}, UNKNOWN)
     return scored.select("application_id", "service", "voucher_state", "age_days", "risk", band.alias("band"))

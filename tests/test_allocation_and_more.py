@@ -133,8 +133,9 @@ def test_identity_clusters_match_union_find(spark, dataset):
         assert (r["cluster_id"], r["cluster_size"]) == expected[r["national_id"]]
 
 
-def test_approx_distinct_within_five_percent(spark):
-    root = data_root("sf0.1")
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_approx_distinct_within_five_percent(spark, dataset):
+    root = data_root(dataset)
     exact = dict(duck(root).execute(f"""
         SELECT COALESCE(d.title, 'Unknown'), COUNT(DISTINCT {reports.national_id_sql('a.cnic')})
         FROM applications a LEFT JOIN districts d ON a.district_id = d.district_id GROUP BY 1""").fetchall())
@@ -144,8 +145,9 @@ def test_approx_distinct_within_five_percent(spark):
         assert (got[k] == 0) if v == 0 else abs(got[k] - v) <= 0.05 * v
 
 
-def test_approx_quantiles_rank_error(spark):
-    root = data_root("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_error(spark, dataset):
+    root = data_root(dataset)
     con = duck(root)
     days = {}
     for s, d in con.execute(reports._DAYS_SQL + " SELECT COALESCE(s.title, 'Unknown'), d.days FROM days d "

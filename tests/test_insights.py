@@ -49,3 +49,24 @@ def test_risk_scores_open_applications_only(spark):
     assert set(got.application_id) == open_ids and len(got) == len(open_ids)
     assert got.risk.between(0, 1).all()
     assert set(got.band) <= {"low", "medium", "high"}
+
+
+def test_risk_model_beats_base_rate_on_held_out_applications(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from permitflow.sources.tables import SourceTables
+    t = SourceTables(spark, data_root("sf0.1"))
+    outcomes = insights.application_outcomes(t.applications, t.vouchers).where(F.col("age_days") >= 90)
+    cutoff = F.lit(dt.datetime(2025, 6, 1))
+    train = outcomes.where(F.col("created_at") < cutoff)
+    held_out = outcomes.where(F.col("created_at") >= cutoff)
+    rates = insights.fit_default_rates(train)
+    scored = insights.score_applications(held_out, rates)
+    base = train.agg(F.avg((~F.col("any_paid")).cast("double"))).first()[0]
+    label = (~F.col("any_paid")).cast("double")
+    row = scored.agg(F.avg((F.col("risk") - label) ** 2).alias("model"),
+                     F.avg((F.lit(base) - label) ** 2).alias("base"), F.count(F.lit(1)).alias("n")).first()
+    assert row["n"] > 1000
+    assert row["model"] <= row["base"] + 1e-9
