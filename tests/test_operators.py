@@ -175,3 +175,11 @@ def test_mean_half_up_is_exact(spark):
     df = spark.createDataFrame([(1, 201), (-1, 201), (2009, 2000), (5, 2), (-5, 2), (7, 0)], "s bigint, n bigint")
     got = [r[0] for r in df.select(mean_half_up(F.col("s"), F.col("n")).cast("decimal(5,2)")).collect()]
     assert got == [Decimal("0.00"), Decimal("0.00"), Decimal("1.00"), Decimal("2.50"), Decimal("-2.50"), None]
+
+
+def test_command_line_lists_the_jobs():
+    from permitflow.__main__ import runnable
+    jobs = runnable()
+    assert {"district_impact_summary", "fact_cube", "arms_mirror_incremental", "hunting_history_sync",
+            "change_stream_upsert", "payment_default_risk"} <= set(jobs)
+    assert "applications_changed_since" not in jobs
