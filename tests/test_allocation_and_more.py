@@ -213,7 +213,7 @@ def test_license_summary_republish_replaces_measures_and_keeps_groups(spark, scr
     lic = SourceTables(spark, data_root("sf0.01")).licences
     target = SnapshotTable(spark, scratch + "/summary", licence_summary.SUMMARY_DDL)
     first = licence_summary.publish_summary(lic, target, scratch + "/s1.csv")
-    part = lic.where("licence_id % 2 = 0")
+    part = lic.where("applied_date >= DATE '2025-01-01'")
     second = licence_summary.publish_summary(part, target, scratch + "/s2.csv")
     assert second.count() == first.count()
     again = licence_summary.publish_summary(part, target, scratch + "/s3.csv")

@@ -90,3 +90,23 @@ def test_schema_gate_passes_on_matching_tables(spark):
     rows = driving.driving_schema_gate(spark, data_root("sf0.01")).collect()
     assert all(r["status"] == "ok" and r["passed"] for r in rows)
     assert len(rows) == len(t.driving_licences.columns) + 1
+
+
+def test_incremental_into_empty_target_equals_full_refresh(spark, scratch):
+    t = SourceTables(spark, data_root("odd"))
+    full = KeyRangeTable(spark, scratch + "/full", "id", SCHEMAS["arms_licences"])
+    incr = KeyRangeTable(spark, scratch + "/incr", "id", SCHEMAS["arms_licences"])
+    a = rows_of(arms.mirror_sync(t.arms_licences, full, "full")["target"])
+    b = rows_of(arms.mirror_sync(t.arms_licences, incr, "incremental")["target"])
+    assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_driving_append_into_empty_mirror_copies_the_source(spark, scratch):
+    t = SourceTables(spark, data_root("sf0.01"), declared=False)
+    empty = spark.createDataFrame([], t.driving_mirror.schema)
+    mirror = KeyRangeTable(spark, scratch + "/driving", "id", SCHEMAS["driving_mirror"], initial=empty)
+    out = driving.append_sync(t.driving_licences, mirror)
+    assert out["target"].count() == t.driving_licences.count()
+    assert out["target"].where(F.col("source_table") != "driving_licences").count() == 0
+    audit = out["audit"].first()
+    assert (audit["before"], audit["loaded"], audit["skipped"]) == (0, t.driving_licences.count(), 0)

@@ -89,3 +89,20 @@ def test_voucher_stream_counts_redelivered_rows_once(spark, scratch):
     jobs.collect_paid_vouchers(spark, feed, ledger, scratch + "/ck", max_files_per_trigger=1)
     assert_query_matches(jobs.daily_collections(ledger.read().drop("batch")), duck(root),
                          jobs.PAID_VOUCHER_STREAM_DAILY_SQL)
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    from permitflow.streaming.sinks import RangeUpsertSink
+    t = SourceTables(spark, data_root("sf0.01"))
+    target = KeyRangeTable(spark, scratch + "/target", "id", SCHEMAS["arms_licences"], initial=t.arms_mirror)
+    sink = RangeUpsertSink(target, "id", "updated_at")
+    batch = t.arms_licences.where("updated_at < TIMESTAMP '2025-06-01 00:00:00'")
+    sink(batch, 0)
+    once = rows_of(target.read())
+    sink(batch, 0)
+    assert sorted(once, key=str) == sorted(rows_of(target.read()), key=str)
+    ledger = Ledger(spark, scratch + "/ledger", "id")
+    ledger.add(t.vouchers, 0)
+    ledger.add(t.vouchers, 0)
+    ledger.add(t.vouchers, 1)
+    assert ledger.read().count() == t.vouchers.select("id").distinct().count()
