@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.columns import contact_number, national_id
 from permitflow.operators.graph import connected_components
+from permitflow.session import ensure_checkpoint_dir
 from permitflow.sources.tables import SourceTables
 
 
@@ -22,12 +23,27 @@ def identity_links(applications: DataFrame, owners: DataFrame) -> tuple[DataFram
 
 def identity_clusters(applications: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per kept national id with its cluster (smallest id of its
-    component) and the cluster's size."""
+    component) and the cluster's size.
+
+    Only contacts shared by two or more ids can join ids, so the iterative
+    component search runs on those links alone; every other id is a cluster
+    of one without entering the loop."""
     ids, links = identity_links(applications, owners)
-    comp = connected_components(ids, links)
-    sizes = comp.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, comp["component"] == sizes["c"]).select(
-        F.col("node").alias("national_id"), F.col("component").alias("cluster_id"), "cluster_size")
+    links = links.distinct()
+    shared = (links.groupBy(F.col("link").alias("__link")).agg(F.count(F.lit(1)).alias("__ids"))
+              .where(F.col("__ids") > 1))
+    # Written once to the checkpoint folder: every round reads these edges,
+    # and none should re-normalise the source tables.
+    ensure_checkpoint_dir(applications.sparkSession)
+    linked = links.join(shared, F.col("link") == F.col("__link"), "left_semi").checkpoint()
+    comp = connected_components(linked.select("node").distinct(), linked)
+    sizes = comp.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("size"))
+    grouped = comp.join(sizes, comp["component"] == sizes["c"]).select(
+        F.col("node").alias("g_node"), "component", "size")
+    out = ids.join(grouped, ids["node"] == grouped["g_node"], "left")
+    return out.select(F.col("node").alias("national_id"),
+                      F.coalesce("component", "node").alias("cluster_id"),
+                      F.coalesce("size", F.lit(1)).cast("long").alias("cluster_size"))
 
 
 def citizen_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
