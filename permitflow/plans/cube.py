@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import decode_gender, is_paid, period_key, year_of_period
-from permitflow.functions.metrics import DEFAULT_RATES, ImpactRates, impact_columns, money_text, quantity_text
+from permitflow.functions.metrics import (DEFAULT_RATES, ImpactRates, impact_columns, money_text, quantity_text,
+                                          rescale)
 from permitflow.operators.aggregate import top_k
 from permitflow.operators.joins import join_lookup, join_with_fallback
 from permitflow.operators.transform import ALL, search_rows, slice_cube
@@ -276,8 +277,7 @@ def district_explorer(spark: SparkSession, root: str, system: str = "Hunting",
     target = t.services.where(F.col("system") == system).agg(F.sum("target_apps")).scalar()
     base = t.districts.agg(F.sum("baseline_apps")).scalar()
     dims = t.districts.select("title", "baseline_apps", "baseline_revenue")
-    fallback = F.floor(F.col("baseline_apps") * (target.cast("double") / base.cast("double"))
-                       + F.lit(0.5)).cast("long")
+    fallback = rescale(F.col("baseline_apps"), target, base)
     joined = join_with_fallback(dims, measured.withColumnRenamed("district", "title"), "title", "apps", fallback)
     prorated = F.col("baseline_revenue") * F.try_divide(F.col("apps").cast("double"),
                                                         F.col("baseline_apps").cast("double"))
