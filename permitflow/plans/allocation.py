@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.operators.allocate import (allocate_by_weight, dimension_grid, months_of_period, split_by_ratio,
-                                           union_systems)
+from permitflow.operators.allocate import (allocate_by_weight, dimension_grid, months_of_period, price_at_average,
+                                           split_by_ratio, spread_over_months, union_systems)
 from permitflow.plans.cube import fact_cube_from
 from permitflow.plans.settings import PERIOD_END, PERIOD_START
 from permitflow.session import new_work_dir
@@ -49,21 +49,17 @@ def allocate_system(services: DataFrame, districts: DataFrame, system: str,
     per_year = d.select("*", F.explode(years).alias("year"))
     per_year = per_year.withColumn("y", allocate_by_weight(F.col("d"), weights[F.col("year")], minimum=1))
     in_year = F.filter(months, lambda m: F.year(m) == F.col("year"))
-    per_month = (per_year.withColumn("__months", in_year)
-                 .withColumn("m", F.greatest(F.floor(F.col("y").cast("double") / F.size("__months")), F.lit(1))
-                             .cast("long"))
-                 .select("district", "m", F.explode("__months").alias("month")))
+    per_month = spread_over_months(per_year.select("district", "year", "y"), "y", in_year, "m").select(
+        "district", "m", "month")
     shares = svc.select(F.col("title").alias("service"),
-                        (F.col("target_apps").cast("double") / total).alias("share"),
-                        F.try_divide(F.col("target_revenue").cast("double"),
-                                     F.col("target_apps").cast("double")).alias("price"))
+                        (F.col("target_apps").cast("double") / total).alias("share"))
     grid_sizes = None if sizes is None else (sizes[0] * _months_in(start, end), sizes[1])
     cells = dimension_grid(per_month, shares, sizes=grid_sizes)
     cells = cells.withColumn("c", allocate_by_weight(F.col("m"), F.col("share"), minimum=1))
-    split = split_by_ratio(cells, "c", paid_ratio)
-    rev = F.when(F.col("part") == 0, F.col("n").cast("double") * F.col("price")).otherwise(F.lit(0.0))
-    return split.select(F.date_format("month", "yyyy-MM").alias("ym"), "district", F.lit("Male").alias("gender"),
-                        "service", "payment", "status", F.col("n").alias("apps"), rev.alias("rev"))
+    split = split_by_ratio(cells, "c", paid_ratio).withColumnRenamed("n", "apps")
+    priced = price_at_average(split, svc, "apps", paid=F.col("part") == 0)
+    return priced.select(F.date_format("month", "yyyy-MM").alias("ym"), "district", F.lit("Male").alias("gender"),
+                         "service", "payment", "status", "apps", "rev")
 
 
 def build_allocated_cube(services: DataFrame, districts: DataFrame, **kw) -> DataFrame:
