@@ -165,3 +165,53 @@ SELECT before, extracted, extracted AS sent, loaded, 0 AS failed, GREATEST(0, ex
        before + loaded AS after, loaded AS net_new, extracted - loaded AS duplicate_skips, false AS shrank
 FROM b, e
 """
+
+DRIVING_SCHEMA_GATE_SQL = """
+WITH e AS (SELECT column_name, CAST(ordinal_position AS INTEGER) AS expected_position
+           FROM information_schema.columns WHERE table_name = 'driving_licences'
+           UNION ALL
+           SELECT 'source_table', CAST(COUNT(*) + 1 AS INTEGER) FROM information_schema.columns
+           WHERE table_name = 'driving_licences'),
+a AS (SELECT column_name, CAST(ordinal_position AS INTEGER) AS actual_position
+      FROM information_schema.columns WHERE table_name = 'driving_mirror'),
+j AS (SELECT COALESCE(e.column_name, a.column_name) AS column_name, expected_position, actual_position,
+             CASE WHEN expected_position IS NULL THEN 'extra' WHEN actual_position IS NULL THEN 'missing'
+                  WHEN expected_position = actual_position THEN 'ok' ELSE 'moved' END AS status
+      FROM e FULL OUTER JOIN a ON e.column_name = a.column_name)
+SELECT *, bool_and(status = 'ok') OVER () AS passed FROM j
+"""
+
+
+# chr(92) is a backslash; using it avoids escaping backslashes in SQL text.
+_NULL_TEXT_SQL = "chr(92) || 'N'"
+
+
+def _text_sql(c: str) -> str:
+    escaped = c
+    for char, letter in (("chr(92)", None), ("chr(9)", "t"), ("chr(10)", "n"), ("chr(13)", "r")):
+        replacement = "chr(92) || chr(92)" if letter is None else f"chr(92) || '{letter}'"
+        escaped = f"replace({escaped}, {char}, {replacement})"
+    return escaped
+
+
+def _byte_flag_sql(c: str) -> str:
+    return (f"CASE WHEN octet_length({c}) = 1 THEN CASE WHEN {c} = unhex('00') THEN '0' ELSE '1' END "
+            f"ELSE lower(hex({c})) END")
+
+
+def _bulk_text_sql() -> str:
+    parts = [
+        "CAST(id AS VARCHAR)", _text_sql("licence_no"), _text_sql("holder_cnic"), _text_sql("holder_name"),
+        "CAST(district_id AS VARCHAR)", _text_sql("category"),
+        "CASE is_international WHEN true THEN '1' WHEN false THEN '0' END",
+        _byte_flag_sql("is_printed"), _byte_flag_sql("photo_digest"),
+        "strftime(issue_date, '%Y-%m-%d')", "strftime(expiry_date, '%Y-%m-%d')",
+        "CASE WHEN isnan(fee) THEN 'nan' ELSE CAST(fee AS VARCHAR) END",
+        _text_sql("remarks"),
+        "strftime(created_at, '%Y-%m-%d %H:%M:%S')", "strftime(updated_at, '%Y-%m-%d %H:%M:%S')",
+    ]
+    fields = [f"COALESCE({expr}, {_NULL_TEXT_SQL})" for expr in parts]
+    return "SELECT id, " + " || chr(9) || ".join(fields) + " AS line FROM driving_licences"
+
+
+BULK_TEXT_EXPORT_SQL = _bulk_text_sql()

@@ -23,6 +23,8 @@ CASES = [
     (driving.driving_append_sync, driving.DRIVING_APPEND_SYNC_SQL),
     (driving.driving_forced_gap_fill, driving.DRIVING_FORCED_GAP_FILL_SQL),
     (driving.driving_load_audit, driving.DRIVING_LOAD_AUDIT_SQL),
+    (driving.driving_schema_gate, driving.DRIVING_SCHEMA_GATE_SQL),
+    (driving.bulk_text_export, driving.BULK_TEXT_EXPORT_SQL),
 ]
 
 
