@@ -11,13 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "snapshot="
-
+from permitflow.sources.tables import list_names, path_exists
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+_PREFIX = "snapshot="
 
 
 class SnapshotTable:
@@ -37,13 +33,11 @@ class SnapshotTable:
 
     def versions(self) -> list[int]:
         """Numbers of the complete snapshots, ascending."""
-        fs, hpath, jvm = _fs(self.spark, self.base)
-        if not fs.exists(hpath):
+        if not path_exists(self.spark, self.base):
             return []
         out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        for name in list_names(self.spark, self.base):
+            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.base}/{name}/_SUCCESS"):
                 out.append(int(name[len(_PREFIX):]))
         return sorted(out)
 
