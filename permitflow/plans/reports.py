@@ -11,6 +11,7 @@ from permitflow.functions.columns import (age_years, as_of_date, decode_gender,
                                           period_key, to_day)
 from permitflow.operators.dedup import distinct_by_id
 from permitflow.operators.joins import join_lookup
+from permitflow.plans.cube import paid_revenue_by_application
 from permitflow.plans.settings import REPORT_DATE, UNKNOWN
 from permitflow.sources.tables import SourceTables
 
@@ -300,3 +301,41 @@ l AS (SELECT *, MAX(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDI
 SELECT id, application_id, CAST(floor(epoch_us(lead - created_at) / 1000000) AS BIGINT) AS lateness_seconds
 FROM l WHERE lead > created_at
 """
+
+
+def service_target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Observed applications and paid revenue per service against the
+    programme's targets for it, with the share of each target reached."""
+    t = SourceTables(spark, root)
+    rev = paid_revenue_by_application(t.vouchers)
+    apps = t.applications.select("id", "service_id")
+    per_service = (apps.join(rev, apps["id"] == rev["application_id"], "left")
+                   .groupBy("service_id").agg(F.count(F.lit(1)).alias("applications"),
+                                              F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("paid_revenue")))
+    svc = t.services.select(F.col("id").alias("service_id"), "system", F.col("title").alias("service"),
+                            "target_apps", "target_revenue")
+    joined = svc.join(per_service, "service_id", "left").fillna(0, ["applications"])
+    joined = joined.withColumn("paid_revenue", F.coalesce(F.col("paid_revenue"), F.lit(0).cast(MONEY)))
+    return joined.select(
+        "service_id", "system", "service", "target_apps", "applications",
+        F.try_divide(F.col("applications").cast("double"), F.col("target_apps").cast("double")).alias("apps_attainment"),
+        "target_revenue", "paid_revenue",
+        F.try_divide(F.col("paid_revenue").cast("double"), F.col("target_revenue").cast("double")).alias(
+            "revenue_attainment"))
+
+
+SERVICE_TARGET_ATTAINMENT_SQL = """
+WITH paid AS (
+  SELECT application_id, id, any_value(total_amount) AS amount FROM vouchers
+  WHERE voucher_payment_status = 'paid' AND payment_date IS NOT NULL GROUP BY application_id, id),
+rev AS (SELECT application_id, COALESCE(SUM(amount), 0) AS revenue FROM paid GROUP BY application_id),
+per AS (SELECT a.service_id, COUNT(*) AS applications, COALESCE(SUM(r.revenue), 0) AS paid_revenue
+        FROM applications a LEFT JOIN rev r ON r.application_id = a.id GROUP BY a.service_id)
+SELECT s.id AS service_id, s.system, s.title AS service, s.target_apps, COALESCE(p.applications, 0) AS applications,
+       CASE WHEN s.target_apps = 0 THEN NULL ELSE COALESCE(p.applications, 0)::DOUBLE / s.target_apps END
+         AS apps_attainment,
+       s.target_revenue, CAST(COALESCE(p.paid_revenue, 0) AS DECIMAL(38,2)) AS paid_revenue,
+       CASE WHEN s.target_revenue = 0 THEN NULL ELSE COALESCE(p.paid_revenue, 0)::DOUBLE / s.target_revenue END
+         AS revenue_attainment
+FROM services s LEFT JOIN per p ON p.service_id = s.id
+"""

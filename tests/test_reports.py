@@ -20,6 +20,7 @@ CASES = [
     (reports.applicant_age_bands, reports.APPLICANT_AGE_BANDS_SQL),
     (reports.repeat_applicants, reports.REPEAT_APPLICANTS_SQL),
     (reports.late_history_rows, reports.LATE_HISTORY_ROWS_SQL),
+    (reports.service_target_attainment, reports.SERVICE_TARGET_ATTAINMENT_SQL),
     (registers.arms_flag_coverage, registers.ARMS_FLAG_COVERAGE_SQL),
     (registers.arms_approval_funnel, registers.ARMS_APPROVAL_FUNNEL_SQL),
     (registers.arms_print_turnaround, registers.ARMS_PRINT_TURNAROUND_SQL),
