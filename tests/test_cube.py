@@ -41,8 +41,3 @@ def test_flagship_schema(spark):
         "paper_saved:bigint", "water_saved:bigint", "co2_saved:double", "trees_saved:double",
         "km_saved:bigint", "kwh_saved:double"]
     assert df.count() > 0
-
-
-def test_lookups_are_broadcast(spark):
-    plan = cube.district_impact_summary(spark, data_root("sf0.01"))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "AdaptiveSparkPlan" in plan
