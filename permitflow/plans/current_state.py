@@ -132,7 +132,11 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     current = target.read()
     before = 0 if current is None else current.count()
     good = staged.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
-    new = target.merge(good, lambda stored, rows: upsert(stored, rows, [KEY]))
+    if current is None:
+        # New target: one candidate row per application already.
+        new = target.replace(good)
+    else:
+        new = target.merge(good, lambda stored, rows: upsert(stored, rows, [KEY]))
     after = new.count()
     loaded, n_rejects, new_mark = counts["good"], counts["rejected"], counts["mark"]
     if new_mark is not None and (saved is None or new_mark > saved):

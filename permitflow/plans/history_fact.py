@@ -135,7 +135,11 @@ def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | s
         seen, F.count(F.lit(1)).alias("rows"))
     # Ranges the batch touches are repaired (duplicate keys collapsed) and
     # merged; ``repair_target`` repairs every range as a maintenance step.
-    new = target.merge(batch, lambda stored, rows: upsert_columns(repair_duplicate_keys(stored), rows, KEYS))
+    if current is None:
+        # New target: the batch already holds one row per key.
+        new = target.replace(batch)
+    else:
+        new = target.merge(batch, lambda stored, rows: upsert_columns(repair_duplicate_keys(stored), rows, KEYS))
     after = new.count()
     extracted = seen.get["rows"]
     audit = load_audit(tables.spark, before, extracted, extracted, after)
