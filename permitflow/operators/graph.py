@@ -13,8 +13,9 @@ so long chains finish in a number of rounds that grows with the logarithm
 of their length rather than the length.  Labels only decrease and always
 name a node of the same component; the loop stops when a round changes
 nothing.  All steps are partial-aggregated group-bys and equi-joins (a link
-shared by very many nodes is reduced on the map side); lineage is cut with a
-reliable checkpoint in the shared checkpoint folder every few rounds.
+shared by very many nodes is reduced on the map side); each round's labels are
+checkpointed in the shared checkpoint folder, so plans stay small and a lost
+executor costs no earlier round.
 """
 
 from __future__ import annotations
@@ -26,36 +27,26 @@ from permitflow.session import ensure_checkpoint_dir
 
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels after one round, with whether each one changed."""
     per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
     offered = edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer"))
     propagated = (labels.join(offered, "node", "left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                  .select("node", F.col("label").alias("before"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
     hops = propagated.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
     jumped = propagated.join(hops, F.col("label") == F.col("__via"), "left")
-    return jumped.select("node", F.least("label", F.coalesce("__hop", "label")).alias("label"))
+    smallest = F.least("label", F.coalesce("__hop", "label"))
+    return jumped.select("node", smallest.alias("label"), (smallest < F.col("before")).alias("changed"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(node, link)`` to ``(node, component)`` where
     ``component`` is the smallest node of its component (natural order)."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("node", "link").distinct()
+    ensure_checkpoint_dir(nodes.sparkSession)
+    edges = edges.select("node", "link").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        new = _round(edges, labels)
-        compared = new.join(labels.select("node", F.col("label").alias("__old")), "node")
-        compared = compared.withColumn("__changed", F.col("label") < F.col("__old")).drop("__old")
-        compared = compared.checkpoint() if round_no % checkpoint_every == 0 else compared.persist()
-        # A full pass, so every partition of this round is materialised before
-        # the previous round's cache is released.
-        changed = compared.agg(F.count_if(F.col("__changed"))).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = compared
-        labels = compared.drop("__changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    while True:
+        after = _round(edges, labels).checkpoint()
+        labels = after.drop("changed")
+        if after.where("changed").isEmpty():
+            return labels.withColumnRenamed("label", "component")
