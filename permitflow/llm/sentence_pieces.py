@@ -79,8 +79,9 @@ class SentencePieces:
         proto = ModelProto.FromString(model)
         self.rules, trained, pieces = proto.normalizer_spec, proto.trainer_spec, list(proto.pieces)
         if trained.model_type == TrainerSpec.UNIGRAM:
-            tokens = models.Unigram([(piece.piece, piece.score) for piece in pieces], trained.unk_id,
-                                    trained.byte_fallback)
+            # Control pieces never stand for text: a character that no text holds hides them.
+            tokens = models.Unigram([("\ufffe" * (piece.type == Kind.CONTROL) + piece.piece, piece.score)
+                                     for piece in pieces], trained.unk_id, trained.byte_fallback)
         elif trained.model_type == TrainerSpec.BPE:
             tokens = models.BPE({piece.piece: i for i, piece in enumerate(pieces)}, byte_pair_merges(pieces),
                                 unk_token=pieces[trained.unk_id].piece, fuse_unk=True,
@@ -119,15 +120,20 @@ class SentencePieces:
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.surfaces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.rules.add_dummy_prefix and text.startswith(" ") else text
+        if self.rules.remove_extra_whitespaces:
+            return text.lstrip(" ")
+        return text.removeprefix(" ") if self.rules.add_dummy_prefix else text
 
     def _compare(self, pieces: list[str], ids: list[list[int]]) -> None:
         """Count new pieces for which the SentencePiece library gives other ids."""
-        pieces = pieces[:COMPARED - self.compared]
+        tried = []
+        for piece, own in zip(pieces[:max(0, COMPARED - self.compared)], ids):
+            text = piece[self.rules.add_dummy_prefix:].replace(SPACE, " ")
+            if text and self.normalise(text) == piece:
+                tried.append((text, own))
         self.compared += len(pieces)
-        texts = [piece[self.rules.add_dummy_prefix:].replace(SPACE, " ") for piece in pieces]
-        expected = self.reference.encode(texts, num_threads=1)
-        self.differing += sum(a != b for a, b in zip(ids, expected))
+        expected = self.reference.encode([text for text, _ in tried], num_threads=1)
+        self.differing += sum(own != given for (_, own), given in zip(tried, expected))
 
     def agrees(self, text: str) -> bool:
         """Whether the SentencePiece library gives the same ids: known without a

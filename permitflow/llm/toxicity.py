@@ -41,8 +41,9 @@ FIT_DOCUMENTS = 20_000
 CANDIDATES = 200_000
 LEXICON_ENTRIES = 2_000
 SHORTEST, LONGEST = 4, 10
+LONGEST_WORD = 40
 # An entry must occur in so many labelled toxic documents, and in this share of them.
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 5
 MIN_SHARE = 0.03
 MIN_LOG_ODDS = 3.0
 
@@ -103,10 +104,11 @@ class Lexicon:
 
 
 def entries_of(text: str | None) -> set[str]:
-    """What a text offers the lexicon: its words and their beginnings."""
+    """What a text offers the lexicon: its words, if not overlong, and their beginnings."""
     found = set()
     for word in set(folded_words(text)):
-        found.add(word + " ")
+        if len(word) <= LONGEST_WORD:
+            found.add(word + " ")
         found.update(word[:length] for length in range(SHORTEST, min(LONGEST, len(word)) + 1))
     return found
 
@@ -158,7 +160,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
             for batch in batches:
                 for text in batch["text"]:
                     counts.update(entries_of(text) if among is None else entries_of(text) & among)
-            yield pd.DataFrame({"entry": list(counts), "n": list(counts.values())})
+            yield pd.DataFrame({"entry": pd.Series(list(counts), dtype=object), "n": list(counts.values())})
 
         return part.select("text").mapInPandas(count_entries, "entry string, n long").groupBy("entry").agg(
             F.sum("n").alias("n"))
