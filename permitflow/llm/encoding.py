@@ -40,7 +40,7 @@ def byte_pair_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-def in_parts(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+def in_parts(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of about so many characters, to bound memory."""
     part: list[str] = []
     size = 0

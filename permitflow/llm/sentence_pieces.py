@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -30,7 +30,7 @@ from permitflow.sources.tables import table_path
 
 SPACE = "▁"
 # Distinct pieces remembered, at most; beyond that the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # New pieces that each worker compares with the SentencePiece library.
 COMPARED = 50_000
 Kind = ModelProto.SentencePiece
@@ -85,7 +85,7 @@ class SentencePieces:
         elif trained.model_type == TrainerSpec.BPE:
             tokens = models.BPE({piece.piece: i for i, piece in enumerate(pieces)}, byte_pair_merges(pieces),
                                 unk_token=pieces[trained.unk_id].piece, fuse_unk=True,
-                                byte_fallback=trained.byte_fallback)
+                                byte_fallback=trained.byte_fallback, cache_capacity=0)
         else:
             raise ValueError("only unigram and byte-pair models are supported")
         charsmap = self.rules.precompiled_charsmap
@@ -147,26 +147,29 @@ def load(path: str) -> SentencePieces:
         return SentencePieces(file.read())
 
 
-def encoded(text: Column, model: str) -> Column:
-    """Ids of a text column, whether they decode to the same text, and whether
-    the SentencePiece library agrees with them."""
+def encode_documents(documents: DataFrame, model: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``documents(doc_id, text)``, whether
+    the ids decode to the same text, and whether the SentencePiece library agrees."""
 
-    @F.pandas_udf("ids array<int>, round_trip boolean, agrees boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = load(model)
-        rows = []
-        for part in in_parts([text or "" for text in texts]):
-            rows += [(ids.astype(np.int32), pieces.decode(ids) == text, pieces.agrees(text))
-                     for text, ids in zip(part, pieces.encode(part))]
-        return pd.DataFrame(rows, columns=["ids", "round_trip", "agrees"])
+        for batch in batches:
+            doc_ids = iter(batch["doc_id"].astype("Int64"))
+            for texts in in_parts([text or "" for text in batch["text"]]):
+                ids = pieces.encode(texts)
+                yield pd.DataFrame({
+                    "doc_id": pd.array([next(doc_ids) for _ in texts], "Int64"),
+                    "ids": [part.view(np.int32) for part in ids],
+                    "round_trip": [pieces.decode(part) == text for part, text in zip(ids, texts)],
+                    "agrees": [pieces.agrees(text) for text in texts]})
 
-    return encode(text)
+    return documents.select("doc_id", "text").mapInPandas(
+        encode, "doc_id long, ids array<int>, round_trip boolean, agrees boolean")
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """SentencePiece ids of every document; ``model`` defaults to the byte-pair
     model in the folder TOKENIZER_DIR."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = spark.read.parquet(table_path(root, "documents"))
-    return (documents.select("doc_id", encoded(F.col("text"), model).alias("e"))
-            .select("doc_id", F.size("e.ids").cast("long").alias("n_ids"), "e.ids", "e.round_trip", "e.agrees"))
+    encoded = encode_documents(spark.read.parquet(table_path(root, "documents")), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip", "agrees")
