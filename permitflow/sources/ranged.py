@@ -11,7 +11,7 @@ or rewritten.
 Publishing is staged: the merged ranges are first written to a staging
 folder, then copied into the table, and a marker records that the copy
 finished.  A run that finds a staged result without the marker publishes it
-again before anything else, so a job stopped mid-publish never leaves some
+again, as the full or partial replacement it was, before anything else, so a job stopped mid-publish never leaves some
 ranges updated and others not (which could otherwise move the high-water
 mark past unwritten rows).
 """
@@ -44,6 +44,7 @@ class KeyRangeTable:
         self.width = width
         self.initial = initial
         self.staging = self.path + "__staging"
+        self.full_staging = self.path + "__full"
 
     def range_of(self, key: Column) -> Column:
         return F.floor(key / F.lit(self.width)).cast("long")
@@ -68,25 +69,26 @@ class KeyRangeTable:
 
     # -------------------------------------------------------------- writing
 
-    def _marker(self) -> str:
-        return self.staging + "/_PUBLISHED"
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write rows that have their range; each range's rows are brought
+        together first, so it gets a few files whatever the number of tasks."""
+        (rows.hint("rebalance", RANGE).write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(RANGE).parquet(self.path))
 
-    def _publish(self, dynamic: bool) -> None:
-        staged = self.spark.read.parquet(self.staging)
-        writer = staged.write.mode("overwrite").partitionBy(RANGE)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        touch(self.spark, self._marker())
+    def _publish(self, full: bool) -> None:
+        staging = self.full_staging if full else self.staging
+        self._write(self.spark.read.parquet(staging), "static" if full else "dynamic")
+        touch(self.spark, staging + "/_PUBLISHED")
 
     def recover(self) -> None:
         """Finish a publish that was staged but not completed."""
-        if path_exists(self.spark, self.staging + "/_SUCCESS") and not path_exists(self.spark, self._marker()):
-            first_write = not self.exists()
-            self._publish(dynamic=not first_write)
+        for full, staging in ((True, self.full_staging), (False, self.staging)):
+            if path_exists(self.spark, staging + "/_SUCCESS") and not path_exists(self.spark, staging + "/_PUBLISHED"):
+                self._publish(full)
 
-    def _stage(self, rows: DataFrame) -> None:
-        rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite").parquet(self.staging)
+    def _stage(self, rows: DataFrame, full: bool = False) -> None:
+        staging = self.full_staging if full else self.staging
+        rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite").parquet(staging)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with ``rows``.
@@ -97,11 +99,10 @@ class KeyRangeTable:
         self.recover()
         rows = rows.select(*self._columns())
         if not path_exists(self.spark, self.path):
-            rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite") \
-                .partitionBy(RANGE).parquet(self.path)
+            self._write(rows.withColumn(RANGE, self.range_of(F.col(self.key))), "static")
         else:
-            self._stage(rows)
-            self._publish(dynamic=False)
+            self._stage(rows, full=True)
+            self._publish(full=True)
         return self.read()
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -126,7 +127,7 @@ class KeyRangeTable:
             wanted = wanted | F.col(RANGE).isNull()
         stored = self._stored().where(wanted).drop(RANGE)
         self._stage(combine(stored, staged_batch).select(*self._columns()))
-        self._publish(dynamic=True)
+        self._publish(full=False)
         return self.read()
 
     def _columns(self) -> list[str]:

@@ -44,3 +44,16 @@ def test_null_keys_have_their_own_range(spark, scratch):
     out = table.merge(spark.createDataFrame([(None, "m")], "id bigint, v string"),
                       lambda stored, b: upsert(stored, b, ["id"]))
     assert sorted(rows_of(out), key=str) == sorted([(None, "m"), (3, "x")], key=str)
+
+
+def test_interrupted_full_replacement_leaves_only_new_rows(spark, scratch):
+    table = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string", width=10)
+    table.replace(spark.createDataFrame([(1, "a"), (11, "b"), (21, "c")], "id bigint, v string"))
+    table._stage(spark.createDataFrame([(11, "new")], "id bigint, v string"), full=True)
+    assert rows_of(table.read()) == [(11, "new")]
+
+
+def test_ranges_get_few_files_whatever_the_number_of_tasks(spark, scratch):
+    table = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string", width=100)
+    table.replace(spark.range(2000).selectExpr("id", "'x' AS v").repartition(16))
+    assert all(len([f for f in names if f.startswith("part-")]) == 1 for names in _files(scratch + "/t").values())
