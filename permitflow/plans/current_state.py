@@ -128,7 +128,10 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     counts = staged.agg(F.count_if(F.col("reason").isNull()).alias("good"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
                         F.max(F.when(F.col("reason").isNull(), F.col("updated_at"))).alias("mark")).first()
-    staged.where(F.col("reason").isNotNull()).select(KEY, "reason").write.mode("overwrite").parquet(rejects_path)
+    # An application stays rejected until a later run loads it or finds another reason.
+    rejected = KeyRangeTable(spark, rejects_path, KEY, f"{KEY} bigint, reason string")
+    rejects = rejected.merge(staged.select(KEY, "reason"), lambda stored, rows: upsert(stored, rows, [KEY])
+                             .where(F.col("reason").isNotNull()))
     current = target.read()
     before = 0 if current is None else current.count()
     good = staged.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
@@ -142,7 +145,7 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     if new_mark is not None and (saved is None or new_mark > saved):
         save_mark(spark, state_path, new_mark)
     audit = load_audit(spark, before, loaded + n_rejects, loaded, after, failed=n_rejects)
-    return {"target": new, "rejects": spark.read.parquet(rejects_path), "audit": audit}
+    return {"target": new, "rejects": rejects, "audit": audit}
 
 
 def plan(applications: DataFrame, saved_mark: dt.datetime | None, batch_rows: int = BATCH_ROWS) -> DataFrame:

@@ -115,6 +115,10 @@ def plan(candidates: DataFrame, date_mark, id_mark, batch_rows: int = BATCH_ROWS
                          batches("selected_rows", batch_rows).alias("batches"))
 
 
+def has_duplicate_keys(target: DataFrame) -> bool:
+    return not target.groupBy(*KEYS).count().where("count > 1").isEmpty()
+
+
 def repair_target(target: KeyRangeTable) -> DataFrame:
     """Collapse duplicate keys in every range of the target."""
     return target.replace(repair_duplicate_keys(target.read_or_empty()))
@@ -124,6 +128,8 @@ def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | s
                  force_full: bool = False, dry_run: bool = False) -> dict:
     """One incremental run into ``target``; returns the new target and its audit."""
     current = target.read()
+    if current is not None and not dry_run and has_duplicate_keys(current):
+        current = repair_target(target)
     date_mark, id_mark, before = read_marks(current)
     candidates = candidate_rows(tables.applications, tables.application_histories, tables.vouchers,
                                 tables.statuses, as_of)
@@ -133,13 +139,11 @@ def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | s
     seen = Observation("history_batch")
     batch = key_rows(select_changes(candidates, date_mark, id_mark, force_full)).observe(
         seen, F.count(F.lit(1)).alias("rows"))
-    # Ranges the batch touches are repaired (duplicate keys collapsed) and
-    # merged; ``repair_target`` repairs every range as a maintenance step.
     if current is None:
         # New target: the batch already holds one row per key.
         new = target.replace(batch)
     else:
-        new = target.merge(batch, lambda stored, rows: upsert_columns(repair_duplicate_keys(stored), rows, KEYS))
+        new = target.merge(batch, lambda stored, rows: upsert_columns(stored, rows, KEYS))
     after = new.count()
     extracted = seen.get["rows"]
     audit = load_audit(tables.spark, before, extracted, extracted, after)

@@ -99,3 +99,21 @@ def test_ordered_extract_files_ascend(spark):
         ids.extend(pq.read_table(f, columns=["application_id"]).column(0).to_pylist())
     assert ids == sorted(ids) and len(ids) == state.count()
     assert sorted(r[0] for r in positioned.select("position").collect()) == list(range(1, len(ids) + 1))
+
+
+def test_rejects_stay_after_later_runs(spark, scratch):
+    root = data_root("sf0.01")
+    target = KeyRangeTable(spark, scratch + "/state", "application_id", history_fact.FACT_DDL)
+    first = current_state.current_state_sync(spark, root, target, scratch + "/mark", scratch + "/rejects")
+    rejected = sorted(rows_of(first["rejects"]))
+    again = current_state.current_state_sync(spark, root, target, scratch + "/mark", scratch + "/rejects")
+    assert rejected and sorted(rows_of(again["rejects"])) == rejected
+
+
+def test_history_sync_repairs_duplicates_in_every_range(spark, scratch):
+    t = SourceTables(spark, data_root("sf0.001"))
+    target = KeyRangeTable(spark, scratch + "/fact", "application_id", history_fact.FACT_DDL, width=1000)
+    clean = history_fact.history_sync(t, target)["target"]
+    expected = clean.count()
+    target.replace(clean.unionByName(clean))
+    assert history_fact.history_sync(t, target)["target"].count() == expected
