@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from permitflow.operators.dedup import keep_last
 from permitflow.operators.load import BROADCAST_ROWS
 from permitflow.sources.ranged import KeyRangeTable
-from permitflow.sources.tables import path_exists
+from permitflow.sources.tables import list_names, path_exists
 
 
 class Ledger:
@@ -30,9 +30,12 @@ class Ledger:
         self.key = key
 
     def read(self) -> DataFrame | None:
+        """All finished batches; a batch that stopped while writing is not one."""
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        folders = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith("batch=")]
+        finished = [folder for folder in folders if path_exists(self.spark, f"{folder}/_SUCCESS")]
+        return self.spark.read.option("basePath", self.path).parquet(*finished) if finished else None
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates([self.key])

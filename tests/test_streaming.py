@@ -106,3 +106,14 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
     ledger.add(t.vouchers, 0)
     ledger.add(t.vouchers, 1)
     assert ledger.read().count() == t.vouchers.select("id").distinct().count()
+
+
+def test_ledger_restarts_after_an_unfinished_first_batch(spark, scratch):
+    import os
+    os.makedirs(scratch + "/ledger/batch=0/_temporary")
+    ledger = Ledger(spark, scratch + "/ledger", "id")
+    rows = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    assert ledger.read() is None
+    ledger.add(rows, 0)
+    ledger.add(rows, 1)
+    assert ledger.read().count() == 2
