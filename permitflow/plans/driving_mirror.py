@@ -72,8 +72,8 @@ def append_sync(source: DataFrame, mirror: KeyRangeTable, force_full: bool = Fal
 
 
 def _mirror(spark: SparkSession, t: SourceTables, job: str) -> KeyRangeTable:
-    return KeyRangeTable(spark, new_work_dir(spark, job) + "/driving", KEY, SCHEMAS["driving_mirror"],
-                         initial=t.driving_mirror)
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in t.driving_mirror.schema)
+    return KeyRangeTable(spark, new_work_dir(spark, job) + "/driving", KEY, schema, initial=t.driving_mirror)
 
 
 # ---------------------------------------------------------------- queries

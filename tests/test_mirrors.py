@@ -112,3 +112,12 @@ def test_driving_append_into_empty_mirror_copies_the_source(spark, scratch):
     assert out["target"].where(F.col("source_table") != "driving_licences").count() == 0
     audit = out["audit"].first()
     assert (audit["before"], audit["loaded"], audit["skipped"]) == (0, t.driving_licences.count(), 0)
+
+
+def test_column_added_to_both_driving_tables_is_loaded(spark, scratch):
+    t = SourceTables(spark, data_root("sf0.001"), declared=False)
+    source = t.driving_licences.selectExpr("*", "'new' AS channel")
+    mirror = t.driving_mirror.selectExpr("* except (source_table)", "'old' AS channel", "source_table")
+    t._cache |= {"driving_licences": source, "driving_mirror": mirror}
+    loaded = driving.append_sync(source, driving._mirror(spark, t, "driving_added_column"))["target"]
+    assert loaded.where("channel = 'new'").count() > 0 and loaded.columns == mirror.columns
