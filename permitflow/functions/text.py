@@ -27,9 +27,14 @@ def float_text(c: Column) -> Column:
     """Shortest decimal that reads back exactly, always with a fractional digit
     (``3000.0``); NaN and infinities as ``nan``, ``inf``, ``-inf``."""
     plain = c.cast("string")
-    # Spark writes magnitudes outside [1e-3, 1e7) in E notation; expand them.
-    expanded = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
+    # Spark writes magnitudes outside [1e-3, 1e7) in E notation; move the point in the text.
+    sign, first, rest, exponent = (F.regexp_extract(plain, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", i) for i in range(1, 5))
+    power = exponent.cast("int")
+    rest = F.when(rest == "0", F.lit("")).otherwise(rest)
+    whole = F.concat(first, F.rpad(F.substring(rest, F.lit(1), power), power, F.lit("0")))
+    fraction = F.substring(rest, power + 1, F.length(rest))
+    expanded = F.concat(sign, F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest))
+                        .otherwise(F.concat(whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))))
     return (F.when(F.isnan(c), F.lit("nan"))
             .when(c == F.lit(float("inf")), F.lit("inf"))
             .when(c == F.lit(float("-inf")), F.lit("-inf"))

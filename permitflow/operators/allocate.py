@@ -13,22 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest grid of code-table members a broadcast product may build.
-MAX_GRID_CELLS = 10_000_000
-
-
-def dimension_grid(left: DataFrame, right: DataFrame, max_cells: int = MAX_GRID_CELLS,
-                   sizes: tuple[int, int] | None = None) -> DataFrame:
-    """Every pair of members of two dimension (code) tables.
-
-    Both sides are counted first (or their known ``sizes`` are given) and the
-    product is refused above ``max_cells``; only then is the smaller side
-    broadcast.  Not for fact data."""
-    n_left, n_right = sizes if sizes is not None else (left.count(), right.count())
-    if n_left * n_right > max_cells:
-        raise ValueError(f"grid of {n_left} x {n_right} members exceeds {max_cells} cells")
-    small, big = (left, right) if n_left <= n_right else (right, left)
-    return big.crossJoin(F.broadcast(small))
+
+def dimension_grid(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of members of two dimension (code) tables.  Not for fact data."""
+    return left.crossJoin(right)
 
 
 def allocate_by_weight(total: Column, weight: Column, minimum: int | None = None) -> Column:

@@ -28,16 +28,10 @@ ALLOCATED_DDL = ("system string, ym string, district string, gender string, serv
                  "status string, apps bigint, rev double")
 
 
-def _months_in(start: dt.date, end: dt.date) -> int:
-    return (end.year - start.year) * 12 + end.month - start.month + 1
-
-
 def allocate_system(services: DataFrame, districts: DataFrame, system: str,
                     year_weights: dict[int, float] = YEAR_WEIGHTS, paid_ratio: float = PAID_RATIO,
-                    start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
-                    sizes: tuple[int, int] | None = None) -> DataFrame:
-    """Cells of one system (without the ``system`` column).  ``sizes`` are the
-    known counts of districts and of the system's services."""
+                    start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
+    """Cells of one system (without the ``system`` column)."""
     svc = services.where(F.col("system") == system)
     total = svc.agg(F.sum("target_apps")).scalar().cast("double")
     base = districts.agg(F.sum("baseline_apps")).scalar().cast("double")
@@ -53,8 +47,7 @@ def allocate_system(services: DataFrame, districts: DataFrame, system: str,
         "district", "m", "month")
     shares = svc.select(F.col("title").alias("service"),
                         (F.col("target_apps").cast("double") / total).alias("share"))
-    grid_sizes = None if sizes is None else (sizes[0] * _months_in(start, end), sizes[1])
-    cells = dimension_grid(per_month, shares, sizes=grid_sizes)
+    cells = dimension_grid(per_month, shares)
     cells = cells.withColumn("c", allocate_by_weight(F.col("m"), F.col("share"), minimum=1))
     split = split_by_ratio(cells, "c", paid_ratio).withColumnRenamed("n", "apps")
     priced = price_at_average(split, svc, "apps", paid=F.col("part") == 0)
@@ -64,11 +57,8 @@ def allocate_system(services: DataFrame, districts: DataFrame, system: str,
 
 def build_allocated_cube(services: DataFrame, districts: DataFrame, **kw) -> DataFrame:
     """Cells of every system, each allocated on its own and tagged with its name."""
-    # The code tables are counted once: one row per system, and the districts.
-    per_system = dict(services.groupBy("system").count().collect())
-    n_districts = districts.count()
-    cube = union_systems({s: allocate_system(services, districts, s, sizes=(n_districts, per_system[s]), **kw)
-                          for s in sorted(per_system)})
+    systems = sorted(row.system for row in services.select("system").distinct().collect())
+    cube = union_systems({system: allocate_system(services, districts, system, **kw) for system in systems})
     return cube.select("system", "ym", "district", "gender", "service", "payment", "status", "apps", "rev")
 
 
@@ -90,7 +80,8 @@ def rake(cells: pd.DataFrame, tolerance: float = 1e-9, max_iterations: int = 10_
 
     ``cells`` holds ``district, service, seed, row_target, col_target`` for
     every cell; rows and columns are scaled alternately until each margin is
-    within ``tolerance × total`` of its target."""
+    within ``tolerance × total`` of its target.  Raises if that takes more than
+    ``max_iterations``: the targets then contradict each other."""
     rows = sorted(cells["district"].unique())
     cols = sorted(cells["service"].unique())
     ri = {r: i for i, r in enumerate(rows)}
@@ -112,6 +103,8 @@ def rake(cells: pd.DataFrame, tolerance: float = 1e-9, max_iterations: int = 10_
         if (np.abs(x.sum(axis=1) - rt).max() <= tolerance * total
                 and np.abs(x.sum(axis=0) - ct).max() <= tolerance * total):
             break
+    else:
+        raise ValueError(f"margins not met after {max_iterations} iterations")
     out = [(cells["system"].iloc[0], r, c, float(x[ri[r], ci[c]])) for r in rows for c in cols]
     return pd.DataFrame(out, columns=["system", "district", "service", "fitted"])
 

@@ -234,3 +234,13 @@ def test_license_summary_keeps_empty_and_null_districts_apart(spark, scratch):
     assert set(rows) == {"", None, " Kohat"}
     assert rows[""]["avg_processing_days"] == Decimal("2.00") and rows[None]["total_fees_collected"] == 0
     assert rows[" Kohat"]["avg_processing_days"] == 0
+
+
+def test_float_text_of_very_small_and_large_values(spark):
+    from pyspark.sql import functions as F
+
+    from permitflow.functions.text import float_text
+    expected = {1e-19: "0." + "0" * 18 + "1", 1e21: "1" + "0" * 21 + ".0", -1.25e-5: "-0.0000125", 1.5e7: "15000000.0",
+                12345678.5: "12345678.5", 3000.0: "3000.0", 1.7976931348623157e308: "17976931348623157" + "0" * 292 + ".0"}
+    df = spark.createDataFrame([(x,) for x in expected], "x double")
+    assert dict(df.select("x", float_text(F.col("x"))).collect()) == expected
