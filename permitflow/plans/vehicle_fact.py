@@ -50,11 +50,11 @@ def fact_rows(t: SourceTables, as_of: dt.date | str = REPORT_DATE, above_id: int
     """The fact's rows, optionally only for applications above ``above_id``."""
     apps = delta_by_id(t.applications, "id", above_id)
     a = apps.select(*[F.col(c).alias(f"a_{c}") for c in apps.columns])
-    h = t.application_histories
+    h = delta_by_id(t.application_histories, "application_id", above_id)
     # Latest update per application (NULL when every update time is NULL).
     latest = h.groupBy(F.col("application_id").alias("l_app")).agg(F.max("updated_at").alias("l_updated"))
     hh = h.select(*[F.col(c).alias(f"h_{c}") for c in h.columns])
-    v = t.vouchers.where(is_paid())
+    v = delta_by_id(t.vouchers, "application_id", above_id).where(is_paid())
     vv = v.select(*[F.col(c).alias(f"v_{c}") for c in v.columns])
     o = t.owners.select(*[F.col(c).alias(f"o_{c}") for c in t.owners.columns])
     s = t.services.select(F.col("id").alias("s_id"), F.col("title").alias("s_title"))
