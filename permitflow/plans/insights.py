@@ -13,6 +13,9 @@ from permitflow.operators.joins import join_lookup
 from permitflow.plans.settings import REPORT_DATE, UNKNOWN
 from permitflow.sources.tables import SourceTables
 
+# Vouchers of this age and more are one group.
+OLD_WEEKS = 12
+
 
 def monthly_series(applications: DataFrame, services: DataFrame, districts: DataFrame) -> DataFrame:
     """Dense monthly counts per (district, service): every month from the
@@ -62,27 +65,35 @@ def monthly_demand_forecast(spark: SparkSession, root: str, horizon: int = 3) ->
 
 # ------------------------------------------------ payment default risk
 
-def voucher_state(vouchers: DataFrame) -> DataFrame:
-    """Per application: whether any voucher is paid, and the normalised status
-    of its highest-id voucher (``none`` without vouchers)."""
-    v = vouchers.select("application_id", "id", "voucher_payment_status", is_paid().alias("paid"))
-    per_app = v.groupBy("application_id").agg(
-        F.max(F.col("paid").cast("int")).alias("any_paid"),
-        F.max(F.struct("id", F.coalesce(F.lower(F.trim("voucher_payment_status")), F.lit("missing")).alias("s")))
-        .alias("latest"))
-    return per_app.select("application_id", F.col("any_paid") == 1, F.col("latest.s").alias("voucher_state")) \
-        .toDF("application_id", "any_paid", "voucher_state")
-
-
-def application_outcomes(applications: DataFrame, vouchers: DataFrame,
-                         as_of: dt.date | str = REPORT_DATE) -> DataFrame:
-    """Per application: service, latest voucher state, age at the report date
-    and whether any voucher is paid."""
-    apps = applications.select(F.col("id").alias("application_id"), "service_id", "created_at")
-    return (apps.join(voucher_state(vouchers), "application_id", "left")
-            .withColumn("any_paid", F.coalesce("any_paid", F.lit(False)))
-            .withColumn("voucher_state", F.coalesce("voucher_state", F.lit("none")))
-            .withColumn("age_days", F.datediff(as_of_date(as_of), to_day("created_at"))))
+def open_applications(applications: DataFrame, vouchers: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Applications without a payment as known at the end of the day ``as_of``:
+    service, age, and ``voucher_state``, the age of the newest voucher in weeks
+    (``none`` without one).  ``next_payment`` is the first payment after that
+    day; it is what the model learns, never an input."""
+    day = as_of_date(as_of)
+    paid_on = F.when(is_paid(), F.col("payment_date"))
+    known = vouchers.groupBy("application_id").agg(
+        F.max(F.when(to_day("created_at") <= day, to_day("created_at"))).alias("issued"),
+        F.min(paid_on).alias("first_payment"))
+    weeks = F.floor(F.datediff(day, "issued") / 7)
+    state = (F.when(F.col("issued").isNull(), "none").when(weeks >= OLD_WEEKS, f"{OLD_WEEKS} weeks or more")
+             .otherwise(F.concat(weeks.cast("string"), F.lit(" weeks"))))
+    apps = (applications.where(F.coalesce(to_day("created_at") <= day, F.lit(True)))
+            .select(F.col("id").alias("application_id"), "service_id", "created_at"))
+    return (apps.join(known, "application_id", "left")
+            .where(F.coalesce(F.col("first_payment") > day, F.lit(True)))
+            .select("application_id", "service_id", state.alias("voucher_state"),
+                    F.datediff(day, to_day("created_at")).alias("age_days"),
+                    F.col("first_payment").alias("next_payment")))
+
+
+def application_outcomes(applications: DataFrame, vouchers: DataFrame, as_of: dt.date | str,
+                         days: int = 90) -> DataFrame:
+    """Applications open ``days`` before ``as_of``, as known then, and whether
+    they were paid (``any_paid``) by ``as_of``."""
+    end = dt.date.fromisoformat(str(as_of))
+    opened = open_applications(applications, vouchers, end - dt.timedelta(days=days))
+    return opened.withColumn("any_paid", F.coalesce(F.col("next_payment") <= F.lit(end), F.lit(False)))
 
 
 def fit_default_rates(labelled: DataFrame, prior_weight: float = 20.0) -> DataFrame:
@@ -123,16 +134,15 @@ def score_applications(apps: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def default_risk(applications: DataFrame, vouchers: DataFrame, services: DataFrame,
-                 as_of: dt.date | str = REPORT_DATE, mature_days: int = 90, prior_weight: float = 20.0) -> DataFrame:
+                 as_of: dt.date | str = REPORT_DATE, days: int = 90, prior_weight: float = 20.0) -> DataFrame:
     """Score applications without a paid voucher.
 
-    The outcome is learnt from *mature* applications (filed at least
-    ``mature_days`` before the report date): their never-paid share per
-    service and latest voucher state, smoothed (see ``fit_default_rates``).
-    Each open application gets the share of its cell as its risk."""
-    outcomes = application_outcomes(applications, vouchers, as_of)
-    rates = fit_default_rates(outcomes.where(F.col("age_days") >= mature_days), prior_weight)
-    scored = score_applications(outcomes.where(~F.col("any_paid")), rates)
+    The risk is learnt from the applications that were open ``days`` before
+    the report date: the share not paid since, per service and age of the
+    voucher at that time, smoothed (see ``fit_default_rates``).  Each
+    application open now gets the share of its cell."""
+    rates = fit_default_rates(application_outcomes(applications, vouchers, as_of, days), prior_weight)
+    scored = score_applications(open_applications(applications, vouchers, as_of), rates)
     band = F.when(F.col("risk") >= 0.66, "high").when(F.col("risk") >= 0.33, "medium").otherwise("low")
     scored = join_lookup(scored, services, "service_id", "id", {"service": "title"}, UNKNOWN)
     return scored.select("application_id", "service", "voucher_state", "age_days", "risk", band.alias("band"))

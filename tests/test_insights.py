@@ -52,16 +52,12 @@ def test_risk_scores_open_applications_only(spark):
 
 
 def test_risk_model_beats_base_rate_on_held_out_applications(spark):
-    import datetime as dt
-
     from pyspark.sql import functions as F
 
     from permitflow.sources.tables import SourceTables
     t = SourceTables(spark, data_root("sf0.1"))
-    outcomes = insights.application_outcomes(t.applications, t.vouchers).where(F.col("age_days") >= 90)
-    cutoff = F.lit(dt.datetime(2025, 6, 1))
-    train = outcomes.where(F.col("created_at") < cutoff)
-    held_out = outcomes.where(F.col("created_at") >= cutoff)
+    train = insights.application_outcomes(t.applications, t.vouchers, "2026-02-28")
+    held_out = insights.application_outcomes(t.applications, t.vouchers, "2026-08-31")  # the following months
     rates = insights.fit_default_rates(train)
     scored = insights.score_applications(held_out, rates)
     base = train.agg(F.avg((~F.col("any_paid")).cast("double"))).first()[0]
@@ -69,4 +65,18 @@ def test_risk_model_beats_base_rate_on_held_out_applications(spark):
     row = scored.agg(F.avg((F.col("risk") - label) ** 2).alias("model"),
                      F.avg((F.lit(base) - label) ** 2).alias("base"), F.count(F.lit(1)).alias("n")).first()
     assert row["n"] > 1000
-    assert row["model"] <= row["base"] + 1e-9
+    assert row["model"] < 0.8 * row["base"]
+
+
+def test_risk_inputs_do_not_change_with_later_payments(spark):
+    from pyspark.sql import functions as F
+
+    from permitflow.sources.tables import SourceTables
+    t = SourceTables(spark, data_root("sf0.01"))
+    day = "2026-03-31"
+    later = F.col("payment_date") > F.lit(day)
+    unpaid = t.vouchers.withColumn("voucher_payment_status", F.when(later, "unpaid").otherwise(F.col("voucher_payment_status")))
+    inputs = ["application_id", "service_id", "voucher_state", "age_days"]
+    known = insights.open_applications(t.applications, t.vouchers, day).select(inputs)
+    blind = insights.open_applications(t.applications, unpaid, day).select(inputs)
+    assert known.exceptAll(blind).count() == blind.exceptAll(known).count() == 0 < known.count()
