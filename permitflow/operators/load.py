@@ -1,9 +1,9 @@
 """Load modes: each is a pure function from (target, batch) to the new target.
 
 Keys are compared null-safely (two NULL key parts are equal), so reruns of a
-load are idempotent.  The key-side join leaves the physical strategy to the
-planner; when the caller knows the batch is small (``batch_rows`` below
-``broadcast_rows``) the batch keys are broadcast so the target is not shuffled.
+load are idempotent.  The planner picks the joins: callers pass batches read
+from written tables, whose size it knows, so a small batch is broadcast and
+the target is not shuffled.
 """
 
 from __future__ import annotations
@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.columns import ceil_div, col_
 
-# Largest batch whose keys are broadcast to the target instead of shuffling both.
-BROADCAST_ROWS = 2_000_000
 
-
-def _keys_of(batch: DataFrame, keys: Sequence[str], batch_rows: int | None,
-             broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    k = batch.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
-    if batch_rows is not None and batch_rows <= broadcast_rows:
-        return F.broadcast(k)
-    return k
+def _keys_of(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return batch.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
 
 
 def _key_match(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -39,26 +32,21 @@ def full_refresh(source: DataFrame) -> DataFrame:
     return source
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys; on a match every non-key column is overwritten, NULLs
     included.  The batch must hold one row per key."""
-    kept = target.join(_keys_of(batch, keys, batch_rows), _key_match(target, keys), "left_anti")
+    kept = target.join(_keys_of(batch, keys), _key_match(target, keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                     batch_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Insert only keys the target lacks; stored rows win.  Returns
-    ``(new target, inserted rows)``."""
-    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
-        # Small batch: find the few stored rows it collides with through a
-        # broadcast semi join, so the target is scanned but never shuffled.
-        stored = target.join(_keys_of(batch, keys, batch_rows), _key_match(target, keys), "left_semi")
-        tk = F.broadcast(stored.select(*[F.col(c).alias(f"__k_{c}") for c in keys]))
-    else:
-        tk = target.select(*[F.col(c).alias(f"__k_{c}") for c in keys])
-    fresh = batch.join(tk, _key_match(batch, keys), "left_anti")
-    fresh = fresh.select(*target.columns)
+    ``(new target, inserted rows)``.
+
+    The stored rows that the batch collides with are found first: they are no
+    more than the batch's keys, whatever the size of the target."""
+    collisions = _keys_of(target.join(_keys_of(batch, keys), _key_match(target, keys), "left_semi"), keys)
+    fresh = batch.join(collisions, _key_match(batch, keys), "left_anti").select(*target.columns)
     return target.unionByName(fresh), fresh
 
 

@@ -45,6 +45,10 @@ def sync_plan(source: DataFrame, target: DataFrame | None, mode: str = "incremen
                          mark_col.alias("mark"), "pending_rows", batches("pending_rows", batch_rows).alias("batches"))
 
 
+class RowsLostError(RuntimeError):
+    """A full load whose target does not hold as many rows as its source."""
+
+
 def mirror_sync(source: DataFrame, target: KeyRangeTable, mode: str = "incremental",
                 dry_run: bool = False) -> dict[str, DataFrame]:
     """Replicate ``source`` into ``target``.
@@ -52,7 +56,11 @@ def mirror_sync(source: DataFrame, target: KeyRangeTable, mode: str = "increment
     ``full`` replaces the target wholesale (deleted and stale rows go away);
     ``incremental`` upserts source rows above the target's largest id and
     leaves rows at or below it exactly as stored.  Returns the new target,
-    the plan and a count reconciliation; a dry run returns only the plan.
+    the plan and a count reconciliation, which is also saved beside the target;
+    a dry run returns only the plan.
+
+    A full load that is not in sync fails.  An incremental one only reports: it
+    keeps ids deleted at the source and never fills gaps below its mark.
     """
     current = target.read()
     plan = sync_plan(source, current, mode)
@@ -61,13 +69,17 @@ def mirror_sync(source: DataFrame, target: KeyRangeTable, mode: str = "increment
     if mode == "full":
         new = target.replace(full_refresh(source))
     elif mode == "incremental":
-        mark = target_mark(current)
-        pending = delta_by_id(source, KEY, mark)
-        pending_rows = pending.count()
-        new = target.merge(pending, lambda stored, batch: upsert(stored, batch, [KEY], batch_rows=pending_rows))
+        pending = delta_by_id(source, KEY, target_mark(current))
+        new = target.merge(pending, lambda stored, batch: upsert(stored, batch, [KEY]))
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return {"target": new, "plan": plan, "reconcile": reconcile(source, new, KEY)}
+    comparison_path = target.path + "__reconcile"
+    reconcile(source, new, KEY).write.mode("overwrite").parquet(comparison_path)
+    comparison = source.sparkSession.read.parquet(comparison_path)
+    outcome = comparison.first()
+    if mode == "full" and outcome["verdict"] != "in_sync":
+        raise RowsLostError(f"{outcome['source_rows']} source rows, {outcome['target_rows']} in the target")
+    return {"target": new, "plan": plan, "reconcile": comparison}
 
 
 def row_diff(source: DataFrame, mirror: DataFrame, key: str = KEY) -> DataFrame:
@@ -106,6 +118,15 @@ def arms_mirror_incremental(spark: SparkSession, root: str) -> DataFrame:
     return mirror_sync(t.arms_licences, _target(spark, t, "arms_incremental"), "incremental")["target"]
 
 
+def arms_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Both arms loads, each into its own target, and how its row count compares with the source."""
+    t = SourceTables(spark, root)
+    outcomes = [mirror_sync(t.arms_licences, _target(spark, t, f"arms_{mode}"), mode)["reconcile"]
+                .select(F.lit(mode).alias("mode"), "source_rows", "target_rows", "delta", "verdict")
+                for mode in ("full", "incremental")]
+    return outcomes[0].unionByName(outcomes[1])
+
+
 def arms_sync_plan(spark: SparkSession, root: str) -> DataFrame:
     """What an incremental arms load would move, without writing anything."""
     t = SourceTables(spark, root)
@@ -135,6 +156,15 @@ SELECT * FROM arms_mirror WHERE id NOT IN (SELECT id FROM p)
 UNION ALL SELECT * FROM p
 """
 
+ARMS_LOAD_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT COUNT(*) AS n FROM arms_licences),
+t AS (SELECT 'full' AS mode, COUNT(*) AS n FROM ({ARMS_MIRROR_FULL_REFRESH_SQL})
+      UNION ALL SELECT 'incremental', COUNT(*) FROM ({ARMS_MIRROR_INCREMENTAL_SQL}))
+SELECT mode, s.n AS source_rows, t.n AS target_rows, s.n - t.n AS delta,
+       CASE WHEN s.n = t.n THEN 'in_sync' WHEN s.n > t.n THEN 'missing' ELSE 'extra' END AS verdict
+FROM s, t
+"""
+
 ARMS_SYNC_PLAN_SQL = """
 WITH m AS (SELECT MAX(id) AS mark FROM arms_mirror)
 SELECT 'incremental' AS mode, (SELECT COUNT(*) FROM arms_licences) AS source_rows,

@@ -63,7 +63,7 @@ def append_sync(source: DataFrame, mirror: KeyRangeTable, force_full: bool = Fal
         extracted = source.where(F.col(KEY).between(p["start_id"], p["max_id"]))
     n_extracted = p["delta_rows"] if not force_full else source.count()
     batch = add_lineage(extracted, LINEAGE, "source_table")
-    new = mirror.merge(batch, lambda stored, rows: insert_if_absent(stored, rows, [KEY], batch_rows=n_extracted)[0])
+    new = mirror.merge(batch, lambda stored, rows: insert_if_absent(stored, rows, [KEY])[0])
     after = new.count()
     # Every inserted row is new, so the loaded count is the growth of the mirror.
     loaded = after - before

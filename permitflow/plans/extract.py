@@ -2,9 +2,9 @@
 
 The table is range-partitioned on the key and sorted within partitions, so
 file ``part-00000`` holds the smallest keys and the files read in name order
-ascend by key.  Positions come from per-file row counts (one row per file)
-turned into offsets, plus the row number inside each file: no step orders
-the whole table in a single task.
+ascend by key.  Each row is numbered within its partition as it is written;
+the partitions' row counts then turn into offsets.  No step orders the whole
+table in a single task, and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() holds the partition above this bit and the row number below.
+ROW_BITS = 33
 
-def write_ordered(df: DataFrame, key: str, path: str, partitions: int | None = None) -> DataFrame:
+
+def write_ordered(df: DataFrame, key: str, path: str) -> DataFrame:
     """Write ``df`` in ascending ``key`` order and return it read back with a
-    1-based ``position`` column."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, F.col(key).asc()).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path).withColumn("__file", F.col("_metadata.file_path"))
-    per_file = written.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias("__lo"))
-    offsets = per_file.select("__file", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    # One row per written file: bounded by the partition count chosen above.
-    joined = written.join(F.broadcast(offsets), "__file")
-    position = F.col("__offset") + F.row_number().over(Window.partitionBy("__file").orderBy(key))
-    return joined.withColumn("position", position.cast("long")).drop("__file", "__offset")
+    1-based ``position`` column.  Adaptive execution sizes the partitions."""
+    ordered = df.repartitionByRange(F.col(key).asc()).sortWithinPartitions(key)
+    ordered.withColumn("__row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    written = df.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__row", ROW_BITS))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per written partition.
+    offsets = written.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        F.col("__part").alias("__offset_part"), F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    placed = written.join(F.broadcast(offsets), F.col("__part") == F.col("__offset_part"))
+    in_partition = F.col("__row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return placed.select(*df.columns, (F.col("__offset") + in_partition + 1).alias("position"))

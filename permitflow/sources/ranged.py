@@ -3,40 +3,40 @@
 A keyed load usually touches a small part of a large target: new ids land
 in the top ranges, and changes to old rows in a few others.  The table is
 stored partitioned by ``key_range = floor(key / width)``; a merge reads only
-the ranges its batch touches (a semi join on the range column, which Spark
-prunes to those partitions), merges them, and replaces just those ranges
-with Spark's dynamic partition overwrite.  Untouched ranges are never read
-or rewritten.
-
-Publishing is staged: the merged ranges are first written to a staging
-folder, then copied into the table, and a marker records that the copy
-finished.  A run that finds a staged result without the marker publishes it
-again, as the full or partial replacement it was, before anything else, so a job stopped mid-publish never leaves some
-ranges updated and others not (which could otherwise move the high-water
-mark past unwritten rows).
+the ranges its batch touches (Spark prunes the other partitions), merges
+them, and replaces just those ranges with Spark's dynamic partition
+overwrite.  The width follows from how densely the first rows fill their keys,
+so that a range holds about ``ROWS_PER_RANGE`` rows; it is kept beside the table.
+
+Publishing is staged: new content is first written to a staging folder, then
+copied into the table, and a marker records that the copy finished.  A run
+that finds a staged result without the marker publishes it again, as the full
+or partial replacement it was, before anything else.  So a job stopped
+mid-publish never leaves some ranges updated and others not (which could
+otherwise move the high-water mark past unwritten rows).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.sources.tables import path_exists, touch
 
 RANGE = "key_range"
-# Default number of key values per range partition.
-DEFAULT_WIDTH = 1_000_000
+ROWS_PER_RANGE = 2_000_000
 
 
 class KeyRangeTable:
     """A table at ``path`` partitioned by ranges of ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, width: int = DEFAULT_WIDTH,
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, width: int | None = None,
                  initial: DataFrame | None = None):
         """``initial`` is the content before the table's first write (for
-        example an existing copy being taken over); it is never rewritten."""
+        example an existing copy being taken over); it is never rewritten.
+        ``width`` fixes the key values per range of a new table."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
@@ -45,9 +45,7 @@ class KeyRangeTable:
         self.initial = initial
         self.staging = self.path + "__staging"
         self.full_staging = self.path + "__full"
-
-    def range_of(self, key: Column) -> Column:
-        return F.floor(key / F.lit(self.width)).cast("long")
+        self.layout = self.path + "__width"
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path + "/_SUCCESS")
@@ -69,15 +67,27 @@ class KeyRangeTable:
 
     # -------------------------------------------------------------- writing
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows that have their range; each range's rows are brought
-        together first, so it gets a few files whatever the number of tasks."""
-        (rows.hint("rebalance", RANGE).write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy(RANGE).parquet(self.path))
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Rows with their range; those without a key share range 0."""
+        width = self.spark.read.parquet(self.layout).first()["width"]
+        return rows.withColumn(RANGE, F.coalesce(F.floor(F.col(self.key) / F.lit(width)), F.lit(0)).cast("long"))
+
+    def _choose_width(self, rows: DataFrame) -> None:
+        width = self.width
+        if width is None:
+            lo, hi, n = rows.agg(F.min(self.key), F.max(self.key), F.count(self.key)).first()
+            width = max(1, (hi - lo + 1) * ROWS_PER_RANGE // n) if n else ROWS_PER_RANGE
+        self.spark.range(1).select(F.lit(width).cast("long").alias("width")).write.mode("overwrite").parquet(self.layout)
 
     def _publish(self, full: bool) -> None:
+        """Copy staged rows into the table.  Each range's rows are brought
+        together first, so it gets a few files whatever the number of tasks."""
         staging = self.full_staging if full else self.staging
-        self._write(self.spark.read.parquet(staging), "static" if full else "dynamic")
+        rows = self.spark.read.schema(self.schema).parquet(staging)
+        if full:
+            self._choose_width(rows)
+        (self._with_range(rows).hint("rebalance", RANGE).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if full else "dynamic").partitionBy(RANGE).parquet(self.path))
         touch(self.spark, staging + "/_PUBLISHED")
 
     def recover(self) -> None:
@@ -87,22 +97,13 @@ class KeyRangeTable:
                 self._publish(full)
 
     def _stage(self, rows: DataFrame, full: bool = False) -> None:
-        staging = self.full_staging if full else self.staging
-        rows.withColumn(RANGE, self.range_of(F.col(self.key))).write.mode("overwrite").parquet(staging)
+        rows.select(*self._columns()).write.mode("overwrite").parquet(self.full_staging if full else self.staging)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table with ``rows``.
-
-        The first write goes straight to the table (until it completes the
-        table does not exist, so a rerun starts over); later replacements are
-        staged first, since ``rows`` may be read from the table itself."""
+        """Replace the whole table with ``rows``, which may be read from the table itself."""
         self.recover()
-        rows = rows.select(*self._columns())
-        if not path_exists(self.spark, self.path):
-            self._write(rows.withColumn(RANGE, self.range_of(F.col(self.key))), "static")
-        else:
-            self._stage(rows, full=True)
-            self._publish(full=True)
+        self._stage(rows, full=True)
+        self._publish(full=True)
         return self.read()
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -117,16 +118,15 @@ class KeyRangeTable:
         batch_path = self.staging + "__batch"
         batch.select(*self._columns()).write.mode("overwrite").parquet(batch_path)
         staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
-        # The touched ranges (one value per range, not per row) become a static
-        # partition filter, so only those partitions are listed and read.
-        ranges = [r[0] for r in staged_batch.select(self.range_of(F.col(self.key)).alias(RANGE)).distinct().collect()]
-        if not ranges:
+        touched = self._with_range(staged_batch).select(RANGE)
+        lo, hi = touched.agg(F.min(RANGE), F.max(RANGE)).first()
+        if lo is None:
             return self.read()
-        wanted = F.col(RANGE).isin([r for r in ranges if r is not None])
-        if None in ranges:
-            wanted = wanted | F.col(RANGE).isNull()
-        stored = self._stored().where(wanted).drop(RANGE)
-        self._stage(combine(stored, staged_batch).select(*self._columns()))
+        # The bounds prune partitions when the read is planned, the join prunes
+        # those in between as it runs.  Ranges are few: one for millions of rows.
+        within = F.col(RANGE).between(lo, hi)
+        stored = self._stored().where(within).join(F.broadcast(touched.where(within).distinct()), RANGE, "left_semi")
+        self._stage(combine(stored.select(*self._columns()), staged_batch))
         self._publish(full=False)
         return self.read()
 

@@ -7,8 +7,6 @@ with the declared schema; tolerant jobs read the schema as found.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -99,55 +97,34 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = True)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    """(file system, path) through Spark's JVM, or ``None`` without a JVM
-    gateway (for example a Spark Connect session)."""
-    try:
-        sc = spark.sparkContext
-        jvm = sc._jvm
-    except Exception:
-        return None
+    """(file system, path) through Spark's JVM, on whatever file system the path names."""
+    jvm = getattr(getattr(spark, "_sc", None), "_jvm", None)
+    if jvm is None:
+        raise RuntimeError("file checks need a classic Spark session; a Spark Connect client cannot see the cluster's files")
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
-    found = _hadoop_fs(spark, path)
-    if found is None:
-        return os.path.exists(_local(path))
-    fs, hpath = found
+    fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
-    found = _hadoop_fs(spark, path)
-    if found is None:
-        return os.path.isdir(_local(path))
-    fs, hpath = found
+    fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder."""
-    found = _hadoop_fs(spark, path)
-    if found is None:
-        return sorted(os.listdir(_local(path)))
-    fs, hpath = found
+    fs, hpath = _hadoop_fs(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
-    found = _hadoop_fs(spark, path)
-    if found is None:
-        with open(_local(path), "w"):
-            return
-    fs, hpath = found
+    fs, hpath = _hadoop_fs(spark, path)
     fs.create(hpath, True).close()
 
 

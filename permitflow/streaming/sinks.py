@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.operators.dedup import keep_last
-from permitflow.operators.load import BROADCAST_ROWS
+from permitflow.operators.load import insert_if_absent
 from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import list_names, path_exists
 
@@ -41,30 +41,23 @@ class Ledger:
         fresh = batch.dropDuplicates([self.key])
         stored = self.read()
         if stored is not None:
-            seen = stored.where(F.col("batch") < batch_id).select(F.col(self.key).alias("__seen"))
-            rows = fresh.count()
-            if rows <= BROADCAST_ROWS:
-                # Small batch: find the stored ids it repeats with a broadcast
-                # semi join (the ledger is scanned, never shuffled); there are
-                # at most ``rows`` of them, so they can be broadcast in turn.
-                keys = F.broadcast(fresh.select(F.col(self.key).alias("__k")))
-                seen = F.broadcast(seen.join(keys, F.col("__seen") == F.col("__k"), "left_semi"))
-            fresh = fresh.join(seen, F.col(self.key) == F.col("__seen"), "left_anti")
+            # Ids mostly grow with time: the batch's bounds let Parquet statistics skip older files.
+            lo, hi = batch.agg(F.min(self.key), F.max(self.key)).first()
+            near = F.lit(True) if lo is None else F.col(self.key).between(lo, hi) | F.col(self.key).isNull()
+            seen = stored.where((F.col("batch") < batch_id) & near).select(*fresh.columns)
+            fresh = insert_if_absent(seen, fresh, [self.key])[1]
         fresh.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def sink(self) -> Callable[[DataFrame, int], None]:
         return lambda df, batch_id: self.add(df, batch_id)
 
 
-def newest_wins_merge(stored: DataFrame, batch: DataFrame, key: str, order: str,
-                      batch_rows: int | None = None) -> DataFrame:
+def newest_wins_merge(stored: DataFrame, batch: DataFrame, key: str, order: str) -> DataFrame:
     """Merge ``batch`` into ``stored``: per key the row with the largest
     ``order`` wins, the batch's on ties; keys the batch does not touch keep
     their stored row.  Only stored rows of touched keys are shuffled."""
     b = keep_last(batch.withColumn("__prio", F.lit(1)), [key], [order, "__prio"])
     keys = b.select(F.col(key).alias("__k"))
-    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
     touched = stored.join(keys, F.col(key) == F.col("__k"), "left_semi").withColumn("__prio", F.lit(0))
     untouched = stored.join(keys, F.col(key) == F.col("__k"), "left_anti")
     winners = keep_last(touched.unionByName(b), [key], [order, "__prio"]).drop("__prio")
@@ -82,9 +75,6 @@ class RangeUpsertSink:
         self.order = order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.count()
-        if rows == 0:
-            return
         columns = [c.split()[0] for c in self.table.schema.split(", ")]
         self.table.merge(batch.select(*columns),
-                         lambda stored, b: newest_wins_merge(stored, b, self.key, self.order, rows))
+                         lambda stored, b: newest_wins_merge(stored, b, self.key, self.order))

@@ -19,6 +19,7 @@ CASES = [
     (arms.arms_sync_plan, arms.ARMS_SYNC_PLAN_SQL),
     (arms.arms_mirror_reconcile, arms.ARMS_MIRROR_RECONCILE_SQL),
     (arms.arms_mirror_diff, arms.ARMS_MIRROR_DIFF_SQL),
+    (arms.arms_load_reconciliation, arms.ARMS_LOAD_RECONCILIATION_SQL),
     (driving.driving_delta_range, driving.DRIVING_DELTA_RANGE_SQL),
     (driving.driving_append_sync, driving.DRIVING_APPEND_SYNC_SQL),
     (driving.driving_forced_gap_fill, driving.DRIVING_FORCED_GAP_FILL_SQL),
@@ -121,3 +122,12 @@ def test_column_added_to_both_driving_tables_is_loaded(spark, scratch):
     t._cache |= {"driving_licences": source, "driving_mirror": mirror}
     loaded = driving.append_sync(source, driving._mirror(spark, t, "driving_added_column"))["target"]
     assert loaded.where("channel = 'new'").count() > 0 and loaded.columns == mirror.columns
+
+
+def test_full_load_that_loses_rows_fails(spark, scratch, monkeypatch):
+    t = SourceTables(spark, data_root("sf0.001"))
+    target = KeyRangeTable(spark, scratch + "/arms", "id", SCHEMAS["arms_licences"])
+    monkeypatch.setattr(arms, "full_refresh", lambda source: source.limit(1))
+    with pytest.raises(arms.RowsLostError):
+        arms.mirror_sync(t.arms_licences, target, "full")
+    assert spark.read.parquet(scratch + "/arms__reconcile").first()["verdict"] == "missing"

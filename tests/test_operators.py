@@ -31,8 +31,6 @@ def test_upsert_overwrites_with_nulls_and_keeps_other_keys(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     batch = spark.createDataFrame([(2, None), (3, "c")], "id int, v string")
     assert sorted(rows_of(upsert(target, batch, ["id"])), key=str) == sorted([(1, "a"), (2, None), (3, "c")], key=str)
-    assert sorted(rows_of(upsert(target, batch, ["id"], batch_rows=2)), key=str) == \
-        sorted([(1, "a"), (2, None), (3, "c")], key=str)
 
 
 def test_upsert_columns_null_safe_composite_key(spark):
@@ -47,9 +45,8 @@ def test_upsert_columns_null_safe_composite_key(spark):
 def test_insert_if_absent_keeps_stored_rows(spark):
     target = spark.createDataFrame([(1, "stored")], "id int, v string")
     batch = spark.createDataFrame([(1, "source"), (2, "new")], "id int, v string")
-    for rows in (None, 2):
-        new, inserted = insert_if_absent(target, batch, ["id"], batch_rows=rows)
-        assert sorted(rows_of(new)) == [(1, "stored"), (2, "new")] and rows_of(inserted) == [(2, "new")]
+    new, inserted = insert_if_absent(target, batch, ["id"])
+    assert sorted(rows_of(new)) == [(1, "stored"), (2, "new")] and rows_of(inserted) == [(2, "new")]
 
 
 def test_rejects_take_first_rule(spark):

@@ -57,3 +57,28 @@ def test_ranges_get_few_files_whatever_the_number_of_tasks(spark, scratch):
     table = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string", width=100)
     table.replace(spark.range(2000).selectExpr("id", "'x' AS v").repartition(16))
     assert all(len([f for f in names if f.startswith("part-")]) == 1 for names in _files(scratch + "/t").values())
+
+
+def test_width_follows_row_density_and_is_kept(spark, scratch, monkeypatch):
+    monkeypatch.setattr("permitflow.sources.ranged.ROWS_PER_RANGE", 50)
+    table = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string")
+    # Ids step by 100: 50 rows span 5,000 key values.
+    table.replace(spark.range(200).selectExpr("id * 100 AS id", "'x' AS v"))
+    assert 4 <= len(_files(scratch + "/t")) <= 5
+    again = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string")
+    out = again.merge(spark.createDataFrame([(100, "new")], "id bigint, v string"),
+                      lambda stored, b: upsert(stored, b, ["id"]))
+    assert out.count() == 200 and out.where("v = 'new'").count() == 1
+
+
+def test_merge_reads_only_touched_ranges(spark, scratch):
+    table = KeyRangeTable(spark, scratch + "/t", "id", "id bigint, v string", width=10)
+    table.replace(spark.range(100).selectExpr("id", "'old' AS v"))
+    seen = []
+
+    def keep_all(stored, batch):
+        seen.extend(r.id for r in stored.collect())
+        return upsert(stored, batch, ["id"])
+
+    table.merge(spark.createDataFrame([(5, "new"), (95, "new")], "id bigint, v string"), keep_all)
+    assert sorted(seen) == [*range(10), *range(90, 100)]
