@@ -10,6 +10,8 @@ it are cheap once it is built.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ CUBE_DIMS = ["system", "ym", "district", "gender", "service", "payment", "status
 
 MONEY = "decimal(38,2)"
 
+# Years that the dashboard charts.
+YEARS = ("2023", "2024", "2025", "2026")
+
 
 def paid_revenue_by_application(vouchers: DataFrame) -> DataFrame:
     """``(application_id, revenue)`` for applications with at least one paid voucher.
@@ -84,6 +89,26 @@ def fact_cube_from(tables: SourceTables) -> DataFrame:
     return build_fact_cube(tables.applications, tables.vouchers, tables.services, tables.districts)
 
 
+def filed_in(applications: DataFrame, period: str) -> DataFrame:
+    """Applications filed in a year (``yyyy``) or month (``yyyy-MM``), as a range
+    of ``created_at`` that reaches the scan; any other period keeps all."""
+    if not re.fullmatch(r"[0-9]{4}(-(0[1-9]|1[0-2]))?", period):
+        return applications
+    year, month = int(period[:4]), int(period[5:] or 1)
+    end = dt.datetime(year + 1, 1, 1) if len(period) == 4 or month == 12 else dt.datetime(year, month + 1, 1)
+    return applications.where((F.col("created_at") >= F.lit(dt.datetime(year, month, 1)).cast("timestamp_ntz"))
+                              & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+
+
+def report_cube(spark: SparkSession, root: str, cube: DataFrame | None = None, period: str = ALL) -> DataFrame:
+    """The cube a report reads: the given saved one, or one built from the
+    fact tables, for a period only from its applications."""
+    if cube is not None:
+        return cube
+    t = SourceTables(spark, root)
+    return build_fact_cube(filed_in(t.applications, period), t.vouchers, t.services, t.districts)
+
+
 def publish_fact_cube(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Build the cube, write it as JSON records to ``path`` and return it read
     back with the declared schema (so every report reads the written cube)."""
@@ -108,11 +133,10 @@ def cube_json_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def cube_slice(spark: SparkSession, root: str, system: str = "Vehicle", period: str = "2024",
                gender: str = "Female", service: str = ALL, payment: str = "Paid",
-               district: str = ALL) -> DataFrame:
+               district: str = ALL, cube: DataFrame | None = None) -> DataFrame:
     """Cube rows passing the dashboard's six controls (default view: paid
     vehicle applications by women in 2024)."""
-    cube = fact_cube_from(SourceTables(spark, root))
-    return slice_cube(cube, system, period, gender, service, payment, district)
+    return slice_cube(report_cube(spark, root, cube, period), system, period, gender, service, payment, district)
 
 
 def kpi_totals(cube: DataFrame) -> DataFrame:
@@ -125,11 +149,10 @@ def kpi_totals(cube: DataFrame) -> DataFrame:
 
 
 def impact_kpi_row(spark: SparkSession, root: str, system: str = ALL, period: str = "2025",
-                   rates: ImpactRates = DEFAULT_RATES) -> DataFrame:
+                   rates: ImpactRates = DEFAULT_RATES, cube: DataFrame | None = None) -> DataFrame:
     """The dashboard's KPI row for one slice: totals, the nine impact metrics
     (unrounded) and display texts."""
-    cube = slice_cube(fact_cube_from(SourceTables(spark, root)), system=system, period=period)
-    totals = kpi_totals(cube)
+    totals = kpi_totals(slice_cube(report_cube(spark, root, cube, period), system=system, period=period))
     metrics = impact_columns("apps", "male_apps", rates, round_places=None)
     out = totals.withColumns(metrics)
     return out.select(
@@ -150,17 +173,17 @@ def totals_by_district(cube: DataFrame) -> DataFrame:
     return cube.groupBy("district").agg(F.sum("apps").cast("long").alias("apps"))
 
 
-def top_services(spark: SparkSession, root: str, period: str = "2025", k: int = 8) -> DataFrame:
+def top_services(spark: SparkSession, root: str, period: str = "2025", k: int = 8,
+                 cube: DataFrame | None = None) -> DataFrame:
     """The ``k`` services with most applications in a period, summed across systems."""
-    cube = slice_cube(fact_cube_from(SourceTables(spark, root)), period=period)
-    return top_k(totals_by_service(cube).drop("rev"), "service", "apps", k)
+    in_period = slice_cube(report_cube(spark, root, cube, period), period=period)
+    return top_k(totals_by_service(in_period).drop("rev"), "service", "apps", k)
 
 
 def yearly_series(spark: SparkSession, root: str,
-                  years: tuple[str, ...] = ("2023", "2024", "2025", "2026")) -> DataFrame:
+                  years: tuple[str, ...] = YEARS, cube: DataFrame | None = None) -> DataFrame:
     """Apps and revenue per year of a fixed list; 0 for empty years, other years dropped."""
-    cube = fact_cube_from(SourceTables(spark, root))
-    per_year = (cube.withColumn("year", year_of_period("ym"))
+    per_year = (report_cube(spark, root, cube).withColumn("year", year_of_period("ym"))
                 .groupBy("year").agg(F.sum("apps").alias("apps_"), F.sum("rev").alias("rev_")))
     year_list = spark.createDataFrame([(y,) for y in years], "year string")
     return (year_list.join(per_year, "year", "left")
@@ -169,16 +192,20 @@ def yearly_series(spark: SparkSession, root: str,
                     F.coalesce(F.col("rev_"), F.lit(0)).cast(MONEY).alias("rev")))
 
 
-def top_districts(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    """The ``k`` districts with most applications across the whole cube."""
-    cube = fact_cube_from(SourceTables(spark, root))
+def top_districts(spark: SparkSession, root: str, k: int = 15, cube: DataFrame | None = None) -> DataFrame:
+    """The ``k`` districts with most applications.  Without a saved cube they are
+    counted from the applications alone: vouchers do not change the count."""
+    if cube is None:
+        t = SourceTables(spark, root)
+        cube = join_lookup(t.applications.select("district_id", F.lit(1).alias("apps")), t.districts, "district_id",
+                           "district_id", {"district": "title"}, UNKNOWN)
     return top_k(totals_by_district(cube), "district", "apps", k)
 
 
-def service_weights(spark: SparkSession, root: str) -> DataFrame:
+def service_weights(spark: SparkSession, root: str, cube: DataFrame | None = None) -> DataFrame:
     """Observed apps and revenue per service name with their shares: the weights
     that proportional allocation uses."""
-    cube = fact_cube_from(SourceTables(spark, root))
+    cube = report_cube(spark, root, cube)
     per_service = totals_by_service(cube)
     whole = Window.partitionBy()
     return per_service.select(
@@ -188,9 +215,9 @@ def service_weights(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("rev_share", F.when(F.col("rev_share").isNotNull() & ~F.isnan("rev_share"), F.col("rev_share")))
 
 
-def monthly_system_trend(spark: SparkSession, root: str) -> DataFrame:
+def monthly_system_trend(spark: SparkSession, root: str, cube: DataFrame | None = None) -> DataFrame:
     """Monthly applications, paid applications and paid revenue per system."""
-    cube = fact_cube_from(SourceTables(spark, root))
+    cube = report_cube(spark, root, cube)
     return (cube.groupBy("system", "ym").agg(
         F.sum("apps").cast("long").alias("apps"),
         F.coalesce(F.sum(F.when(F.col("payment") == "Paid", F.col("apps"))), F.lit(0)).cast("long").alias("paid_apps"),
@@ -198,10 +225,11 @@ def monthly_system_trend(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("paid_share", (F.col("paid_apps") / F.col("apps")).cast("double")))
 
 
-def impact_metrics_by_system(spark: SparkSession, root: str, rates: ImpactRates = DEFAULT_RATES) -> DataFrame:
+def impact_metrics_by_system(spark: SparkSession, root: str, rates: ImpactRates = DEFAULT_RATES,
+                             cube: DataFrame | None = None) -> DataFrame:
     """Impact metrics per system plus one combined 'ALL' row, in one pass over
     the cube (grouping sets: per system and overall)."""
-    cube = fact_cube_from(SourceTables(spark, root))
+    cube = report_cube(spark, root, cube)
     male = F.when(F.col("gender") == "Male", F.col("apps"))
     sums = (cube.rollup("system").agg(
         F.sum("apps").cast("long").alias("apps"),
@@ -261,20 +289,23 @@ def district_search(spark: SparkSession, root: str, text: str = "KOT") -> DataFr
     return search_rows(table, "district", text).select("rank", "district", "apps")
 
 
-def district_explorer(spark: SparkSession, root: str, system: str = "Hunting",
-                      rates: ImpactRates = DEFAULT_RATES) -> DataFrame:
-    """District impact table for one system.
+def district_explorer(spark: SparkSession, root: str, system: str = "Hunting", period: str = ALL,
+                      gender: str = ALL, service: str = ALL, payment: str = ALL, district: str = ALL,
+                      search: str = "", rates: ImpactRates = DEFAULT_RATES,
+                      cube: DataFrame | None = None) -> DataFrame:
+    """District impact table behind the dashboard's six controls and its search.
 
-    Every district is listed.  A district with cube rows in the slice shows
+    Every district whose name contains ``search`` is listed, with its rank among all.  A district with cube rows in the slice shows
     their applications; one without shows its published baseline scaled to
     the system's target share (``is_estimated``).  Revenue is the baseline
     revenue prorated by applications, or a flat amount per application when
     that is 0.  Savings use the flat per-application rate."""
     t = SourceTables(spark, root)
-    cube = slice_cube(fact_cube_from(t), system=system)
-    measured = cube.groupBy("district").agg(F.sum("apps").cast("long").alias("apps"))
+    picked = slice_cube(report_cube(spark, root, cube, period), system, period, gender, service, payment, district)
+    measured = picked.groupBy("district").agg(F.sum("apps").cast("long").alias("apps"))
     # System target and baseline total as scalar subqueries of the code tables.
-    target = t.services.where(F.col("system") == system).agg(F.sum("target_apps")).scalar()
+    in_system = F.lit(True) if system == ALL else F.col("system") == system
+    target = t.services.where(in_system).agg(F.sum("target_apps")).scalar()
     base = t.districts.agg(F.sum("baseline_apps")).scalar()
     dims = t.districts.select("title", "baseline_apps", "baseline_revenue")
     fallback = rescale(F.col("baseline_apps"), target, base)
@@ -286,12 +317,18 @@ def district_explorer(spark: SparkSession, root: str, system: str = "Hunting",
     m = impact_columns("apps", None, rates, round_places=None, flat_cost=True)
     ranked = joined.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("baseline_apps").desc(), F.col("title").asc())))
-    return ranked.select("rank", F.col("title").alias("district"), "apps", "is_estimated",
+    listed = search_rows(ranked, "title", search)
+    return listed.select("rank", F.col("title").alias("district"), "apps", "is_estimated",
                          revenue.cast("double").alias("revenue"),
                          *[m[k].alias(k) for k in ("out_of_pocket", "visits", "hours_saved",
                                                     "water_saved", "co2_saved", "km_saved")])
 
 
+def district_explorer_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """The district table for paid vehicle applications by women in 2025, searched for 'KOT'."""
+    return district_explorer(spark, root, "Vehicle", period="2025", gender="Female", payment="Paid", search="KOT")
+
+
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
 # Paid revenue per application over distinct paid voucher ids.
@@ -404,9 +441,10 @@ SELECT rank, district, apps FROM ({DISTRICT_IMPACT_SUMMARY_SQL}) t
 WHERE contains(lower(district), lower('KOT'))
 """
 
-DISTRICT_EXPLORER_SQL = f"""
-WITH s AS (SELECT district, SUM(apps) AS apps FROM ({FACT_CUBE_SQL}) c WHERE system = 'Hunting' GROUP BY 1),
-t AS (SELECT SUM(target_apps)::DOUBLE AS t FROM services WHERE system = 'Hunting'),
+def _explorer_sql(system: str, condition: str = "true") -> str:
+    return f"""
+WITH s AS (SELECT district, SUM(apps) AS apps FROM ({FACT_CUBE_SQL}) c WHERE system = '{system}' AND {condition} GROUP BY 1),
+t AS (SELECT SUM(target_apps)::DOUBLE AS t FROM services WHERE system = '{system}'),
 b AS (SELECT SUM(baseline_apps)::DOUBLE AS b FROM districts),
 x AS (SELECT d.title, d.baseline_apps, d.baseline_revenue, s.apps IS NULL AS is_estimated,
              CAST(COALESCE(s.apps, floor(d.baseline_apps * (t.t / b.b) + 0.5)) AS BIGINT) AS apps
@@ -421,6 +459,14 @@ FROM x
 """
 
 
+DISTRICT_EXPLORER_SQL = _explorer_sql("Hunting")
+
+DISTRICT_EXPLORER_FILTERED_SQL = f"""
+SELECT * FROM ({_explorer_sql("Vehicle", "starts_with(ym, '2025') AND gender = 'Female' AND payment = 'Paid'")}) t
+WHERE contains(lower(district), 'kot')
+"""
+
+
 def _money_text_sql(cents: str) -> str:
     """'PKR x.xxB' / 'PKR x.xM' from an amount in cents, rounded half up in integers."""
     b = f"(({cents}) + 500000000) // 1000000000"
