@@ -6,16 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitflow.operators.allocate import (allocate_by_weight, dimension_grid, months_of_period, price_at_average,
                                            split_by_ratio, spread_over_months, union_systems)
 from permitflow.plans.cube import fact_cube_from
 from permitflow.plans.settings import PERIOD_END, PERIOD_START
-from permitflow.session import new_work_dir
+from permitflow.session import ensure_checkpoint_dir, new_work_dir
 from permitflow.sources.files import read_json, write_json
 from permitflow.sources.tables import SourceTables
 
@@ -72,45 +70,44 @@ def allocated_cube(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------ margin raking
 
-RAKED_SCHEMA = "system string, district string, service string, fitted double"
-
-
-def rake(cells: pd.DataFrame, tolerance: float = 1e-9, max_iterations: int = 10_000) -> pd.DataFrame:
-    """Iterative proportional fitting of one system's district x service grid.
-
-    ``cells`` holds ``district, service, seed, row_target, col_target`` for
-    every cell; rows and columns are scaled alternately until each margin is
-    within ``tolerance × total`` of its target.  Raises if that takes more than
-    ``max_iterations``: the targets then contradict each other."""
-    rows = sorted(cells["district"].unique())
-    cols = sorted(cells["service"].unique())
-    ri = {r: i for i, r in enumerate(rows)}
-    ci = {c: j for j, c in enumerate(cols)}
-    x = np.zeros((len(rows), len(cols)))
-    rt = np.zeros(len(rows))
-    ct = np.zeros(len(cols))
-    for rec in cells.itertuples(index=False):
-        i, j = ri[rec.district], ci[rec.service]
-        x[i, j] = rec.seed
-        rt[i] = rec.row_target
-        ct[j] = rec.col_target
-    total = ct.sum()
-    for _ in range(max_iterations):
-        rs = x.sum(axis=1)
-        x *= np.divide(rt, rs, out=np.zeros_like(rt), where=rs > 0)[:, None]
-        cs = x.sum(axis=0)
-        x *= np.divide(ct, cs, out=np.zeros_like(ct), where=cs > 0)[None, :]
-        if (np.abs(x.sum(axis=1) - rt).max() <= tolerance * total
-                and np.abs(x.sum(axis=0) - ct).max() <= tolerance * total):
-            break
-    else:
-        raise ValueError(f"margins not met after {max_iterations} iterations")
-    out = [(cells["system"].iloc[0], r, c, float(x[ri[r], ci[c]])) for r in rows for c in cols]
-    return pd.DataFrame(out, columns=["system", "district", "service", "fitted"])
-
-
-def _rake_group(cells: pd.DataFrame) -> pd.DataFrame:
-    return rake(cells)
+# Scalings between two looks at the margins.
+ROUNDS_PER_CHECK = 8
+
+
+def _scaled(cells: DataFrame, dimension: str, target: str) -> DataFrame:
+    """Scale each member's cells to its target; a member has one cell per member of the other code table."""
+    held = F.sum("fitted").over(Window.partitionBy(dimension))
+    return cells.withColumn("fitted", F.col("fitted") * F.coalesce(F.try_divide(F.col(target), held), F.lit(0.0)))
+
+
+def _worst_margin(cells: DataFrame) -> float:
+    """Largest distance of a district or service sum from its target, as a share of the whole."""
+    def off(dimension: str, target: str) -> Column:
+        return F.abs(F.sum("fitted").over(Window.partitionBy(dimension)) - F.col(target))
+
+    distances = cells.select("fitted", F.greatest(off("district", "row_target"), off("service", "col_target")).alias("off"))
+    return distances.agg(F.try_divide(F.max("off"), F.sum("fitted"))).first()[0] or 0.0
+
+
+def rake(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Iterative proportional fitting of a district x service grid.
+
+    ``cells`` holds ``district, service, fitted, row_target, col_target``, with
+    the seed in ``fitted``.  Districts and services are scaled in turn until every
+    margin is within ``tolerance`` of the whole.  Raises once scaling brings the
+    margins no closer: the targets then contradict each other."""
+    ensure_checkpoint_dir(cells.sparkSession)
+    previous = float("inf")
+    while True:
+        for _ in range(ROUNDS_PER_CHECK):
+            cells = _scaled(_scaled(cells, "district", "row_target"), "service", "col_target")
+        cells = cells.checkpoint()
+        worst = _worst_margin(cells)
+        if worst <= tolerance:
+            return cells
+        if worst >= previous:
+            raise ValueError(f"the targets contradict each other: margins stay {worst:.3g} of the whole apart")
+        previous = worst
 
 
 def rake_system(tables: SourceTables, system: str) -> DataFrame:
@@ -128,11 +125,9 @@ def rake_system(tables: SourceTables, system: str) -> DataFrame:
     grid = dimension_grid(rows, cols)
     grid = grid.join(observed, (F.col("district") == F.col("o_district")) & (F.col("service") == F.col("o_service")),
                      "left")
-    seeded = grid.select(F.lit(system).alias("system"), "district", "service",
-                         (F.coalesce(F.col("observed"), F.lit(0)) + F.lit(1)).cast("double").alias("seed"),
-                         "row_target", "col_target")
-    # One group per system: its size is the product of two code tables.
-    return seeded.groupBy("system").applyInPandas(_rake_group, RAKED_SCHEMA)
+    return rake(grid.select("district", "service",
+                            (F.coalesce(F.col("observed"), F.lit(0)) + F.lit(1)).cast("double").alias("fitted"),
+                            "row_target", "col_target"))
 
 
 def cube_margin_raking(spark: SparkSession, root: str, system: str = "Vehicle") -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 ROW_BITS = 33
 
 
-def write_ordered(df: DataFrame, key: str, path: str) -> DataFrame:
-    """Write ``df`` in ascending ``key`` order and return it read back with a
+def write_ordered(df: DataFrame, keys: str | list[str], path: str) -> DataFrame:
+    """Write ``df`` in ascending ``keys`` order and return it read back with a
     1-based ``position`` column.  Adaptive execution sizes the partitions."""
-    ordered = df.repartitionByRange(F.col(key).asc()).sortWithinPartitions(key)
+    keys = [keys] if isinstance(keys, str) else keys
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ordered.withColumn("__row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     written = df.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__row", ROW_BITS))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,13 @@ def test_allocated_cube_matches_reference_sql(spark, dataset):
     assert_query_matches(allocation.allocated_cube(spark, root), duck(root), allocation.ALLOCATED_CUBE_SQL)
 
 
+def test_raking_refuses_contradicting_targets(spark):
+    cells = spark.createDataFrame([("a", "x", 1.0, 5.0, 3.0), ("b", "x", 1.0, 5.0, 3.0)],
+                                  "district string, service string, fitted double, row_target double, col_target double")
+    with pytest.raises(ValueError, match="contradict"):
+        allocation.rake(cells)
+
+
 def test_raking_fits_both_margins(spark):
     root = data_root("sf0.01")
     con = duck(root)

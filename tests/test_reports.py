@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from permitflow.plans import inventory, registers, reports
+from permitflow.plans import citizens, inventory, registers, reports, waiting
 from tests.compare import assert_query_matches
 from tests.conftest import data_root, duck
 
@@ -21,6 +21,8 @@ CASES = [
     (reports.repeat_applicants, reports.REPEAT_APPLICANTS_SQL),
     (reports.late_history_rows, reports.LATE_HISTORY_ROWS_SQL),
     (reports.service_target_attainment, reports.SERVICE_TARGET_ATTAINMENT_SQL),
+    (waiting.status_waiting_times, waiting.STATUS_WAITING_TIMES_SQL),
+    (citizens.citizen_service_profile, citizens.CITIZEN_SERVICE_PROFILE_SQL),
     (registers.arms_flag_coverage, registers.ARMS_FLAG_COVERAGE_SQL),
     (registers.arms_approval_funnel, registers.ARMS_APPROVAL_FUNNEL_SQL),
     (registers.arms_print_turnaround, registers.ARMS_PRINT_TURNAROUND_SQL),
@@ -43,3 +45,11 @@ CASES = [
 def test_matches_reference_sql(spark, dataset, query, sql):
     root = data_root(dataset)
     assert_query_matches(query(spark, root), duck(root), sql, rel=1e-9, abs_tol=1e-6)
+
+
+def test_waiting_times_of_few_stays(spark, scratch):
+    # Ten stays of 1 to 10 days in status 1, one of them still open in status 2.
+    day = waiting.MICROS_PER_DAY
+    rows = [(i, 1, i * day) for i in range(1, 11)] + [(11, 2, None)]
+    out = waiting.waiting_times(spark.createDataFrame(rows, "id bigint, status_id int, micros bigint"), scratch + "/s")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 10, 5.5, 5.5, 9.0, 0), (2, 0, None, None, None, 1)]
