@@ -60,11 +60,6 @@ def canonical_value(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNull(), F.lit(NULL_TEXT)).otherwise(out)
 
 
-def normalize_types(df: DataFrame) -> DataFrame:
-    """Every column as its canonical text (same names and order)."""
-    return df.select(*[canonical_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-
-
 def bulk_line(df: DataFrame, sep: str = "\t") -> Column:
     """One tab-separated line of canonical values in column order."""
     return F.concat_ws(sep, *[canonical_value(F.col(f.name), f.dataType) for f in df.schema.fields])

@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def row_count(df: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row: ``rows`` = count of the table or of the rows matching ``where``."""
-    if where is None:
-        return df.agg(F.count(F.lit(1)).alias("rows"))
-    return df.agg(F.count_if(where).alias("rows"))
+from permitflow.functions.columns import numeric_key, or_default
 
 
 def key_profile(df: DataFrame, key: str = "id") -> DataFrame:
     """One row: row count, smallest and largest key; an empty table gives 0, 0, 0."""
     return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.coalesce(F.min(key), F.lit(0)).cast("long").alias("min_id"),
-                  F.coalesce(F.max(key), F.lit(0)).cast("long").alias("max_id"))
+                  or_default(F.min(numeric_key(key))).alias("min_id"),
+                  or_default(F.max(numeric_key(key))).alias("max_id"))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -41,8 +36,3 @@ def head_by_key(df: DataFrame, key: str, n: int, columns: Sequence[str] | None =
     """The first ``n`` rows by ``key`` (a spot-check sample)."""
     out = df.orderBy(F.col(key).asc()).limit(n)
     return out.select(*columns) if columns else out
-
-
-def totals_by(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum ``measures`` per ``dims``."""
-    return df.groupBy(*dims).agg(*[F.sum(m).alias(m) for m in measures])

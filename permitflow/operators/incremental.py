@@ -23,6 +23,12 @@ def high_water_mark(target: DataFrame, cols: Sequence[str | Column]) -> DataFram
     return target.agg(*aggs, F.count(F.lit(1)).alias("rows"))
 
 
+def rows_of_keys(child: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Child rows whose ``column`` is among ``keys`` (its only column).  Few keys
+    are broadcast, so the other rows are dropped before any shuffle."""
+    return child.join(keys.toDF("__wanted"), F.col(column) == F.col("__wanted"), "left_semi")
+
+
 def delta_by_id(source: DataFrame, key: str, mark) -> DataFrame:
     """Rows with ``key > mark``; no mark means every row.  The comparison with a
     literal is pushed down to the Parquet or JDBC scan."""

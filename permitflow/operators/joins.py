@@ -32,16 +32,6 @@ def join_lookup(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_key
     return joined.select(*fact.columns, *[fill(F.col(tag + out)).alias(out) for out in columns])
 
 
-def join_inner(parent: DataFrame, child: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
-    """Inner join: drops parents without a match and fans out on several."""
-    return parent.join(child, on, "inner")
-
-
-def join_history(parent: DataFrame, history: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
-    """Left one-to-many join: one row per child, parents without children kept once."""
-    return parent.join(history, on, "left")
-
-
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left equi-join that routes rows with a NULL key around the join.
 
@@ -76,15 +66,6 @@ def join_latest(parent: DataFrame, child: DataFrame, parent_key: str, child_key:
     return parent.join(latest, F.col(parent_key) == F.col(prefix + child_key), "left")
 
 
-def join_optional(base: DataFrame, joins: Sequence[tuple[DataFrame | None, Column | None, str]]) -> DataFrame:
-    """Fold of left joins, skipping each whose table is absent (``None``)."""
-    out = base
-    for table, cond, how in joins:
-        if table is not None and cond is not None:
-            out = out.join(table, cond, how)
-    return out
-
-
 def join_with_fallback(dim: DataFrame, measured: DataFrame, on: str, measure: str,
                        fallback: Column, flag: str = "is_estimated") -> DataFrame:
     """Keep every ``dim`` row; where ``measured`` has no row for it, take

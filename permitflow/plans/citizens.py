@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import as_of_date, contact_number, is_paid, national_id, to_day
+from permitflow.operators.transform import filter_paid
+from permitflow.functions.columns import as_of_date, contact_number, national_id, to_day
 from permitflow.operators.graph import connected_components
 from permitflow.plans.reports import national_id_sql
 from permitflow.plans.settings import REPORT_DATE
@@ -72,7 +73,7 @@ def service_profiles(t: SourceTables, as_of: dt.date | str = REPORT_DATE) -> Dat
     filed = applications.groupBy("national_id").agg(
         F.count(F.lit(1)).alias("applications"), F.count_distinct("service_id").alias("services_used"),
         F.min(to_day("created_at")).alias("first_filed"), F.max(to_day("created_at")).alias("last_filed"))
-    paid = t.vouchers.where(is_paid()).select("application_id", F.col("id").alias("voucher_id"), "total_amount")
+    paid = filter_paid(t.vouchers).select("application_id", F.col("id").alias("voucher_id"), "total_amount")
     # Copies of a voucher count once.
     payments = (applications.select("national_id", "id").join(paid, F.col("id") == F.col("application_id"))
                 .groupBy("national_id", "voucher_id").agg(F.first("total_amount").alias("amount"))

@@ -16,12 +16,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import decode_gender, is_paid, period_key, year_of_period
+from permitflow.functions.columns import decode_gender, period_key, year_of_period
 from permitflow.functions.metrics import (DEFAULT_RATES, ImpactRates, impact_columns, money_text, quantity_text,
                                           rescale)
-from permitflow.operators.aggregate import top_k
+from permitflow.operators.aggregate import rank_rows, top_k
 from permitflow.operators.joins import join_lookup, join_with_fallback
-from permitflow.operators.transform import ALL, search_rows, slice_cube
+from permitflow.operators.transform import ALL, filter_paid, search_rows, slice_cube
 from permitflow.plans.settings import UNKNOWN
 from permitflow.session import new_work_dir
 from permitflow.sources.files import read_json, write_json
@@ -46,7 +46,7 @@ def paid_revenue_by_application(vouchers: DataFrame) -> DataFrame:
     both with map-side partial aggregation.  NULL amounts are skipped; an
     application whose paid amounts are all NULL has revenue 0.
     """
-    paid = vouchers.where(is_paid()).select("application_id", "id", "total_amount")
+    paid = filter_paid(vouchers).select("application_id", "id", "total_amount")
     per_voucher = paid.groupBy("application_id", "id").agg(F.first("total_amount").alias("amount"))
     return per_voucher.groupBy("application_id").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"))
@@ -270,8 +270,7 @@ def district_summary(applications: DataFrame, vouchers: DataFrame, districts: Da
         F.count_if(F.col("gender_id") == 2).alias("female_apps"),
     )
     metrics = impact_columns("apps", "male_apps", rates, round_places=2)
-    ranked = grouped.withColumns(metrics).withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("apps").desc(), F.col("district").asc())))
+    ranked = rank_rows(grouped.withColumns(metrics), [F.col("apps").desc(), F.col("district").asc()])
     return ranked.select("rank", "district", "apps", "revenue", "male_apps", "female_apps", *metrics)
 
 
@@ -315,8 +314,7 @@ def district_explorer(spark: SparkSession, root: str, system: str = "Hunting", p
     revenue = F.when(prorated.isNull() | F.isnan(prorated) | (prorated == 0),
                      F.col("apps") * F.lit(float(rates.revenue_per_app))).otherwise(prorated)
     m = impact_columns("apps", None, rates, round_places=None, flat_cost=True)
-    ranked = joined.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("baseline_apps").desc(), F.col("title").asc())))
+    ranked = rank_rows(joined, [F.col("baseline_apps").desc(), F.col("title").asc()])
     listed = search_rows(ranked, "title", search)
     return listed.select("rank", F.col("title").alias("district"), "apps", "is_estimated",
                          revenue.cast("double").alias("revenue"),

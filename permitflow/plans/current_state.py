@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import age_years, decode_gender, to_day
-from permitflow.operators.incremental import delta_by_timestamp, read_saved_mark, save_mark
-from permitflow.operators.joins import latest_per_key
+from permitflow.operators.incremental import delta_by_timestamp, read_saved_mark, rows_of_keys, save_mark
+from permitflow.operators.joins import join_latest, join_lookup
 from permitflow.operators.load import batches, load_with_rejects, upsert
 from permitflow.operators.quality import load_audit
-from permitflow.operators.transform import column_or_null, typed_null
+from permitflow.operators.transform import align_to_schema, blank_to_null, typed_null
 from permitflow.plans.extract import write_ordered
 from permitflow.plans.history_fact import FACT_COLUMNS, FACT_DDL
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
 from permitflow.sources.ranged import KeyRangeTable
-from permitflow.sources.tables import path_exists, read_table, table_path
+from permitflow.sources.tables import path_exists, read_table, struct_of, table_path
 
 KEY = "application_id"
 # Longest text a target column stores (characters, not bytes).
@@ -36,6 +36,15 @@ BATCH_ROWS = 500
 STRING_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ") if c.split()[1] == "string"]
 
 
+# What the job reads of each table, in types it can rely on.
+APPLICATION_DDL = ("id bigint, user_id bigint, application_type_id int, dob date, permanent_address string, "
+                   "gender_id int, created_at timestamp_ntz, updated_at timestamp_ntz, application_status int, "
+                   "district_id int, cnic string")
+HISTORY_DDL = "id bigint, application_id bigint, created_at timestamp_ntz, updated_at timestamp_ntz"
+VOUCHER_DDL = ("id bigint, application_id bigint, total_amount decimal(18,2), payment_date date, "
+               "voucher_payment_status string")
+
+
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """A source table as found, or ``None`` when it is absent."""
     if not path_exists(spark, table_path(root, name)):
@@ -47,50 +56,30 @@ def candidate_rows(applications: DataFrame, histories: DataFrame | None, voucher
                    statuses: DataFrame | None, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
     """One row per application in the fact's 21 columns (plus ``updated_at`` for
     the mark).  Absent tables skip their join; absent columns become typed NULLs."""
-    a = applications
-    c = lambda name, t: column_or_null(a, name, t)
-    base = a.select(c("id", "bigint").alias("application_id"), c("user_id", "bigint").alias("user_id"),
-                    c("application_type_id", "int").alias("application_type_id"), c("dob", "date").alias("dob"),
-                    c("permanent_address", "string").alias("permanent_address"),
-                    c("gender_id", "int").alias("gender_id"), c("created_at", "timestamp_ntz").alias("created_at"),
-                    c("updated_at", "timestamp_ntz").alias("updated_at"),
-                    c("application_status", "int").alias("status_id"), c("district_id", "int").alias("district_id"),
-                    c("cnic", "string").alias("citizen_id"))
-    if histories is not None and {"id", "application_id"} <= set(histories.columns):
-        h = histories.select(F.col("application_id").alias("h_app"), F.col("id").alias("h_id"),
-                             column_or_null(histories, "created_at", "timestamp_ntz").alias("h_created"),
-                             column_or_null(histories, "updated_at", "timestamp_ntz").alias("h_updated"))
-        base = base.join(latest_per_key(h, "h_app", ["h_id"]), F.col("application_id") == F.col("h_app"), "left")
-    else:
-        base = base.withColumns({"h_created": typed_null("timestamp_ntz"), "h_updated": typed_null("timestamp_ntz")})
-    if vouchers is not None and {"id", "application_id"} <= set(vouchers.columns):
-        v = vouchers.select(F.col("application_id").alias("v_app"), F.col("id").alias("v_id"),
-                            column_or_null(vouchers, "total_amount", "decimal(18,2)").alias("total_amount"),
-                            column_or_null(vouchers, "payment_date", "date").alias("payment_date"),
-                            column_or_null(vouchers, "voucher_payment_status", "string").alias("voucher_payment_status"))
-        base = base.join(latest_per_key(v, "v_app", ["v_id"]), F.col("application_id") == F.col("v_app"), "left")
-    else:
-        base = base.withColumns({"total_amount": typed_null("decimal(18,2)"), "payment_date": typed_null("date"),
-                                 "voucher_payment_status": typed_null("string")})
-    if statuses is not None and {"id", "title"} <= set(statuses.columns):
-        st = statuses.select(F.col("id").alias("st_id"), F.col("title").alias("status_title"))
-        base = base.join(st, F.col("status_id") == F.col("st_id"), "left")
-    else:
-        base = base.withColumn("status_title", typed_null("string"))
+    spark = applications.sparkSession
+
+    def found(table: DataFrame | None, ddl: str) -> DataFrame:
+        return spark.createDataFrame([], ddl) if table is None else align_to_schema(table, struct_of(ddl))
+
+    base = blank_to_null(found(applications, APPLICATION_DDL), ["permanent_address"])
+    base = join_latest(base, found(histories, HISTORY_DDL), "id", "application_id", ["id"], "h_")
+    base = join_latest(base, found(vouchers, VOUCHER_DDL), "id", "application_id", ["id"], "v_")
+    base = join_lookup(base, found(statuses, "id int, title string"), "application_status", "id",
+                       {"status_title": "title"})
     null = typed_null
     return base.select(
-        "application_id", "user_id", "application_type_id",
-        age_years("dob", as_of).alias("age"),
-        F.nullif(F.col("permanent_address"), F.lit("")).alias("permanent_address"),
+        F.col("id").alias("application_id"), "user_id", "application_type_id",
+        age_years("dob", as_of).alias("age"), "permanent_address",
         decode_gender("gender_id").alias("gender"),
         to_day("created_at").alias("application_start_date"),
         to_day("updated_at").alias("application_last_updated"),
-        "status_id", "status_title",
-        to_day("h_created").alias("status_created_date"), to_day("h_updated").alias("status_update_date"),
-        "district_id", null("string").alias("district_title"), "citizen_id",
+        F.col("application_status").alias("status_id"), "status_title",
+        to_day("h_created_at").alias("status_created_date"), to_day("h_updated_at").alias("status_update_date"),
+        "district_id", null("string").alias("district_title"), F.col("cnic").alias("citizen_id"),
         null("int").alias("profession_id"), null("string").alias("profession_title"),
         null("string").alias("qualification"),
-        "total_amount", "payment_date", "voucher_payment_status", "updated_at",
+        F.col("v_total_amount").alias("total_amount"), F.col("v_payment_date").alias("payment_date"),
+        F.col("v_voucher_payment_status").alias("voucher_payment_status"), "updated_at",
     )
 
 
@@ -116,8 +105,12 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     pending = delta_by_timestamp(apps, "updated_at", saved)
     if dry_run:
         return {"plan": plan(apps, saved)}
-    candidates = candidate_rows(pending, read_optional(spark, root, "application_histories"),
-                                read_optional(spark, root, "vouchers"), read_optional(spark, root, "statuses"), as_of)
+    children = [read_optional(spark, root, name) for name in ("application_histories", "vouchers")]
+    if saved is not None:
+        # Few applications are pending: drop the rows of all others before the joins.
+        children = [rows_of_keys(child, "application_id", pending.select("id"))
+                    if child is not None and "application_id" in child.columns else child for child in children]
+    candidates = candidate_rows(pending, *children, read_optional(spark, root, "statuses"), as_of)
     # Candidates are computed once: written with their reject reason, then
     # read back as good rows and rejects (which also cuts the lineage).
     good, rejects = split_rejects(candidates)

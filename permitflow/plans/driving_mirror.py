@@ -118,10 +118,7 @@ def export_bulk_text(df: DataFrame, path: str, key: str = KEY) -> DataFrame:
 def bulk_text_export(spark: SparkSession, root: str) -> DataFrame:
     """The driving register as bulk-load text lines, written as text files."""
     t = SourceTables(spark, root, declared=False)
-    path = new_work_dir(spark, "bulk_text") + "/driving_licences.tsv"
-    lines = t.driving_licences.select(F.col(KEY), bulk_line(t.driving_licences).alias("line"))
-    write_lines(lines, path)
-    return lines
+    return export_bulk_text(t.driving_licences, new_work_dir(spark, "bulk_text") + "/driving_licences.tsv")
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

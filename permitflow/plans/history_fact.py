@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import age_years, decode_gender, is_paid, to_day
+from permitflow.operators.transform import blank_to_null, filter_paid, null_placeholders
+from permitflow.functions.columns import age_years, decode_gender, to_day
 from permitflow.operators.dedup import keep_first, keep_last
-from permitflow.operators.incremental import delta_by_date_or_id
+from permitflow.operators.incremental import delta_by_date_or_id, delta_by_id, high_water_mark, rows_of_keys
 from permitflow.operators.load import batches, upsert_columns
 from permitflow.operators.quality import load_audit
 from permitflow.plans.settings import REPORT_DATE
@@ -32,6 +33,9 @@ FACT_DDL = (
     "qualification string, total_amount decimal(18,2), payment_date date, voucher_payment_status string"
 )
 FACT_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ")]
+# Columns that the source cannot supply.
+PLACEHOLDERS = {"district_id": "int", "district_title": "string", "citizen_id": "string", "profession_id": "int",
+                "profession_title": "string", "qualification": "string"}
 KEYS = ["application_id", "status_id", "status_update_date"]
 # Rows per write batch (sizes the plan's batch count).
 BATCH_ROWS = 500
@@ -47,26 +51,23 @@ def candidate_rows(applications: DataFrame, histories: DataFrame, vouchers: Data
     h = histories.select(F.col("id").alias("h_id"), F.col("application_id").alias("h_app"),
                          F.col("status_id").alias("h_status"), F.col("created_at").alias("h_created"),
                          F.col("updated_at").alias("h_updated"))
-    v = vouchers.where(is_paid()).select(F.col("id").alias("v_id"), F.col("application_id").alias("v_app"),
+    v = filter_paid(vouchers).select(F.col("id").alias("v_id"), F.col("application_id").alias("v_app"),
                                          "total_amount", "payment_date", "voucher_payment_status")
     st = statuses.select(F.col("id").alias("st_id"), F.col("title").alias("st_title"))
     joined = (a.join(h, a["id"] == h["h_app"], "left")
               .join(v, a["id"] == v["v_app"], "inner")
               .join(st, F.col("h_status") == F.col("st_id"), "left"))
-    null = lambda t: F.lit(None).cast(t)
-    return joined.select(
+    return null_placeholders(blank_to_null(joined, ["permanent_address"]), PLACEHOLDERS).select(
         F.col("id").alias("application_id"), "user_id", "application_type_id",
         age_years("dob", as_of).alias("age"),
-        F.nullif(F.col("permanent_address"), F.lit("")).alias("permanent_address"),
+        "permanent_address",
         decode_gender("gender_id").alias("gender"),
         to_day("created_at").alias("application_start_date"),
         to_day("h_updated").alias("application_last_updated"),
         F.col("st_id").alias("status_id"), F.col("st_title").alias("status_title"),
         to_day("h_created").alias("status_created_date"),
         to_day("h_updated").alias("status_update_date"),
-        null("int").alias("district_id"), null("string").alias("district_title"),
-        null("string").alias("citizen_id"), null("int").alias("profession_id"),
-        null("string").alias("profession_title"), null("string").alias("qualification"),
+        *PLACEHOLDERS,
         "total_amount", "payment_date", "voucher_payment_status",
         "h_id", "v_id", "h_updated",
     )
@@ -76,14 +77,18 @@ def read_marks(target: DataFrame | None) -> tuple[dt.date | None, int | None, in
     """(latest status day, highest application id, rows) of the target."""
     if target is None:
         return None, None, 0
-    row = target.agg(F.max("status_update_date"), F.max("application_id"), F.count(F.lit(1))).first()
-    return row[0], row[1], row[2]
+    return tuple(marks_row(target).first())
 
 
 def marks_row(target: DataFrame) -> DataFrame:
     """One row: date_mark, id_mark and target_rows (NULL, NULL, 0 when empty)."""
-    return target.agg(F.max("status_update_date").alias("date_mark"), F.max("application_id").alias("id_mark"),
-                      F.count(F.lit(1)).alias("target_rows"))
+    return high_water_mark(target, ["status_update_date", "application_id"]).toDF("date_mark", "id_mark", "target_rows")
+
+
+def changed_applications(applications: DataFrame, histories: DataFrame, date_mark: dt.date, id_mark: int) -> DataFrame:
+    """Ids of the applications that hold rows past either mark."""
+    return (histories.where(to_day("updated_at") >= F.lit(date_mark)).select("application_id")
+            .union(delta_by_id(applications, "id", id_mark).select("id")).distinct())
 
 
 def select_changes(candidates: DataFrame, date_mark, id_mark, force_full: bool = False) -> DataFrame:
@@ -131,8 +136,14 @@ def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | s
     if current is not None and not dry_run and has_duplicate_keys(current):
         current = repair_target(target)
     date_mark, id_mark, before = read_marks(current)
-    candidates = candidate_rows(tables.applications, tables.application_histories, tables.vouchers,
-                                tables.statuses, as_of)
+    applications, histories, vouchers = tables.applications, tables.application_histories, tables.vouchers
+    if date_mark is not None and id_mark is not None and not force_full:
+        # Join only applications with changes, not the whole history of the programme.
+        changed = changed_applications(applications, histories, date_mark, id_mark)
+        applications, histories, vouchers = (rows_of_keys(applications, "id", changed),
+                                             rows_of_keys(histories, "application_id", changed),
+                                             rows_of_keys(vouchers, "application_id", changed))
+    candidates = candidate_rows(applications, histories, vouchers, tables.statuses, as_of)
     if dry_run:
         return {"plan": plan(candidates, date_mark, id_mark)}
     # Count the batch while the merge writes it instead of computing it twice.

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import as_of_date
+from permitflow.functions.columns import as_of_date, days_between
 from permitflow.operators.load import upsert_summary
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
@@ -39,7 +39,7 @@ def license_summary(licences: DataFrame, as_of: dt.date | str | None = REPORT_DA
     fees skipped), mean issue-minus-apply days over rows with both dates
     (half-up, 2 places; 0 when none) and the report date."""
     days = F.when(F.col("issued_date").isNotNull() & F.col("applied_date").isNotNull(),
-                  F.datediff("issued_date", "applied_date"))
+                  days_between("issued_date", "applied_date"))
     grouped = licences.groupBy(*DIMS).agg(
         F.count(F.lit(1)).cast("int").alias("total_licenses"),
         F.coalesce(F.sum("licensing_fee"), F.lit(0)).cast("decimal(15,2)").alias("total_fees_collected"),

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import (age_years, as_of_date, decode_gender, is_paid, national_id,
-                                          period_key, to_day)
+from permitflow.operators.transform import filter_paid
+from permitflow.functions.columns import age_years, as_of_date, decode_gender, national_id, period_key, to_day
 from permitflow.operators.dedup import distinct_by_id
 from permitflow.operators.joins import join_lookup
 from permitflow.plans.cube import paid_revenue_by_application
@@ -89,7 +89,7 @@ def approx_distinct_citizens_by_district(spark: SparkSession, root: str, rsd: fl
 def unpaid_backlog_aging(spark: SparkSession, root: str, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
     """Applications without a paid voucher by district and age band at the report date."""
     t = SourceTables(spark, root)
-    paid_apps = t.vouchers.where(is_paid()).select("application_id")
+    paid_apps = filter_paid(t.vouchers).select("application_id")
     backlog = t.applications.select("id", "district_id", "created_at").join(
         paid_apps, F.col("id") == F.col("application_id"), "left_anti")
     age = F.datediff(as_of_date(as_of), to_day("created_at"))
@@ -113,7 +113,7 @@ def department_workload(spark: SparkSession, root: str) -> DataFrame:
 def voucher_collection_by_mode(spark: SparkSession, root: str) -> DataFrame:
     """Paid collections per payment channel and month (distinct voucher ids)."""
     t = SourceTables(spark, root)
-    paid = distinct_by_id(t.vouchers.where(is_paid()).select("id", "payment_mode", "payment_date", "total_amount"))
+    paid = distinct_by_id(filter_paid(t.vouchers).select("id", "payment_mode", "payment_date", "total_amount"))
     return (paid.withColumn("month", period_key("payment_date"))
             .groupBy("payment_mode", "month")
             .agg(F.count(F.lit(1)).alias("vouchers"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.columns import year_of_period
 from permitflow.operators.load import upsert
-from permitflow.operators.transform import ALL
+from permitflow.operators.transform import ALL, default_measures
 from permitflow.plans.cube import CUBE_DDL, CUBE_DIMS, FACT_CUBE_SQL, MONEY, YEARS, build_fact_cube, fact_cube_from
 from permitflow.session import new_work_dir
 from permitflow.sources.snapshots import SnapshotTable
@@ -52,9 +52,8 @@ def chart_pack(cube: DataFrame, years: tuple[str, ...] = YEARS) -> DataFrame:
     bars = F.create_map(*[F.lit(x) for item in CHART_BARS.items() for x in item])
     ranked = (sums.where(F.col("section").isin(*CHART_BARS)).withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= bars[F.col("section")]))
-    return fixed.unionByName(ranked).select(
-        "system", "section", F.col("rank").cast("int").alias("rank"), "label",
-        F.coalesce("apps", F.lit(0)).cast("long").alias("apps"), F.coalesce("rev", F.lit(0)).cast(MONEY).alias("rev"))
+    return default_measures(fixed.unionByName(ranked), ["apps", "rev"]).select(
+        "system", "section", F.col("rank").cast("int").alias("rank"), "label", "apps", F.col("rev").cast(MONEY).alias("rev"))
 
 
 def refreshed_cube(cube: DataFrame, tables: SourceTables, application_changes: DataFrame,

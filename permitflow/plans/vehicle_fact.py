@@ -16,11 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import age_years, decode_gender, is_paid, to_day
+from permitflow.functions.columns import age_years, days_between, decode_gender, to_day
 from permitflow.operators.incremental import delta_by_id
 from permitflow.operators.joins import join_current
 from permitflow.operators.load import append, batches
-from permitflow.operators.transform import resolve_party, unique_columns
+from permitflow.operators.transform import filter_paid, resolve_party, unique_columns
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
 from permitflow.sources.ranged import KeyRangeTable
@@ -54,7 +54,7 @@ def fact_rows(t: SourceTables, as_of: dt.date | str = REPORT_DATE, above_id: int
     # Latest update per application (NULL when every update time is NULL).
     latest = h.groupBy(F.col("application_id").alias("l_app")).agg(F.max("updated_at").alias("l_updated"))
     hh = h.select(*[F.col(c).alias(f"h_{c}") for c in h.columns])
-    v = delta_by_id(t.vouchers, "application_id", above_id).where(is_paid())
+    v = filter_paid(delta_by_id(t.vouchers, "application_id", above_id))
     vv = v.select(*[F.col(c).alias(f"v_{c}") for c in v.columns])
     o = t.owners.select(*[F.col(c).alias(f"o_{c}") for c in t.owners.columns])
     s = t.services.select(F.col("id").alias("s_id"), F.col("title").alias("s_title"))
@@ -87,7 +87,7 @@ def fact_rows(t: SourceTables, as_of: dt.date | str = REPORT_DATE, above_id: int
         "service_master_id": F.col("s_id"), "service_name": F.col("s_title"),
         "status_id": F.col("st_id"), "status_title": F.col("st_title"),
         "status_created_date": to_day("h_created_at"), "status_update_date": to_day("h_updated_at"),
-        "days": F.datediff(to_day("l_updated"), to_day("h_created_at")),
+        "days": days_between(to_day("l_updated"), to_day("h_created_at")),
         "to_department_id": F.col("h_to_department_id"), "to_department_title": F.col("h_to_department_title"),
         "district_id": F.col("d_id"), "district_title": F.col("d_title"),
         "citizen_id": null("string"), "profession_id": null("int"), "profession_title": null("string"),
@@ -129,7 +129,7 @@ def revenue_inflation(fact: DataFrame, vouchers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("fact_revenue"))
     apps = fact.select("service_name", "application_id").distinct()
-    paid = vouchers.where(is_paid()).groupBy("application_id", "id").agg(F.first("total_amount").alias("amount"))
+    paid = filter_paid(vouchers).groupBy("application_id", "id").agg(F.first("total_amount").alias("amount"))
     per_app = paid.groupBy(F.col("application_id").alias("p_app")).agg(F.sum("amount").alias("amount"))
     vrev = (apps.join(per_app, apps["application_id"] == per_app["p_app"], "inner")
             .groupBy(F.col("service_name").alias("v_service")).agg(F.sum("amount").alias("voucher_revenue")))

@@ -36,7 +36,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row of ``column``; nothing is quoted or trimmed."""
     df.select(column).write.mode(mode).text(path)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from permitflow.operators.transform import nan_to_null
+
 
 def _reader(spark: SparkSession, url: str, props: Mapping[str, str]):
     reader = spark.read.format("jdbc").option("url", url)
@@ -56,8 +58,9 @@ def create_table(df: DataFrame, url: str, table: str, props: Mapping[str, str],
 
 def write_jdbc(df: DataFrame, url: str, table: str, props: Mapping[str, str], mode: str = "append",
                batch_size: int = 10_000, truncate: bool = False) -> None:
-    """Batched write; ``mode='overwrite'`` with ``truncate`` keeps the table's DDL."""
-    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+    """Batched write; ``mode='overwrite'`` with ``truncate`` keeps the table's DDL.
+    NaN becomes NULL, since databases refuse it."""
+    writer = (nan_to_null(df).write.format("jdbc").option("url", url).option("dbtable", table)
               .option("batchsize", batch_size).option("truncate", truncate))
     for k, v in props.items():
         writer = writer.option(k, v)

@@ -128,10 +128,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return path_exists(spark, table_path(root, name))
-
-
 class SourceTables:
     """Lazy accessor: ``SourceTables(spark, root).applications`` etc."""
 

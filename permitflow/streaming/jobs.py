@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.columns import is_paid
+from permitflow.operators.transform import filter_paid
 from permitflow.operators.joins import join_lookup
 from permitflow.session import new_work_dir
 from permitflow.sources.ranged import KeyRangeTable
@@ -86,7 +86,7 @@ def history_stream_current_status(spark: SparkSession, root: str) -> DataFrame:
 def collect_paid_vouchers(spark: SparkSession, source_path: str, ledger: Ledger, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
     stream = stream_table(spark, source_path, SCHEMAS["vouchers"], max_files_per_trigger)
-    run_stream(stream.where(is_paid()).select("id", "application_id", "payment_date", "total_amount"),
+    run_stream(filter_paid(stream).select("id", "application_id", "payment_date", "total_amount"),
                ledger.sink(), checkpoint)
 
 

@@ -183,44 +183,33 @@ def test_command_line_lists_the_jobs():
 
 
 def test_projection_helpers(spark):
-    from permitflow.operators.transform import (align_to_schema, default_measures, nan_to_null, null_placeholders,
-                                                project, project_tolerant)
+    from permitflow.operators.transform import (align_to_schema, default_measures, nan_to_null, null_placeholders)
     from permitflow.sources.tables import struct_of
     df = spark.createDataFrame([(1, "a", float("nan")), (2, None, 1.5)], "id bigint, s string, x double")
-    assert project(df, {"key": "id", "upper": F.upper("s")}).columns == ["key", "upper"]
     placed = null_placeholders(df, {"citizen_id": "string", "profession_id": "int"})
     assert placed.schema["profession_id"].dataType.simpleString() == "int"
     assert placed.where("citizen_id IS NOT NULL").count() == 0
     assert [r["x"] for r in nan_to_null(df).orderBy("id").collect()] == [None, 1.5]
     aligned = align_to_schema(df, struct_of("x double, missing date, id int"))
     assert aligned.columns == ["x", "missing", "id"] and aligned.schema["id"].dataType.simpleString() == "int"
-    tolerant = project_tolerant({"a": df.alias("a"), "gone": None},
-                                [("k", "a", "id", "bigint"), ("t", "gone", "title", "string"),
-                                 ("n", "a", "nope", "int")], df.alias("a"))
-    assert tolerant.columns == ["k", "t", "n"] and tolerant.where("t IS NOT NULL OR n IS NOT NULL").count() == 0
     filled = default_measures(spark.createDataFrame([(1, None)], "apps bigint, rev bigint"), ["rev", "absent"])
     assert filled.first()["rev"] == 0 and filled.first()["absent"] == 0
 
 
 def test_join_helpers(spark):
-    from permitflow.operators.joins import join_history, join_inner, join_latest, join_optional
+    from permitflow.operators.joins import join_latest
     parent = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     child = spark.createDataFrame([(10, 1, "a"), (11, 1, "b"), (12, 2, "c")], "cid bigint, pid bigint, v string")
-    on = parent["id"] == child["pid"]
-    assert join_inner(parent, child, on).count() == 3
-    assert join_history(parent, child, on).count() == 4
     latest = {r["id"]: r["c_v"] for r in join_latest(parent, child, "id", "pid", ["cid"], "c_").collect()}
     assert latest == {1: "b", 2: "c", 3: None}
-    assert join_optional(parent, [(None, None, "left"), (child, on, "left")]).count() == 4
 
 
 def test_counts_months_and_heads(spark):
     import datetime as dt
 
-    from permitflow.operators.aggregate import head_by_key, row_count
+    from permitflow.operators.aggregate import head_by_key
     from permitflow.operators.allocate import months_of_period, spread_over_months
     df = spark.createDataFrame([(3,), (1,), (2,), (None,)], "k bigint")
-    assert row_count(df).first()["rows"] == 4 and row_count(df, F.col("k") > 1).first()["rows"] == 2
     assert [r[0] for r in head_by_key(df.where("k IS NOT NULL"), "k", 2).collect()] == [1, 2]
     year = spark.createDataFrame([(25,)], "total bigint")
     spread = spread_over_months(year, "total", months_of_period(dt.date(2023, 10, 1), dt.date(2023, 12, 31)), "m")
