@@ -12,7 +12,9 @@ from permitflow.functions.columns import age_years, as_of_date, decode_gender, n
 from permitflow.operators.dedup import distinct_by_id
 from permitflow.operators.joins import join_lookup
 from permitflow.plans.cube import paid_revenue_by_application
+from permitflow.plans.extract import write_ordered
 from permitflow.plans.settings import REPORT_DATE, UNKNOWN
+from permitflow.session import new_work_dir
 from permitflow.sources.tables import SourceTables
 
 MONEY = "decimal(38,2)"
@@ -176,19 +178,15 @@ def repeat_applicants(spark: SparkSession, root: str) -> DataFrame:
 def late_history_rows(spark: SparkSession, root: str, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """History rows that arrived (by id) after a row with a later ``created_at``.
 
-    The running maximum of ``created_at`` in id order is computed in id-range
-    buckets: each bucket's own maximum feeds a prefix maximum over the small
-    bucket table, and inside a bucket a framed window adds the rows before
-    it.  No step orders the whole table in one task.
+    The running maximum of ``created_at`` in id order is computed in buckets
+    of equally many rows: each bucket's own maximum feeds a prefix maximum over
+    the small bucket table, and inside a bucket a framed window adds the rows
+    before it.  No step orders the whole table in one task, however ids are spread.
     """
     t = SourceTables(spark, root)
     h = distinct_by_id(t.application_histories.select("id", "application_id", "created_at"))
-    bounds = h.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return h.select("id", "application_id", F.lit(0).cast("long").alias("lateness_seconds")).limit(0)
-    buckets = max(1, -(-bounds["n"] // rows_per_bucket))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
-    h = h.withColumn("bucket", F.floor((F.col("id") - F.lit(bounds["lo"])) / F.lit(width)).cast("long"))
+    h = write_ordered(h, "id", new_work_dir(spark, "late_history") + "/ordered")
+    h = h.withColumn("bucket", F.floor(F.col("position") / rows_per_bucket))
     per_bucket = h.groupBy("bucket").agg(F.max("created_at").alias("bucket_max"))
     before = per_bucket.select("bucket", F.max("bucket_max").over(
         Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"))

@@ -53,3 +53,14 @@ def test_waiting_times_of_few_stays(spark, scratch):
     rows = [(i, 1, i * day) for i in range(1, 11)] + [(11, 2, None)]
     out = waiting.waiting_times(spark.createDataFrame(rows, "id bigint, status_id int, micros bigint"), scratch + "/s")
     assert sorted(tuple(r) for r in out.collect()) == [(1, 10, 5.5, 5.5, 9.0, 0), (2, 0, None, None, None, 1)]
+
+
+def test_late_rows_across_buckets_and_gaps_in_ids(spark, scratch):
+    day = "timestamp_ntz'2024-01-{:02d} 00:00:00'"
+    times = {1: 5, 2: 6, 1_000_000_000: 3, 1_000_000_001: 7, 1_000_000_002: 6}
+    rows = " UNION ALL ".join(f"SELECT {i}L AS id, 1L AS application_id, {day.format(d)} AS created_at" for i, d in times.items())
+    spark.sql(rows).write.parquet(scratch + "/application_histories.parquet")
+    late = {r["id"]: r["lateness_seconds"] for r in reports.late_history_rows(spark, scratch, rows_per_bucket=2).collect()}
+    assert late == {1_000_000_000: 3 * 86400, 1_000_000_002: 86400}
+    spark.sql(rows).limit(0).write.mode("overwrite").parquet(scratch + "/application_histories.parquet")
+    assert reports.late_history_rows(spark, scratch).count() == 0
