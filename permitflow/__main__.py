@@ -13,12 +13,13 @@ import argparse
 import sys
 
 from permitflow.plans import (allocation, arms_mirror, arms_register, citizens, cube, current_state, driving_mirror,
-                              history_fact, insights, inventory, licence_summary, registers, reports, vehicle_fact)
+                              history_fact, insights, inventory, licence_summary, registers, reports, saved_cube,
+                              vehicle_fact, waiting)
 from permitflow.session import build_session
 from permitflow.streaming import jobs as streams
 
 MODULES = [cube, allocation, reports, registers, inventory, arms_mirror, arms_register, driving_mirror, history_fact,
-           vehicle_fact, current_state, licence_summary, citizens, insights, streams]
+           vehicle_fact, current_state, licence_summary, citizens, insights, saved_cube, waiting, streams]
 
 # Jobs that need more than (spark, root) are run from Python, not from here.
 NOT_RUNNABLE = {"applications_changed_since", "current_state_sync_plan"}
