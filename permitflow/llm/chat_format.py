@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.llm.encoding import byte_pair_encoding
+from permitflow.llm.encoding import byte_pair_encoding, encode
 
 OPEN, SEPARATE, CLOSE = "### ", ": ", "</turn>"
 MARKS = (OPEN, SEPARATE, CLOSE)
@@ -55,8 +55,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None)
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        encode = byte_pair_encoding(path).encode_to_numpy
-        return pd.Series([encode(escape(text or ""), disallowed_special=()).astype(np.int32) for text in texts])
+        return pd.Series([encode(escape(text or ""), path).astype(np.int32) for text in texts])
 
     @F.pandas_udf("input_ids array<int>, loss_mask array<tinyint>")
     def assembled(turns: pd.Series) -> pd.DataFrame:

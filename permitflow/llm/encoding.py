@@ -7,6 +7,7 @@ in tiktoken, which gives the same ids several times faster.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,12 @@ import tiktoken
 ID_TYPE = np.dtype("<u4")
 # How byte-level vocabularies cut a text into words before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A text taken as one word.
+WHOLE = r"(?s:.+)"
+# tiktoken finds white space by backtracking, which fails at a million characters
+# in a row; runs of this length are cut out before.
+LONG_SPACE = 200_000
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
 
 
 def bytes_by_character() -> dict[str, int]:
@@ -27,17 +34,34 @@ def bytes_by_character() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
-@lru_cache(maxsize=2)
-def byte_pair_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE file.  Strings of special tokens that
-    occur in a text are ordinary text."""
+@lru_cache(maxsize=4)
+def byte_pair_encoding(path: str, words: str = WORDS) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE file, for texts cut by the pattern ``words``."""
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
     special = {token["content"] for token in stored["added_tokens"]}
     spelled = bytes_by_character()
     ranks = {bytes(spelled[character] for character in token): i
              for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=words, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """Ids of a text under a byte-level BPE file.  Strings of special tokens
+    that occur in it are ordinary text."""
+    ordinary = byte_pair_encoding(path).encode_to_numpy
+    parts, done = [], 0
+    # A run twice as long as a window fills at least one.
+    if any(text[at:at + LONG_SPACE].isspace() for at in range(0, len(text) - LONG_SPACE + 1, LONG_SPACE)):
+        for run in _SPACE.finditer(text):
+            if run.end() - run.start() >= LONG_SPACE:
+                # The last space before a word goes with the word.
+                end = run.end() - (run.end() < len(text))
+                parts += [ordinary(text[done:run.start()], disallowed_special=()),
+                          byte_pair_encoding(path, WHOLE).encode_to_numpy(text[run.start():end], disallowed_special=())]
+                done = end
+    rest = ordinary(text[done:], disallowed_special=())
+    return np.concatenate([*parts, rest]) if parts else rest
 
 
 def in_parts(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm.encoding import ID_TYPE, byte_pair_encoding
+from permitflow.llm.encoding import ID_TYPE, encode
 from permitflow.sources.tables import table_path
 
 # Examples packed together.
@@ -94,7 +94,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
     number of tokens, and the sequence and offset that it went to."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_pair_encoding(tokenizer).encode_to_numpy
         end = np.array([end_id], ID_TYPE).tobytes()
         width = ID_TYPE.itemsize
         sequence_id = TaskContext.get().partitionId() << 40
@@ -121,7 +120,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text or "", disallowed_special=()).astype(ID_TYPE, copy=False).tobytes() + end
+                ids = encode(text or "", tokenizer).astype(ID_TYPE, copy=False).tobytes() + end
                 tokens, first = len(ids) // width, 0
                 while tokens - first >= limits.tokens:
                     rows.append((doc_id, first, limits.tokens, ids[width * first:width * (first + limits.tokens)],

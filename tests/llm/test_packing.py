@@ -67,3 +67,10 @@ def test_odd_texts_and_empty_tables(spark, odd_documents, no_documents):
     packed = packing.pack_all(odd_documents)
     assert packed.where("start = 0").count() == odd_documents.count()
     assert packing.pack_all(no_documents).count() == 0
+
+
+def test_very_long_white_space():
+    texts = [before + " " * 1_100_000 + after for before, after in [("", ""), ("one ", " 2"), ("a\x1c", "\x1cb")]]
+    texts += ["one" + "\n" * 1_100_000 + "two", "one" + "\u3000" * 1_000_001 + "\t!"]
+    for text in texts:
+        assert [*encoding.encode(text, VOCABULARY).tolist(), 1] == tokens([text])[0]
