@@ -46,7 +46,7 @@ def default_tokenizer() -> str:
 
 def first_reserved(tokenizer: str) -> int:
     """The first id above the vocabulary and its own special token."""
-    return byte_pair_encoding(tokenizer).max_token_value + 2
+    return byte_pair_encoding(tokenizer).max_token_value + 1
 
 
 def format_conversations(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -39,28 +39,33 @@ def byte_pair_encoding(path: str, words: str = WORDS) -> tiktoken.Encoding:
     """The encoding of a byte-level BPE file, for texts cut by the pattern ``words``."""
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     spelled = bytes_by_character()
     ranks = {bytes(spelled[character] for character in token): i
              for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=words, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=words, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(text: str, path: str) -> np.ndarray:
-    """Ids of a text under a byte-level BPE file.  Strings of special tokens
-    that occur in it are ordinary text."""
-    ordinary = byte_pair_encoding(path).encode_to_numpy
+def encode(text: str, path: str, special: bool = False) -> np.ndarray:
+    """Ids of a text under a byte-level BPE file.  Strings of special tokens that
+    occur in it get these tokens' ids if ``special``, else they are ordinary text."""
+    encoding = byte_pair_encoding(path)
+    allowed = encoding.special_tokens_set if special else set()
+
+    def ids(part: str, words: tiktoken.Encoding = encoding) -> np.ndarray:
+        return words.encode_to_numpy(part, allowed_special=allowed, disallowed_special=())
+
     parts, done = [], 0
     # A run twice as long as a window fills at least one.
     if any(text[at:at + LONG_SPACE].isspace() for at in range(0, len(text) - LONG_SPACE + 1, LONG_SPACE)):
         for run in _SPACE.finditer(text):
             if run.end() - run.start() >= LONG_SPACE:
                 # The last space before a word goes with the word.
-                end = run.end() - (run.end() < len(text))
-                parts += [ordinary(text[done:run.start()], disallowed_special=()),
-                          byte_pair_encoding(path, WHOLE).encode_to_numpy(text[run.start():end], disallowed_special=())]
+                last = run.end() == len(text) or text.startswith(tuple(allowed), run.end())
+                end = run.end() - (not last)
+                parts += [ids(text[done:run.start()]), ids(text[run.start():end], byte_pair_encoding(path, WHOLE))]
                 done = end
-    rest = ordinary(text[done:], disallowed_special=())
+    rest = ids(text[done:])
     return np.concatenate([*parts, rest]) if parts else rest
 
 

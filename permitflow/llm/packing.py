@@ -11,7 +11,8 @@ time.  Parts as long as a sequence go straight into sequences of their own.
 The last few sequences of a task take the largest power of two that the
 remaining tokens fill, so that they need no padding either.
 
-NULL texts count as empty; an empty text is its end marker alone.
+NULL texts count as empty; an empty text is its end marker alone.  Where a text
+holds the string of a special token, it gets that token's id.
 """
 
 from __future__ import annotations
@@ -120,7 +121,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text or "", tokenizer).astype(ID_TYPE, copy=False).tobytes() + end
+                ids = encode(text or "", tokenizer, special=True).astype(ID_TYPE, copy=False).tobytes() + end
                 tokens, first = len(ids) // width, 0
                 while tokens - first >= limits.tokens:
                     rows.append((doc_id, first, limits.tokens, ids[width * first:width * (first + limits.tokens)],

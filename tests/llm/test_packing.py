@@ -16,9 +16,10 @@ from tests.llm.conftest import ODD_TEXTS
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def tokens(texts: list[str | None]) -> list[list[int]]:
+def tokens(texts: list[str | None], plain: bool = False) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
+    if plain:
+        tokenizer.encode_special_tokens = True
     return [e.ids + [1] for e in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
@@ -62,8 +63,10 @@ def test_three_limits_hold_with_and_without_cutting():
 
 def test_odd_texts_and_empty_tables(spark, odd_documents, no_documents):
     texts = [text for text in ODD_TEXTS if len(text or "") < 50_000] + ["a\tb  c\n\n d.e <|endoftext|> 'tis\x1c? \x85 x"]
-    encode = encoding.byte_pair_encoding(VOCABULARY).encode_ordinary
-    assert [encode(text or "") + [1] for text in texts] == tokens(texts)
+    texts += ["one<|endoftext|>two", "<|endoftext|>", "one \n<|endoftext|> two"]
+    for special in (True, False):
+        encoded = [encoding.encode(text or "", VOCABULARY, special).tolist() + [1] for text in texts]
+        assert encoded == tokens(texts, plain=not special)
     packed = packing.pack_all(odd_documents)
     assert packed.where("start = 0").count() == odd_documents.count()
     assert packing.pack_all(no_documents).count() == 0
@@ -71,6 +74,6 @@ def test_odd_texts_and_empty_tables(spark, odd_documents, no_documents):
 
 def test_very_long_white_space():
     texts = [before + " " * 1_100_000 + after for before, after in [("", ""), ("one ", " 2"), ("a\x1c", "\x1cb")]]
-    texts += ["one" + "\n" * 1_100_000 + "two", "one" + "\u3000" * 1_000_001 + "\t!"]
+    texts += ["one" + "\n" * 1_100_000 + "two", "one" + "\u3000" * 1_000_001 + "\t!", " " * 1_100_000 + "<|endoftext|>"]
     for text in texts:
-        assert [*encoding.encode(text, VOCABULARY).tolist(), 1] == tokens([text])[0]
+        assert [*encoding.encode(text, VOCABULARY, special=True).tolist(), 1] == tokens([text])[0]
