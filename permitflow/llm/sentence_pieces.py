@@ -3,9 +3,8 @@
 The model file's protobuf holds everything needed: the normaliser's rules, the
 pieces with their scores, and their kinds.  From these the module rebuilds
 text normalisation with the visible space marker, and a unigram or byte-pair
-model with byte fallback, and encodes batches in the library's threads.  The
-first pieces that each worker meets are compared with the SentencePiece
-library's own result; should one differ, every document is compared.
+model with byte fallback, and encodes batches in the library's threads.  Every
+text's ids are compared with the SentencePiece library's own result.
 
 NULL texts count as empty and have no ids.
 """
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +30,6 @@ from permitflow.sources.tables import table_path
 SPACE = "▁"
 # Distinct pieces remembered, at most; beyond that the memory starts anew.
 REMEMBERED = 200_000
-# New pieces that each worker compares with the SentencePiece library.
-COMPARED = 50_000
 Kind = ModelProto.SentencePiece
 
 
@@ -51,11 +48,10 @@ def byte_pair_merges(pieces: list) -> list[tuple[str, str]]:
 class PieceEncoder:
     """Ids of texts as little-endian bytes.  The model never merges across the
     ends of ``pieces``, and these occur again and again: only pieces not met
-    before go to the tokenizer.  ``seen`` gets every batch of new ones."""
+    before go to the tokenizer."""
 
-    def __init__(self, tokenizer: Tokenizer, pieces: str,
-                 seen: Callable[[list[str], list[list[int]]], None] | None = None):
-        self.tokenizer, self.seen = tokenizer, seen
+    def __init__(self, tokenizer: Tokenizer, pieces: str):
+        self.tokenizer = tokenizer
         self.pieces = re.compile(pieces)
         self.known: dict[str, bytes] = {}
 
@@ -66,8 +62,6 @@ class PieceEncoder:
             self.known.clear()
             new = list(set().union(*cut))
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        if self.seen:
-            self.seen(new, encoded)
         self.known.update((piece, np.array(ids, ID_TYPE).tobytes()) for piece, ids in zip(new, encoded))
         return [b"".join(map(self.known.__getitem__, text)) for text in cut]
 
@@ -92,10 +86,8 @@ class SentencePieces:
         self.characters = normalizers.Precompiled(charsmap) if charsmap else None
         # No cuts where a piece of the vocabulary has a space inside.
         spaced = any(SPACE in piece.piece.lstrip(SPACE) for piece in pieces)
-        self.encoder = PieceEncoder(Tokenizer(tokens), "(?s:.+)" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+",
-                                    self._compare)
+        self.encoder = PieceEncoder(Tokenizer(tokens), "(?s:.+)" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.reference = SentencePieceProcessor(model_proto=model)
-        self.compared = self.differing = 0
         self.surfaces = [self._surface(piece, trained.unk_surface) for piece in pieces]
 
     @staticmethod
@@ -124,21 +116,9 @@ class SentencePieces:
             return text.lstrip(" ")
         return text.removeprefix(" ") if self.rules.add_dummy_prefix else text
 
-    def _compare(self, pieces: list[str], ids: list[list[int]]) -> None:
-        """Count new pieces for which the SentencePiece library gives other ids."""
-        tried = []
-        for piece, own in zip(pieces[:max(0, COMPARED - self.compared)], ids):
-            text = piece[self.rules.add_dummy_prefix:].replace(SPACE, " ")
-            if text and self.normalise(text) == piece:
-                tried.append((text, own))
-        self.compared += len(pieces)
-        expected = self.reference.encode([text for text, _ in tried], num_threads=1)
-        self.differing += sum(own != given for (_, own), given in zip(tried, expected))
-
-    def agrees(self, text: str) -> bool:
-        """Whether the SentencePiece library gives the same ids: known without a
-        second encoding as long as no piece differed."""
-        return not self.differing or self.reference.encode(text) == self.encode([text])[0].tolist()
+    def agrees(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
+        """Whether the SentencePiece library gives each text the same ids."""
+        return [own.tolist() == given for own, given in zip(ids, self.reference.encode(texts, num_threads=1))]
 
 
 @lru_cache(maxsize=2)
@@ -161,7 +141,7 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
                     "doc_id": pd.array([next(doc_ids) for _ in texts], "Int64"),
                     "ids": [part.view(np.int32) for part in ids],
                     "round_trip": [pieces.decode(part) == text for part, text in zip(ids, texts)],
-                    "agrees": [pieces.agrees(text) for text in texts]})
+                    "agrees": pieces.agrees(texts, ids)})
 
     return documents.select("doc_id", "text").mapInPandas(
         encode, "doc_id long, ids array<int>, round_trip boolean, agrees boolean")

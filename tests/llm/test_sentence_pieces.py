@@ -43,7 +43,15 @@ def test_ids_and_texts_match_the_library(number):
         ids = pieces.encode([text])[0]
         assert ids.tolist() == pieces.reference.encode(text), text
         assert pieces.decode(ids) == pieces.reference.decode(ids.tolist()), text
-    assert pieces.differing == 0
+        assert pieces.agrees([text], [ids]) == [True]
+
+
+def test_differences_show_however_late():
+    pieces = sp.SentencePieces(models()[0])
+    pieces.encode([" ".join(f"w{i}" for i in range(60_000))])
+    pieces.encoder.known["▁late"] = b"\1\0\0\0"  # wrong on purpose
+    texts = ["early", "too late"]
+    assert pieces.agrees(texts, pieces.encode(texts)) == [True, False]
 
 
 def test_all_documents(spark, corpus):
