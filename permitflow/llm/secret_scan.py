@@ -29,10 +29,12 @@ RULES = [
      ("password", "passwd", "secret", "token", "api")),
     ("access", r"AKIA[A-Z0-9]+", ("akia",)),
     ("hex", r"[0-9a-f]{24,}", ()),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
-     ("private key",)),
+    # Up to the END line; without one, as far as PEM headers and key data go.
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+                    r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*[A-Za-z0-9+/=\s]*)", ("private key",)),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", ("eyj",)),
-    ("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@", ("://",)),
+    ("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/:@]+@", ("://",)),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 MIN_LENGTH = {"assign": 6, "access": 20}
