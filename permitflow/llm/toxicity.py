@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
+import math
 import re
 
 import ahocorasick
@@ -35,17 +36,15 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 # Harmless phrases that hold words a lexicon may list.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "sore loser", "pond scum")
 
-# Labelled documents used for fitting, entries of toxic documents looked up in
-# the others, and lexicon entries kept, at most.
+# Labelled documents used for fitting, at most.
 FIT_DOCUMENTS = 20_000
-CANDIDATES = 200_000
-LEXICON_ENTRIES = 2_000
 SHORTEST, LONGEST = 4, 10
 LONGEST_WORD = 40
-# An entry must occur in so many labelled toxic documents, and in this share of them.
+# An entry must occur in so many labelled toxic documents.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.03
 MIN_LOG_ODDS = 3.0
+# Bound on the chance that documents drawn at random are toxic as often as an entry's.
+MAX_CHANCE = 1e-5
 
 _LOOK_ALIKE = str.maketrans(HOMOGLYPHS)
 # A sign next to a letter stands for a letter; $ and @ only before one.
@@ -124,9 +123,22 @@ def choose_entries(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, fl
     weights: dict[str, float] = {}
     for entry, (held, weight) in sorted(known.items()):
         shorter = max((weights.get(entry[:length], 0.0) for length in range(SHORTEST, len(entry))), default=0.0)
-        if held >= MIN_SHARE * toxic and weight > max(MIN_LOG_ODDS, shorter) and entry not in too_short:
+        if weight > max(MIN_LOG_ODDS, shorter) and entry not in too_short:
             weights[entry] = float(weight)
-    return dict(sorted(weights.items(), key=lambda x: (-x[1], x[0]))[:LEXICON_ENTRIES])
+    return weights
+
+
+def significant(toxic: int, clean: int) -> Column:
+    """Whether an entry's documents, ``toxic`` and ``clean`` in number, are toxic
+    too often for chance (Chernoff's bound), given the numbers of all documents."""
+    held, others = F.col("toxic"), F.col("clean")
+    documents = held + others
+
+    def surprise(part: Column, whole: int) -> Column:
+        expected = math.log(max(whole, 1) / max(toxic + clean, 1))
+        return F.when(part > 0, part * (F.log(part / documents) - expected)).otherwise(0.0)
+
+    return surprise(held, toxic) + surprise(others, clean) > -math.log(MAX_CHANCE)
 
 
 def best_cutoff(rates: np.ndarray, toxic: np.ndarray) -> float:
@@ -152,25 +164,23 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
     labelled = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                 .select("text", "toxic").persist())
 
-    def holding(part: DataFrame, among: set[str] | None = None) -> DataFrame:
+    def holding(part: DataFrame, name: str) -> DataFrame:
         """Documents of ``part`` that hold each entry."""
 
         def count_entries(batches):
-            counts: Counter = Counter()
             for batch in batches:
+                counts: Counter = Counter()
                 for text in batch["text"]:
-                    counts.update(entries_of(text) if among is None else entries_of(text) & among)
-            yield pd.DataFrame({"entry": pd.Series(list(counts), dtype=object), "n": list(counts.values())})
+                    counts.update(entries_of(text))
+                yield pd.DataFrame({"entry": pd.Series(list(counts), dtype=object), "n": list(counts.values())})
 
         return part.select("text").mapInPandas(count_entries, "entry string, n long").groupBy("entry").agg(
-            F.sum("n").alias("n"))
+            F.sum("n").alias(name))
 
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
-    candidates = (holding(labelled.where("toxic > 0")).where(F.col("n") >= MIN_DOCUMENTS)
-                  .orderBy(F.desc("n"), "entry").limit(CANDIDATES).toPandas())
-    others = holding(labelled.where("toxic <= 0"), set(candidates["entry"])).toPandas()
-    counted = candidates.rename(columns={"n": "toxic"}).merge(others.rename(columns={"n": "clean"}), "left", "entry")
-    counted["clean"] = counted["clean"].fillna(0)
+    candidates = holding(labelled.where("toxic > 0"), "toxic").where(F.col("toxic") >= MIN_DOCUMENTS)
+    counted = (candidates.join(holding(labelled.where("toxic <= 0"), "clean"), "entry", "left")
+               .fillna(0, "clean").where(significant(toxic, clean)).toPandas())
     lexicon = Lexicon(choose_entries(counted, toxic, clean))
     rates = labelled.select("toxic", rate_column(lexicon).alias("rate")).toPandas()
     labelled.unpersist()

@@ -29,3 +29,13 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
         lexicon = tx.fit_lexicon(documents, labels)
         scored = documents.select(tx.toxicity(lexicon).alias("s"))
         assert scored.where("s = 0").count() == documents.count()
+
+
+def test_rare_insults_count(spark):
+    # 10 of 400 toxic documents hold the rarer word.
+    insults = ["blockhead"] * 10 + ["numskull"] * 390
+    texts = [f"you {word} there" for word in insults] + ["you are there"] * 1600
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = tx.fit_lexicon(documents, documents.selectExpr("doc_id", "int(doc_id < 400) as toxic"))
+    assert lexicon.score("what a blockhead") >= 0.5 and lexicon.score("what a numskull") >= 0.5
+    assert lexicon.score("you are there") == 0
