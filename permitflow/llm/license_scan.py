@@ -1,13 +1,11 @@
 """Licence notices in documents, by diagonal voting.
 
-Every run of ``GRAM`` words of a document is hashed; so is every such run of
-the licence notices (the templates).  An equality join of both gives places
-where document and template agree.  A copy of a template at some offset puts
-all its matches on one diagonal (document position minus template position),
-so matches are counted per diagonal.  A word added or missing moves the rest
-of the copy to a neighbouring diagonal; neighbours are merged.  Each match is
-verified word by word against the template, and a span counts if it covers
-enough of the template.
+Every run of ``GRAM`` words of a document is hashed and looked up among those
+of the licence notices (the templates).  A match puts a copy of the template on
+a diagonal (document position minus template position).  There the words are
+aligned with the template's, so that a word changed, added or missing costs
+that word only; a span counts if it shows enough of the template's words, and
+all those that tell its licence from others.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
 NULL and empty texts have no words; repeated rows give repeated results.
@@ -15,19 +13,23 @@ NULL and empty texts have no words; repeated rows give repeated results.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from difflib import SequenceMatcher
+from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.sources.tables import table_path
 
-GRAM = 3
-# A span must show this share of its template's word runs.
+GRAM = 2
+# A span must show this share of its template's words.
 MIN_COVERAGE = 0.8
-# Offsets that differ by no more than this belong to one copy.
+# Words that a copy may have more than its template: so many, and a fifth of its length.
 MAX_SHIFT = 2
 
 # Phrases that name a licence; they count only where all words stand in a row.
@@ -36,7 +38,7 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
-# Wording of common licence notices; small changes are allowed.
+# Wording of common licence notices; small changes are allowed, but not to the words of ``TELLING``.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"),
@@ -44,6 +46,7 @@ NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
                  "compliance with the license"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
+    ("gpl-3", "licensed under the gnu gpl version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
             "general public license as published by the free software foundation"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
@@ -51,7 +54,10 @@ NOTICES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
+    ("mit", "is licensed under an mit license"),
+    ("apache-2", "licensed under the apache license version 2 0"),
 ]
+TELLING = set("released mit apache gnu gpl 2 3 mozilla sharealike noncommercial".encode().split())
 
 _OTHER_BYTES = bytes(b for b in range(128) if not (chr(b).isdigit() or chr(b).isalpha()))
 _TO_WORDS = bytes.maketrans(_OTHER_BYTES, b" " * len(_OTHER_BYTES))
@@ -70,65 +76,95 @@ def rolling_hashes(words: list[bytes]) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def templates() -> pd.DataFrame:
-    """Every word run of every template, with its position there."""
-    rows = []
-    entries = [(*phrase, True) for phrase in PHRASES.items()] + [(*notice, False) for notice in NOTICES]
-    for number, (label, text, exact) in enumerate(entries):
-        words = text.encode().split()
-        for place, code in enumerate(rolling_hashes(words)):
-            rows.append((int(code), b" ".join(words[place:place + GRAM]).decode(), number, label, exact, place,
-                         len(words) - GRAM + 1))
-    return pd.DataFrame(rows, columns=["hash", "run", "template", "label", "exact", "place", "runs"])
+class Template(NamedTuple):
+    label: str
+    words: list[bytes]
+    exact: bool
+
+    def lacks(self, words: set[bytes]) -> bool:
+        """Whether no text of these words can be a copy."""
+        absent = set(self.words) - words
+        return bool(absent & TELLING) or len(self.words) - len(absent) < MIN_COVERAGE * len(self.words)
+
+    def copy_at(self, words: list[bytes], diagonal: int) -> tuple[float, int, int] | None:
+        """Coverage, start and end of the copy near a diagonal, if there is one."""
+        size = len(self.words)
+        if self.exact:
+            same = diagonal >= 0 and words[diagonal:diagonal + size] == self.words
+            return (1.0, diagonal, diagonal + size) if same else None
+        margin = MAX_SHIFT + size // 5
+        low = max(0, diagonal - margin)
+        window = words[low:diagonal + size + margin]
+        if self.lacks(set(window)):
+            return None
+        blocks = SequenceMatcher(None, self.words, window, autojunk=False).get_matching_blocks()[:-1]
+        shown = [word for block in blocks for word in self.words[block.a:block.a + block.size]]
+        if len(shown) < MIN_COVERAGE * size or set(self.words) & TELLING - set(shown):
+            return None
+        return len(shown) / size, low + blocks[0].b, low + blocks[-1].b + blocks[-1].size
+
+
+@lru_cache(maxsize=1)
+def templates() -> tuple[list[Template], dict[int, list[tuple[int, int]]], np.ndarray]:
+    """The templates, where each hash of a word run occurs in them, and the hashes in order."""
+    entries = [Template(label, text.encode().split(), True) for label, text in PHRASES.items()]
+    entries += [Template(label, text.encode().split(), False) for label, text in NOTICES]
+    places = defaultdict(list)
+    for number, template in enumerate(entries):
+        for place, code in enumerate(rolling_hashes(template.words).tolist()):
+            places[code].append((number, place))
+    return entries, dict(places), np.sort(np.array(list(places), np.int64))
+
+
+def copies(words: list[bytes]) -> list[tuple[str, bool, int, int, float]]:
+    """Label, exactness, start, end and coverage of all copies of templates; of
+    copies of one template that overlap, the fullest."""
+    entries, places, known = templates()
+    hashes = rolling_hashes(words)
+    at = np.flatnonzero(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes)
+    if not len(at):
+        return []
+    present = set(words)
+    possible = [not template.lacks(present) for template in entries]
+    diagonals = defaultdict(set)
+    for position, code in zip(at.tolist(), hashes[at].tolist()):
+        for number, place in places[code]:
+            if possible[number]:
+                diagonals[number].add(position - place)
+    found = []
+    for number, offsets in diagonals.items():
+        template, last = entries[number], None
+        spans = {span for offset in offsets if (span := template.copy_at(words, offset))}
+        for coverage, start, end in sorted(spans, key=lambda x: (x[1], -x[0], x[2])):
+            if last and start < last[3]:
+                if coverage <= last[4]:
+                    continue
+                found.pop()
+            last = (template.label, template.exact, start, end, coverage)
+            found.append(last)
+    return found
 
 
 def license_spans(documents: DataFrame) -> DataFrame:
     """Verified copies of licence wording in ``documents(doc_id, text)``.
 
     ``row`` tells rows apart, ``start`` and ``end`` are word positions (end
-    exclusive), ``coverage`` is the share of the template's word runs found,
+    exclusive), ``coverage`` is the share of the template's words found,
     ``exact`` marks the phrases of ``PHRASES``.  A document without any copy
     has one row with NULL in these columns.
     """
-    table = templates()
-    known = np.sort(table["hash"].unique())
-
-    @F.pandas_udf("n_words long, positions array<int>, hashes array<long>, runs array<string>")
-    def matches(texts: pd.Series) -> pd.DataFrame:
-        found = []
-        for text in texts:
-            words = words_of(text)
-            hashes = rolling_hashes(words)
-            # Runs that no template has cannot join: they stay here.
-            at = np.flatnonzero(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes)
-            runs = [b" ".join(words[i:i + GRAM]).decode("utf-8", "replace") for i in at]
-            found.append((len(words), at.tolist(), hashes[at].tolist(), runs))
-        return pd.DataFrame(found, columns=["n_words", "positions", "hashes", "runs"])
-
-    hits = (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                             matches(F.col("text").cast("binary")).alias("m"))
-            .select("row", "doc_id", "m.n_words",
-                    F.explode_outer(F.arrays_zip("m.positions", "m.hashes", "m.runs")).alias("hit")))
-    grams = F.broadcast(documents.sparkSession.createDataFrame(table))  # fixed size
-    matched = (hits.join(grams, (F.col("hit.hashes") == F.col("hash")) & (F.col("hit.runs") == F.col("run")), "left")
-               .select("row", "doc_id", "n_words", "template", "label", "exact", "runs", "place",
-                       (F.col("hit.positions") - F.col("place")).alias("diagonal"))
-               .repartition("row"))
-    copy_keys = ["row", "doc_id", "n_words", "template", "label", "exact", "runs"]
-    diagonals = matched.groupBy(*copy_keys, "diagonal").agg(F.collect_set("place").alias("places"))
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    shift = F.col("diagonal") - F.lag("diagonal").over(along)
-    copies = (diagonals.withColumn("apart", F.when(F.col("exact") | shift.isNull() | (shift > MAX_SHIFT), 1).otherwise(0))
-              .withColumn("copy", F.sum("apart").over(along))
-              .groupBy(*copy_keys, "copy")
-              .agg(F.min(F.col("diagonal") + F.array_min("places")).alias("start"),
-                   F.max(F.col("diagonal") + F.array_max("places") + GRAM).alias("end"),
-                   F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
-    coverage = F.size("places") / F.col("runs")
-    verified = coverage >= F.when(F.col("exact"), 1.0).otherwise(MIN_COVERAGE)
-    return copies.select("row", "doc_id", "n_words",
-                         *(F.when(verified, F.col(name)).alias(name) for name in ("label", "exact", "start", "end")),
-                         F.when(verified, coverage).alias("coverage"))
+
+    @F.pandas_udf("n_words long, spans array<struct<label:string,exact:boolean,start:int,end:int,coverage:double>>")
+    def scanned(texts: pd.Series) -> pd.DataFrame:
+        names = ("label", "exact", "start", "end", "coverage")
+        split = [words_of(text) for text in texts]
+        return pd.DataFrame({"n_words": [len(words) for words in split],
+                             "spans": [[dict(zip(names, copy)) for copy in copies(words)] for words in split]})
+
+    return (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                             scanned(F.col("text").cast("binary")).alias("m"))
+            .select("row", "doc_id", "m.n_words", F.explode_outer("m.spans").alias("span"))
+            .select("row", "doc_id", "n_words", "span.*"))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

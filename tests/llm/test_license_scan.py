@@ -38,3 +38,15 @@ def test_changed_notice_repeated_phrases_and_odd_rows(spark, odd_documents, no_d
         (100, "bsd", False, 1), (101, "cc-by-nc", True, 8), (101, "mit", True, 0), (101, "mit", True, 4)]
     assert ls.license_spans(documents).select("row").distinct().count() == documents.count()
     assert ls.license_spans(no_documents).count() == 0
+
+
+def test_common_wordings_of_short_notices():
+    def labels(text: str) -> set[str]:
+        return {copy[0] for copy in ls.copies(ls.words_of(text.encode()))}
+
+    assert labels("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License") == {
+        "cc-by-sa"}
+    assert labels("Licensed under GNU General Public License version 3") == {"gpl-3"}
+    assert labels("Released under an MIT license") == labels("Licensed under an MIT license") == {"mit"}
+    assert labels("Distributed under a Creative Commons Attribution-NonCommercial license") == {"cc-by-nc"}
+    assert labels("Released under the BSD license") == labels("licensed under the GNU General Public License version 2") == set()
