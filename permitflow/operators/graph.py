@@ -12,10 +12,10 @@ numbers).  Every left node starts with its own label.  Each round
 so long chains finish in a number of rounds that grows with the logarithm
 of their length rather than the length.  Labels only decrease and always
 name a node of the same component; the loop stops when a round changes
-nothing.  All steps are partial-aggregated group-bys and equi-joins (a link
-shared by very many nodes is reduced on the map side); each round's labels are
-checkpointed in the shared checkpoint folder, so plans stay small and a lost
-executor costs no earlier round.
+nothing.  All steps are partial-aggregated group-bys and equi-joins.  Each
+step's result is written to the shared folder before it is joined, so plans stay
+small, a lost executor costs no earlier step, and a link or label held by very
+many nodes is split between tasks.
 """
 
 from __future__ import annotations
@@ -23,30 +23,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.session import ensure_checkpoint_dir
+from permitflow.session import saved
 
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels after one round, with whether each one changed."""
-    per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
+    per_link = saved(edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")), "links")
     offered = edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer"))
-    propagated = (labels.join(offered, "node", "left")
-                  .select("node", F.col("label").alias("before"),
-                          F.least("label", F.coalesce("offer", "label")).alias("label")))
+    propagated = saved(labels.join(offered, "node", "left")
+                       .select("node", F.col("label").alias("before"),
+                               F.least("label", F.coalesce("offer", "label")).alias("label")), "labels")
     hops = propagated.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
     jumped = propagated.join(hops, F.col("label") == F.col("__via"), "left")
     smallest = F.least("label", F.coalesce("__hop", "label"))
-    return jumped.select("node", smallest.alias("label"), (smallest < F.col("before")).alias("changed"))
+    return saved(jumped.select("node", smallest.alias("label"), (smallest < F.col("before")).alias("changed")), "labels")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(node, link)`` to ``(node, component)`` where
     ``component`` is the smallest node of its component (natural order)."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.select("node", "link").distinct().checkpoint()
+    edges = saved(edges.select("node", "link").distinct(), "edges")
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     while True:
-        after = _round(edges, labels).checkpoint()
+        after = _round(edges, labels)
         labels = after.drop("changed")
         if after.where("changed").isEmpty():
             return labels.withColumnRenamed("label", "component")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
 # adaptive execution for skewed joins and partition coalescing.
@@ -51,6 +51,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/permitflow/{job}-{uuid.uuid4().hex}"
 
 
+def saved(rows: DataFrame, job: str) -> DataFrame:
+    """``rows``, written once to a fresh folder of the shared folder and read again.
+
+    Unlike a checkpoint, the copy tells the planner its real size, also after
+    many steps, and a join on it starts from a plain shuffle, which adaptive
+    execution can split where a key holds very many rows."""
+    path = new_work_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint()`` at the shared folder if it is unset."""
     try:
