@@ -68,6 +68,21 @@ def test_coordinates_agree_as_often_as_sets_overlap():
     assert abs(np.mean(agreeing) - 300 / 500) < 0.02
 
 
+def test_parities_rule_out_only_dissimilar_sets(spark):
+    random_numbers = np.random.default_rng(2)
+    rows = []
+    for size in (3, 40, 300, 2000):
+        for shift in range(0, size, max(1, size // 20)):
+            hashes = random_numbers.integers(0, 2 ** 64, size + shift, np.uint64)
+            a, b = hashes[:size], hashes[shift:]
+            rows.append((*[(size, mh.parities(h).tolist()) for h in (a, b)], (size - shift) / (size + shift)))
+    frame = spark.createDataFrame(rows, ", ".join(f"{n} struct<size: long, parities: array<long>>" for n in "ab")
+                                  + ", similarity double")
+    found = frame.select("similarity", mh.may_be_similar("a", "b", 80).alias("open")).collect()
+    assert all(row.open for row in found if row.similarity >= 0.8)
+    assert not any(row.open for row in found if row.similarity < 0.5)
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     found = {(row.doc_id, row.n_shingles): row for row in mh.near_duplicates(odd_documents).collect()}
     assert mh.near_duplicates(odd_documents).count() == odd_documents.count()
