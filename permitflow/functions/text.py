@@ -60,6 +60,33 @@ def canonical_value(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNull(), F.lit(NULL_TEXT)).otherwise(out)
 
 
+def unescape_text(c: Column) -> Column:
+    """The inverse of ``escape_text``: an escaped backslash ends each piece, so it is never taken for the start of
+    another escape."""
+    pieces = F.transform(F.split(c, r"\\\\"), lambda piece: F.replace(F.replace(F.replace(
+        piece, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(pieces, "\\")
+
+
+def parsed_value(c: Column, dtype: T.DataType) -> Column:
+    """The typed value of a canonical text.  A one-byte binary comes back as 01 or 00."""
+    if isinstance(dtype, T.BooleanType):
+        out = c == "1"
+    elif isinstance(dtype, T.BinaryType):
+        out = F.unhex(F.when(F.length(c) == 1, F.concat(F.lit("0"), c)).otherwise(c))
+    elif isinstance(dtype, T.StringType):
+        out = unescape_text(c)
+    else:
+        out = c.cast(dtype)
+    return F.when(c != F.lit(NULL_TEXT), out)
+
+
+def parsed_line(line: Column, schema: T.StructType, sep: str = "\t") -> list[Column]:
+    """The columns of ``schema`` from one line of ``bulk_line``."""
+    fields = F.split(line, sep)
+    return [parsed_value(fields[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
 def bulk_line(df: DataFrame, sep: str = "\t") -> Column:
     """One tab-separated line of canonical values in column order."""
     return F.concat_ws(sep, *[canonical_value(F.col(f.name), f.dataType) for f in df.schema.fields])

@@ -9,8 +9,9 @@ a fixed order, so ``floor(180 x 0.35)`` is 62 as the programme computes it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +26,24 @@ def allocate_by_weight(total: Column, weight: Column, minimum: int | None = None
     return (F.greatest(share, F.lit(minimum)) if minimum is not None else share).cast("long")
 
 
+def deal_exactly(shares: DataFrame, total: str, weight: str, group: Sequence[str], ties: Sequence[str],
+                 out: str) -> DataFrame:
+    """Deal each group's whole ``total`` to its rows by whole ``weight``s, as ``out``, without losing a unit.
+
+    Shares are rounded down; the units left over go one each to the largest cut-off fractions, ties in the order of
+    ``ties``.  Fractions are compared exactly.  A group's rows are sorted in one task: for code tables and their
+    grids, not for fact data."""
+    members = Window.partitionBy(*group)
+    exact = "decimal(18,0)"
+    parts = shares.withColumns({"__part": F.col(total).cast(exact) * F.col(weight).cast(exact),
+                                "__whole": F.sum(weight).over(members).cast(exact)})
+    parts = parts.withColumns({"__down": F.expr("__part div __whole"), "__rest": F.col("__part") % F.col("__whole")})
+    left_over = F.col(total) - F.sum("__down").over(members)
+    place = F.row_number().over(members.orderBy(F.desc("__rest"), *ties))
+    return (parts.withColumn(out, F.col("__down") + (place <= left_over).cast("long"))
+            .drop("__part", "__whole", "__down", "__rest"))
+
+
 def months_of_period(start: dt.date, end: dt.date) -> Column:
     """Array of the first days of every month from ``start`` to ``end``."""
     first = dt.date(start.year, start.month, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.operators.aggregate import key_profile
@@ -57,6 +57,46 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "id") -> DataFram
         F.when(delta == 0, "in_sync").when(delta > 0, "missing").otherwise("extra").alias("verdict"))
 
 
+def _range_start(key: str, width: int) -> Column:
+    return (F.floor(F.col(key) / width) * width).alias("range_start")
+
+
+def range_checksums(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """``range_start, rows, low, high`` per range of ``width`` keys: the number of rows and two sums over hashes of
+    their values, equal for equal rows in any order."""
+    # Hashes skip NULLs, so each value is hashed with whether it is one.
+    values = F.xxhash64(*[part for c in rows.columns for part in (F.col(c), F.col(c).isNull())])
+    return rows.groupBy(_range_start(key, width)).agg(
+        F.count("*").alias("rows"), F.bit_xor(values).alias("low"),
+        F.sum(F.pmod(F.xxhash64(values), F.lit(2 ** 31))).alias("high"))
+
+
+def differing_ranges(source: DataFrame, mirror: DataFrame, key: str, width: int) -> DataFrame:
+    """``range_start, source_rows, mirror_rows`` of the ranges whose rows are not the same on both sides."""
+    s, m = range_checksums(source, key, width).alias("s"), range_checksums(mirror, key, width).alias("m")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("rows", "low", "high")]
+    return (s.join(m, "range_start", "full_outer").where(~(same[0] & same[1] & same[2]))
+            .select("range_start", F.coalesce("s.rows", F.lit(0)).alias("source_rows"),
+                    F.coalesce("m.rows", F.lit(0)).alias("mirror_rows")))
+
+
+def differing_rows(source: DataFrame, mirror: DataFrame, key: str, width: int, ranges: DataFrame) -> DataFrame:
+    """``range_start, kind, source, mirror`` for each key in ``ranges(range_start)`` whose row is missing in the mirror,
+    extra there, or changed.  NULLs are equal, and so are NaNs."""
+    lo, hi = ranges.agg(F.min("range_start"), F.max("range_start")).first()
+    # The bounds reach the Parquet scan; the join leaves out the ranges in between.
+    within = F.lit(False) if lo is None else F.col(key).between(lo, hi + width - 1)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.where(within).select(_range_start(key, width), key, F.struct("*").alias(name))
+                .join(ranges.select("range_start"), "range_start", "left_semi"))
+
+    kind = (F.when(F.col("mirror").isNull(), "missing").when(F.col("source").isNull(), "extra")
+            .when(F.col("source") != F.col("mirror"), "changed"))
+    return (side(source, "source").join(side(mirror, "mirror"), ["range_start", key], "full_outer")
+            .select("range_start", kind.alias("kind"), "source", "mirror").where("kind is not null"))
+
+
 def load_audit(spark: SparkSession, before: int, extracted: int, loaded: int, after: int,
                failed: int = 0, sent: int | None = None) -> DataFrame:
     """Before/after audit of one load from its counts.

@@ -26,13 +26,15 @@ from permitflow.plans.history_fact import FACT_COLUMNS, FACT_DDL
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
 from permitflow.sources.ranged import KeyRangeTable
-from permitflow.sources.tables import path_exists, read_table, struct_of, table_path
+from permitflow.sources.tables import path_exists, read_table, struct_of, table_path, touch
 
 KEY = "application_id"
 # Longest text a target column stores (characters, not bytes).
 MAX_TEXT = 255
 # Rows per write batch (sizes the plan's batch count).
 BATCH_ROWS = 500
+# Marks a run's rejects as those of a finished run.
+FINISHED = "_FINISHED"
 STRING_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ") if c.split()[1] == "string"]
 
 
@@ -96,8 +98,9 @@ def split_rejects(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, state_path: str,
                        rejects_path: str, incremental: bool = True, as_of: dt.date | str = REPORT_DATE,
                        dry_run: bool = False) -> dict:
-    """One run: select changed applications, set rejects aside (written beside
-    the good rows), upsert the rest, then save the new mark."""
+    """One run: select changed applications, set rejects aside, upsert the rest,
+    then save the new mark.  The run's rejects stay on record under its number,
+    see ``reject_ledger``."""
     saved = read_saved_mark(spark, state_path) if incremental else None
     apps = read_optional(spark, root, "applications")
     if apps is None:
@@ -121,10 +124,8 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     counts = staged.agg(F.count_if(F.col("reason").isNull()).alias("good"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
                         F.max(F.when(F.col("reason").isNull(), F.col("updated_at"))).alias("mark")).first()
-    # An application stays rejected until a later run loads it or finds another reason.
-    rejected = KeyRangeTable(spark, rejects_path, KEY, f"{KEY} bigint, reason string")
-    rejects = rejected.merge(staged.select(KEY, "reason"), lambda stored, rows: upsert(stored, rows, [KEY])
-                             .where(F.col("reason").isNotNull()))
+    runs = finished_runs(spark, rejects_path)
+    rejects = record_rejects(spark, staged, rejects_path, runs)
     current = target.read()
     before = 0 if current is None else current.count()
     good = staged.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
@@ -137,10 +138,57 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     loaded, n_rejects, new_mark = counts["good"], counts["rejected"], counts["mark"]
     if new_mark is not None and (saved is None or new_mark > saved):
         save_mark(spark, state_path, new_mark)
+    touch(spark, f"{run_path(rejects_path, runs + 1)}/{FINISHED}")
     audit = load_audit(spark, before, loaded + n_rejects, loaded, after, failed=n_rejects)
     return {"target": new, "rejects": rejects, "audit": audit}
 
 
+def run_path(rejects_path: str, run: int) -> str:
+    return f"{rejects_path.rstrip('/')}/run={run}"
+
+
+def finished_runs(spark: SparkSession, rejects_path: str) -> int:
+    """How many runs have finished; one that stopped on the way is repeated under its number."""
+    runs = 0
+    while path_exists(spark, f"{run_path(rejects_path, runs + 1)}/{FINISHED}"):
+        runs += 1
+    return runs
+
+
+def record_rejects(spark: SparkSession, staged: DataFrame, rejects_path: str, runs: int) -> DataFrame:
+    """Write the rejects of the run after the first ``runs`` and return them.
+
+    Good rows of applications that an earlier run rejected are recorded too, without a reason: they are repaired."""
+    entries = staged.select(KEY, "reason").where("reason is not null")
+    if runs:
+        earlier = read_entries(spark, rejects_path, runs).where("reason is not null").select(KEY).distinct()
+        repaired = staged.where("reason is null").join(earlier, KEY, "left_semi").select(KEY, "reason")
+        entries = entries.unionByName(repaired)
+    path = run_path(rejects_path, runs + 1)
+    entries.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).where("reason is not null")
+
+
+def read_entries(spark: SparkSession, rejects_path: str, runs: int) -> DataFrame:
+    """``application_id, reason, run`` of the first ``runs`` runs."""
+    paths = [run_path(rejects_path, run) for run in range(1, runs + 1)]
+    return (spark.read.schema(f"{KEY} bigint, reason string, run int").option("basePath", rejects_path)
+            .parquet(*paths))
+
+
+def reject_ledger(spark: SparkSession, rejects_path: str, target: DataFrame) -> DataFrame:
+    """``run, application_id, reason, outcome`` of every row that any run rejected.
+
+    The outcome is ``repaired`` if a later run loaded the application, else ``stale`` if ``target`` still holds the row
+    of an earlier one, else ``absent``."""
+    entries = read_entries(spark, rejects_path, finished_runs(spark, rejects_path))
+    last_repair = entries.where("reason is null").groupBy(KEY).agg(F.max("run").alias("repaired_by"))
+    held = target.select(KEY, F.lit(True).alias("is_held"))
+    outcome = F.when(F.col("repaired_by") > F.col("run"), "repaired").when(F.col("is_held"), "stale").otherwise("absent")
+    return (entries.where("reason is not null").join(last_repair, KEY, "left").join(held, KEY, "left")
+            .select("run", KEY, "reason", outcome.alias("outcome")))
+
+
 def plan(applications: DataFrame, saved_mark: dt.datetime | None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Dry run: all applications, those after the saved mark, batches; the mark is echoed."""
     pending = F.lit(True) if saved_mark is None else (F.col("updated_at") > F.lit(saved_mark))

@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.functions.text import bulk_line
+from permitflow.functions.text import bulk_line, parsed_line
 from permitflow.operators.incremental import delta_range
 from permitflow.operators.load import insert_if_absent
 from permitflow.operators.quality import check_schema, load_audit, schema_gate_passes
 from permitflow.operators.transform import add_lineage
 from permitflow.session import new_work_dir
-from permitflow.sources.files import write_lines
+from permitflow.sources.files import read_lines, write_lines
 from permitflow.sources.ranged import KeyRangeTable
-from permitflow.sources.tables import SCHEMAS, SourceTables
+from permitflow.sources.tables import SCHEMAS, SourceTables, struct_of
 
 KEY = "id"
 LINEAGE = "driving_licences"
@@ -115,6 +115,12 @@ def export_bulk_text(df: DataFrame, path: str, key: str = KEY) -> DataFrame:
     return lines
 
 
+def load_bulk_text(spark: SparkSession, path: str, schema: str, target: str) -> DataFrame:
+    """Load bulk-load text files into a typed Parquet table at ``target`` and return it."""
+    read_lines(spark, path).select(*parsed_line(F.col("line"), struct_of(schema))).write.parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
 def bulk_text_export(spark: SparkSession, root: str) -> DataFrame:
     """The driving register as bulk-load text lines, written as text files."""
     t = SourceTables(spark, root, declared=False)

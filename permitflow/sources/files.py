@@ -33,6 +33,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines as ``line``, as ``write_lines`` wrote them: only a newline ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
 def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row of ``column``; nothing is quoted or trimmed."""
     df.select(column).write.mode(mode).text(path)

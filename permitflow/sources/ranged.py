@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from permitflow.sources.tables import path_exists, touch
 
 RANGE = "key_range"
+# Marks the one row of a range that a merge left without rows: overwriting by range needs something to write.
+PLACEHOLDER = "is_placeholder"
 ROWS_PER_RANGE = 2_000_000
 
 
@@ -46,13 +48,14 @@ class KeyRangeTable:
         self.staging = self.path + "__staging"
         self.full_staging = self.path + "__full"
         self.layout = self.path + "__width"
+        self.touched = self.path + "__touched"
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path + "/_SUCCESS")
 
     def _stored(self) -> DataFrame:
-        return (self.spark.read.schema(f"{self.schema}, {RANGE} bigint")
-                .option("basePath", self.path).parquet(self.path))
+        return (self.spark.read.schema(f"{self.schema}, {PLACEHOLDER} boolean, {RANGE} bigint")
+                .option("basePath", self.path).parquet(self.path).where(f"{PLACEHOLDER} is null").drop(PLACEHOLDER))
 
     def read(self) -> DataFrame | None:
         """Current content without the range column; ``initial`` (or ``None``) before the first write."""
@@ -86,7 +89,11 @@ class KeyRangeTable:
         rows = self.spark.read.schema(self.schema).parquet(staging)
         if full:
             self._choose_width(rows)
-        (self._with_range(rows).hint("rebalance", RANGE).write.mode("overwrite")
+        rows = self._with_range(rows)
+        if not full and path_exists(self.spark, self.touched):
+            emptied = self.spark.read.parquet(self.touched).join(rows.select(RANGE).distinct(), RANGE, "left_anti")
+            rows = rows.unionByName(emptied.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True)
+        (rows.hint("rebalance", RANGE).write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if full else "dynamic").partitionBy(RANGE).parquet(self.path))
         touch(self.spark, staging + "/_PUBLISHED")
 
@@ -118,14 +125,15 @@ class KeyRangeTable:
         batch_path = self.staging + "__batch"
         batch.select(*self._columns()).write.mode("overwrite").parquet(batch_path)
         staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
-        touched = self._with_range(staged_batch).select(RANGE)
+        self._with_range(staged_batch).select(RANGE).distinct().write.mode("overwrite").parquet(self.touched)
+        touched = self.spark.read.parquet(self.touched)
         lo, hi = touched.agg(F.min(RANGE), F.max(RANGE)).first()
         if lo is None:
             return self.read()
         # The bounds prune partitions when the read is planned, the join prunes
         # those in between as it runs.  Ranges are few: one for millions of rows.
         within = F.col(RANGE).between(lo, hi)
-        stored = self._stored().where(within).join(F.broadcast(touched.where(within).distinct()), RANGE, "left_semi")
+        stored = self._stored().where(within).join(F.broadcast(touched), RANGE, "left_semi")
         self._stage(combine(stored.select(*self._columns()), staged_batch))
         self._publish(full=False)
         return self.read()

@@ -19,9 +19,10 @@ from permitflow.streaming.sinks import Ledger, RangeUpsertSink
 from permitflow.streaming.sources import stream_table
 
 
-def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True) -> None:
+def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
+               output_mode: str = "append") -> None:
     """Start a ``foreachBatch`` query with a checkpoint and wait for it to finish."""
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination()

@@ -107,7 +107,9 @@ def test_rejects_stay_after_later_runs(spark, scratch):
     first = current_state.current_state_sync(spark, root, target, scratch + "/mark", scratch + "/rejects")
     rejected = sorted(rows_of(first["rejects"]))
     again = current_state.current_state_sync(spark, root, target, scratch + "/mark", scratch + "/rejects")
-    assert rejected and sorted(rows_of(again["rejects"])) == rejected
+    assert rejected and not rows_of(again["rejects"])
+    ledger = current_state.reject_ledger(spark, scratch + "/rejects", target.read())
+    assert sorted(rows_of(ledger.select("application_id", "reason"))) == rejected
 
 
 def test_history_sync_repairs_duplicates_in_every_range(spark, scratch):
