@@ -176,13 +176,14 @@ def _prune(rule: Rule, values: np.ndarray, bad: np.ndarray) -> tuple[Rule, float
 
 
 def learn_decision_list(values: np.ndarray, bad: np.ndarray, min_precision: float = 0.9, min_covered: int = 5,
-                        max_rules: int = 20, max_conditions: int = 5) -> list[Rule]:
+                        max_conditions: int = 5) -> list[Rule]:
     """Rules for bad rows, in the order they apply.  Every third row is held
-    back for pruning.  No rules come out if nothing is bad, or all is."""
+    back for pruning.  Learning ends where the next rule would not be precise
+    enough.  No rules come out if nothing is bad, or all is."""
     held = np.arange(len(values)) % 3 == 2
     rules: list[Rule] = []
     left = np.ones(len(values), bool)
-    while len(rules) < max_rules:
+    while True:
         grow, prune = left & ~held, left & held
         if bad[grow].sum() < min_covered:
             break
@@ -232,6 +233,13 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("kept", ~base_failed() & verdict))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` worth keeping, whatever their columns are called."""
+    verdict = as_column(fit_rules(documents, labels))
+    rows = with_statistics(documents.select("text", F.struct("*").alias("document")))
+    return rows.where(~base_failed() & verdict).select("document.*")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     documents, labels = (spark.read.parquet(table_path(root, name)) for name in ("documents", "labels"))

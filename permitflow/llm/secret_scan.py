@@ -33,7 +33,7 @@ RULES = [
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
                     r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
                     r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*[A-Za-z0-9+/=\s]*)", ("private key",)),
-    ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", ("eyj",)),
+    ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", ("eyj",)),
     ("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/:@]+@", ("://",)),
 ]
 BASE_KINDS = ("assign", "access", "hex")
@@ -89,9 +89,10 @@ def scan_new_contents(versions: DataFrame, ledger: str) -> DataFrame:
 
 def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     """Every row of ``versions`` without its ``text``, with ``blob`` (the content
-    address) and ``findings``, which is empty where there are none."""
+    address) and ``findings``, which is empty where there are none.  Columns of
+    these two names are replaced."""
     findings = scan_new_contents(versions, ledger)
-    return (versions.withColumn("blob", content_address()).drop("text").join(findings, "blob", "left")
+    return (versions.withColumn("blob", content_address()).drop("text", "findings").join(findings, "blob", "left")
             .withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS))))
 
 

@@ -3,8 +3,9 @@
 The model file's protobuf holds everything needed: the normaliser's rules, the
 pieces with their scores, and their kinds.  From these the module rebuilds
 text normalisation with the visible space marker, and a unigram or byte-pair
-model with byte fallback, and encodes batches in the library's threads.  Every
-text's ids are compared with the SentencePiece library's own result.
+model with byte fallback, and encodes batches in the library's threads.  The
+SentencePiece library checks all of it: every text's normalised form, and the ids
+of every piece of text when it is first met.
 
 NULL texts count as empty and have no ids.
 """
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 from tokenizers import Tokenizer, models, normalizers
 
 from permitflow.llm.encoding import ID_TYPE, in_parts
@@ -46,12 +47,14 @@ def byte_pair_merges(pieces: list) -> list[tuple[str, str]]:
 
 
 class PieceEncoder:
-    """Ids of texts as little-endian bytes.  The model never merges across the
-    ends of ``pieces``, and these occur again and again: only pieces not met
-    before go to the tokenizer."""
+    """Ids of normalised texts as little-endian bytes.  The model never merges
+    across the ends of ``pieces``, and these occur again and again: only pieces
+    not met before go to the tokenizer, and to ``reference`` for comparison."""
 
-    def __init__(self, tokenizer: Tokenizer, pieces: str):
+    def __init__(self, tokenizer: Tokenizer, reference: SentencePieceProcessor, pieces: str):
         self.tokenizer = tokenizer
+        self.reference = reference
+        self.differing: set[str] = set()
         self.pieces = re.compile(pieces)
         self.known: dict[str, bytes] = {}
 
@@ -62,16 +65,23 @@ class PieceEncoder:
             self.known.clear()
             new = list(set().union(*cut))
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        expected = self.reference.encode(new, num_threads=1)
+        self.differing.update(piece for piece, ids, given in zip(new, encoded, expected) if ids != given)
         self.known.update((piece, np.array(ids, ID_TYPE).tobytes()) for piece, ids in zip(new, encoded))
         return [b"".join(map(self.known.__getitem__, text)) for text in cut]
 
+    def agrees(self, text: str) -> bool:
+        """Whether no piece of an encoded text got other ids from the reference."""
+        return not self.differing or self.differing.isdisjoint(self.pieces.findall(text))
+
 
 class SentencePieces:
     """Encoder and decoder for one model file."""
 
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
-        self.rules, trained, pieces = proto.normalizer_spec, proto.trainer_spec, list(proto.pieces)
+        self.rules = ModelProto.FromString(model).normalizer_spec
+        trained, pieces = proto.trainer_spec, list(proto.pieces)
         if trained.model_type == TrainerSpec.UNIGRAM:
             # Control pieces never stand for text: a character that no text holds hides them.
             tokens = models.Unigram([("\ufffe" * (piece.type == Kind.CONTROL) + piece.piece, piece.score)
@@ -86,8 +96,12 @@ class SentencePieces:
         self.characters = normalizers.Precompiled(charsmap) if charsmap else None
         # No cuts where a piece of the vocabulary has a space inside.
         spaced = any(SPACE in piece.piece.lstrip(SPACE) for piece in pieces)
-        self.encoder = PieceEncoder(Tokenizer(tokens), "(?s:.+)" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.reference = SentencePieceProcessor(model_proto=model)
+        # The same model for text that is normalised already.
+        proto.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, escape_whitespaces=False,
+                                                      remove_extra_whitespaces=False))
+        self.encoder = PieceEncoder(Tokenizer(tokens), SentencePieceProcessor(model_proto=proto.SerializeToString()),
+                                    "(?s:.+)" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.surfaces = [self._surface(piece, trained.unk_surface) for piece in pieces]
 
     @staticmethod
@@ -107,8 +121,12 @@ class SentencePieces:
             text = " " + text
         return text.replace(" ", SPACE) if self.rules.escape_whitespaces else text
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, ID_TYPE) for ids in self.encoder([self.normalise(text) for text in texts])]
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each text's ids, and whether the SentencePiece library agrees with them."""
+        normalised = [self.normalise(text) for text in texts]
+        ids = [np.frombuffer(found, ID_TYPE) for found in self.encoder(normalised)]
+        return ids, [own == given and self.encoder.agrees(own)
+                     for own, given in zip(normalised, map(self.reference.normalize, texts))]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.surfaces.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -116,10 +134,6 @@ class SentencePieces:
             return text.lstrip(" ")
         return text.removeprefix(" ") if self.rules.add_dummy_prefix else text
 
-    def agrees(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
-        """Whether the SentencePiece library gives each text the same ids."""
-        return [own.tolist() == given for own, given in zip(ids, self.reference.encode(texts, num_threads=1))]
-
 
 @lru_cache(maxsize=2)
 def load(path: str) -> SentencePieces:
@@ -136,12 +150,12 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             doc_ids = iter(batch["doc_id"].astype("Int64"))
             for texts in in_parts([text or "" for text in batch["text"]]):
-                ids = pieces.encode(texts)
+                ids, agrees = pieces.encode(texts)
                 yield pd.DataFrame({
                     "doc_id": pd.array([next(doc_ids) for _ in texts], "Int64"),
                     "ids": [part.view(np.int32) for part in ids],
                     "round_trip": [pieces.decode(part) == text for part, text in zip(ids, texts)],
-                    "agrees": pieces.agrees(texts, ids)})
+                    "agrees": agrees})
 
     return documents.select("doc_id", "text").mapInPandas(
         encode, "doc_id long, ids array<int>, round_trip boolean, agrees boolean")

@@ -39,7 +39,6 @@ EXCEPTIONS = ("clown fish", "trash can", "trash bin", "sore loser", "pond scum")
 # Labelled documents used for fitting, at most.
 FIT_DOCUMENTS = 20_000
 SHORTEST, LONGEST = 4, 10
-LONGEST_WORD = 40
 # An entry must occur in so many labelled toxic documents.
 MIN_DOCUMENTS = 5
 MIN_LOG_ODDS = 3.0
@@ -93,8 +92,14 @@ class Lexicon:
             else:
                 start = end - length + 1
                 best[start] = max(weight, best.get(start, 0.0))
-        return sum(weight for start, weight in best.items()
-                   if not any(low <= start < high for low, high in excepted)) / len(words)
+        excepted.sort(reverse=True)
+        total, covered = 0.0, 0  # exceptions that begin at or before a word reach up to ``covered``
+        for start, weight in sorted(best.items()):
+            while excepted and excepted[-1][0] <= start:
+                covered = max(covered, excepted.pop()[1])
+            if start >= covered:
+                total += weight
+        return total / len(words)
 
     def score(self, text: str | None) -> float:
         """0 to 1; 0.5 and more is toxic."""
@@ -103,11 +108,10 @@ class Lexicon:
 
 
 def entries_of(text: str | None) -> set[str]:
-    """What a text offers the lexicon: its words, if not overlong, and their beginnings."""
+    """What a text offers the lexicon: its words and their beginnings."""
     found = set()
     for word in set(folded_words(text)):
-        if len(word) <= LONGEST_WORD:
-            found.add(word + " ")
+        found.add(word + " ")
         found.update(word[:length] for length in range(SHORTEST, min(LONGEST, len(word)) + 1))
     return found
 

@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 # Shorter payloads are stored each time.
 MIN_SHARED_BYTES = 1000
 STEP = 1 << 18
+# How a gzip member begins.
+MEMBER_START = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
 
@@ -106,9 +108,9 @@ class Member:
     def _more(self) -> None:
         if self.inflate.eof:
             raise ValueError("record ends before its announced length")
-        data = self.waiting or self.stream.read(STEP)
+        self.waiting = data = self.waiting or (self.stream.read(STEP) if self.stream else b"")
         if not data:
-            raise ValueError("archive ends within a record")
+            raise ValueError("the archive ends within a record")
         self.ready += self.inflate.decompress(data, STEP)
         self.waiting = self.inflate.unconsumed_tail
 
@@ -157,8 +159,8 @@ def read_record(member: Member) -> tuple:
         digest.update(part)
         parts.append(part)
     payload = b"".join(parts)
-    declared = warc.get("warc-payload-digest", "").removeprefix("sha1:")
-    expected = base64.b32decode(declared).hex() if declared else None
+    algorithm, _, declared = warc.get("warc-payload-digest", "").partition(":")
+    expected = base64.b32decode(declared).hex() if algorithm.lower() == "sha1" else None  # others stay unchecked
     revisit = warc["warc-type"] == "revisit"
     return (warc["warc-type"], warc["warc-record-id"].strip("<>"), warc.get("warc-target-uri"),
             warc["warc-refers-to"].strip("<>") if "warc-refers-to" in warc else None, expected,
@@ -167,8 +169,8 @@ def read_record(member: Member) -> tuple:
 
 
 def read_records(stream) -> Iterator[tuple]:
-    """All records of an open archive.  Damage ends the archive with one row
-    that only has an ``error``."""
+    """All records of an open archive.  One that can't be read gives a row that
+    only has an ``error``; reading goes on with the next gzip member."""
     waiting = stream.read(STEP)
     while waiting:
         member = Member(stream, waiting)
@@ -176,11 +178,32 @@ def read_records(stream) -> Iterator[tuple]:
             record = read_record(member)
             waiting = member.finish() or stream.read(STEP)
         except (ValueError, KeyError, zlib.error) as error:
-            yield (None,) * 8 + (f"{type(error).__name__}: {error}",)
-            return
+            record = (None,) * 8 + (f"{type(error).__name__}: {error}",)
+            waiting = after_damage(member)
         yield record
 
 
+def after_damage(member: Member) -> bytes:
+    """The bytes from the next record on, after one that could not be read."""
+    try:
+        return member.finish() or member.stream.read(STEP)
+    except (ValueError, zlib.error):
+        data = member.waiting
+    while data:
+        start = data.find(MEMBER_START, 1)
+        if start < 0:
+            more = member.stream.read(STEP)
+            data = data[-len(MEMBER_START):] + more if more else b""
+            continue
+        data = data[start:] + member.stream.read(STEP)
+        try:
+            if zlib.decompressobj(wbits=31).decompress(data, 5) == b"WARC/":
+                return data
+        except zlib.error:
+            pass  # these bytes only look like the start of a member
+    return b""
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives that ``write_archives`` finished in ``folder``."""
     archives = spark.read.parquet(f"{folder}/archives").where("records > 0").select("name")

@@ -16,3 +16,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, scratch, corpus):
         assert number == len(corpus_pipeline.STAGES) - 1 or docs.columns == columns
     assert rows[0] > rows[1] > rows[2] > rows[3] == rows[4]
     assert docs.select("doc_id").distinct().count() == rows[4]
+
+
+def test_quality_stage_takes_odd_rows_and_any_column_names(spark, odd_documents, corpus):
+    odd = odd_documents.selectExpr("*", "'mine' as kept", "1 as base_failed", "2 as text_statistics")
+    for documents in (odd, odd.limit(0)):
+        kept = corpus_pipeline.drop_low_quality(spark, documents, corpus)
+        assert kept.columns == odd.columns
+        assert all(row.kept == "mine" and row.text for row in kept.collect())

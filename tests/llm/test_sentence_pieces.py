@@ -40,18 +40,25 @@ def models() -> list:
 def test_ids_and_texts_match_the_library(number):
     pieces = sp.SentencePieces(models()[number])
     for text in TRICKY + [text or "" for text in ODD_TEXTS if len(text or "") < 50_000]:
-        ids = pieces.encode([text])[0]
+        (ids,), agrees = pieces.encode([text])
         assert ids.tolist() == pieces.reference.encode(text), text
         assert pieces.decode(ids) == pieces.reference.decode(ids.tolist()), text
-        assert pieces.agrees([text], [ids]) == [True]
+        assert agrees == [True]
 
 
 def test_differences_show_however_late():
     pieces = sp.SentencePieces(models()[0])
     pieces.encode([" ".join(f"w{i}" for i in range(60_000))])
-    pieces.encoder.known["▁late"] = b"\1\0\0\0"  # wrong on purpose
-    texts = ["early", "too late"]
-    assert pieces.agrees(texts, pieces.encode(texts)) == [True, False]
+    right = pieces.encoder.tokenizer
+
+    class WrongOnPurpose:
+        def encode_batch_fast(self, texts, **options):
+            return right.encode_batch_fast([text.replace("late", "soon") for text in texts], **options)
+
+    pieces.encoder.tokenizer = WrongOnPurpose()
+    assert pieces.encode(["early", "too late"])[1] == pieces.encode(["early", "too late"])[1] == [True, False]
+    pieces.normalise = lambda text: "▁" + text.replace(" ", "▁▁")
+    assert pieces.encode(["early", "too early"])[1] == [True, False]
 
 
 def test_all_documents(spark, corpus):

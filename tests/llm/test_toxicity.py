@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from permitflow.llm import toxicity as tx
 from permitflow.sources.tables import table_path
 
@@ -39,3 +42,23 @@ def test_rare_insults_count(spark):
     lexicon = tx.fit_lexicon(documents, documents.selectExpr("doc_id", "int(doc_id < 400) as toxic"))
     assert lexicon.score("what a blockhead") >= 0.5 and lexicon.score("what a numskull") >= 0.5
     assert lexicon.score("you are there") == 0
+
+
+def test_rates_match_looking_at_every_word():
+    # A made-up lexicon: words end in a space, the others are beginnings.
+    lexicon = tx.Lexicon({"clown ": 2.0, "trash": 3.0, "fish": 1.0, "trashy ": 5.0})
+    words = ["clown", "fish", "trash", "can", "trashy", "pond", "scum", "bin"]
+    chance = random.Random(4)
+    for _ in range(300):
+        text = [chance.choice(words) for _ in range(chance.randrange(1, 12))]
+        excepted = {i + k for phrase in tx.EXCEPTIONS for i in range(len(text)) for k in range(len(phrase.split()))
+                    if text[i:i + len(phrase.split())] == phrase.split()}
+        expected = sum(max((w for entry, w in lexicon.weights.items() if f"{word} ".startswith(entry)), default=0)
+                       for i, word in enumerate(text) if i not in excepted)
+        assert lexicon.rate(" ".join(text)) == expected / len(text), text
+
+
+def test_many_exceptions_take_linear_time():
+    start = time.process_time()
+    assert tx.Lexicon({"clown ": 2.0}).rate("clown fish " * 100_000) == 0
+    assert time.process_time() - start < 5

@@ -33,7 +33,7 @@ def test_empty_table(spark, scratch):
     assert wa.read_archives(spark, f"{scratch}/w").count() == 0
 
 
-def test_damaged_archives_end_with_an_error():
+def test_damaged_records_give_an_error():
     record = wa.encode_record(1, "u", b"abc" * 100_000, "A" * 32, None, "2024-01-01T00:00:00Z")
     good, bad = list(wa.read_records(io.BytesIO(record + record[:-20])))
     assert good[-1] is None and good[-2] is False  # the digest was wrong
@@ -41,3 +41,18 @@ def test_damaged_archives_end_with_an_error():
     assert "Error" in list(wa.read_records(io.BytesIO(b"no gzip")))[0][-1]
     short = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <x>\r\nContent-Length: 9\r\n\r\nabc")
     assert "announced" in list(wa.read_records(io.BytesIO(short)))[0][-1]
+
+
+def test_reading_goes_on_after_a_damaged_record():
+    def resource(headers: bytes, block: bytes) -> bytes:
+        return gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <x>\r\n" + headers
+                             + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
+
+    good = resource(b"WARC-Payload-Digest: md5:00\r\n", b"good")
+    no_empty_line = resource(b"Content-Type: application/http\r\n", b"HTTP/1.1 200 OK\r\nX: y")
+    noise = bytearray(resource(b"", hashlib.shake_128(b"made up").digest(300_000)))
+    noise[1000:150_000] = b"\x1f\x8b\x08" * 49_666 + b"??"  # looks like members, but holds none
+    rows = list(wa.read_records(io.BytesIO(good + no_empty_line + good + bytes(noise) + good + gzip.compress(b"x") + good)))
+    assert [row[6] for row in rows] == [b"good", None, b"good", None, b"good", None, b"good"]
+    assert [row[-1] is None for row in rows] == [True, False] * 3 + [True]
+    assert rows[0][7] is None  # no SHA-1 to check
