@@ -17,7 +17,7 @@ from permitflow.sources.tables import table_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the base rules and the learned ones."""
     labels = spark.read.parquet(table_path(root, "labels"))
-    return quality_rules.judged(docs, labels).where("kept").select(docs.columns)
+    return quality_rules.good_documents(docs, labels)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
