@@ -1,19 +1,20 @@
 """Exact top-k search by inner product, without random access.
 
 Vectors are split into blocks.  Within a block, each dimension is a list sorted
-by value; a query reads it from the end that raises its score.  After every
-round of reading, each vector's score has a lower and an upper bound: what was
-read, plus the least and the most that the unread rest can add.  A query stops
-when the vectors outside its candidates cannot reach the k-th best lower bound
-any more, and then resolves the candidates' scores.  Bounds of all queries and
-vectors of a block pair are matrix products.  The best k of all blocks are the
-result.
-
-Queries and vectors are both split, so that a task's memory does not grow with
-the number of either.  Ties go to the smaller id.  NULL vectors, and those that
-hold NULL or non-finite components, take no part; nor do rows without an id.
-Only vectors of the same length are compared.  Repeated rows are candidates of
-their own, and count once as queries.
+by value; a query reads all lists in step, each from the end that raises its
+score.  What was read gives every vector's score a lower and an upper bound: an
+unread entry is no better than the last one read from its list, and no worse
+than the list's far end.  Vectors whose upper bound lies below the k-th best
+lower bound are dropped.  Each round reads twice as much as the one before; once
+resolving all vectors left costs less than another round, their scores are
+resolved.  The best k of all blocks are the result.
+
+A block's lists are sorted once for up to ``BLOCK_QUERIES`` queries, and a
+task's memory grows with the number of neither vectors nor queries.  Ties go to
+the smaller id.  NULL vectors, and those that hold NULL components, take no
+part; nor do rows without an id.  Only vectors of the same length are compared.
+Repeated rows are candidates of their own, and count once as queries.  Scores
+are exact as long as they fit into 64 bits.
 """
 
 from __future__ import annotations
@@ -23,95 +24,89 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from permitflow.session import ensure_checkpoint_dir
 from permitflow.sources.tables import table_path
 
 BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 1024
-# Shares of the sorted lists read after each round.
-ROUNDS = (1 / 16, 1 / 4, 1.0)
-# A query resolves its candidates once there are no more than this share of the block.
-FEW = 1 / 64
-
-
-def _bounds(vectors: np.ndarray, ranks: np.ndarray, ordered: np.ndarray, queries: np.ndarray,
-            depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds of every query's (row) score with every vector
-    (column) after reading ``depth`` entries of each list."""
-    count = len(vectors)
-    lower = upper = np.zeros((len(queries), count), vectors.dtype)
-    # Positive weights read the list from its largest value, negative ones from its smallest.
-    for weights, read, frontier, worst in (
-            (np.maximum(queries, 0), ranks >= count - depth, ordered[max(0, count - depth - 1)], ordered[0]),
-            (np.minimum(queries, 0), ranks < depth, ordered[min(count - 1, depth)], ordered[-1])):
-        known = weights @ np.where(read, vectors, 0).T
-        unread = (~read).astype(vectors.dtype).T
-        lower = lower + known + (weights * worst) @ unread
-        upper = upper + known + (weights * frontier) @ unread
-    return lower, upper
-
-
-def block_top_k(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
-    """``(query, id, score)`` of the best ``k`` vectors for each query, by its
-    position, apart from those with the query's own id."""
-    order = np.argsort(ids, kind="stable")  # ties to the smaller id
-    ids, vectors = ids[order], vectors[order]
-    # Single precision holds whole numbers below 2**24 exactly.
-    largest = max(np.abs(vectors).max(), np.abs(queries).max())
-    exact = np.float32 if largest ** 2 * vectors.shape[1] < 2 ** 24 else np.float64
-    vectors, queries = vectors.astype(exact), queries.astype(exact)
-    by_value = np.argsort(vectors, axis=0, kind="stable")
-    ordered = np.take_along_axis(vectors, by_value, axis=0)
-    ranks = np.empty_like(by_value)
-    np.put_along_axis(ranks, by_value, np.arange(len(ids))[:, None], axis=0)
-    found = []
-    active = np.arange(len(queries))
-    for share in ROUNDS:
-        if not len(active):
-            break
-        lower, upper = _bounds(vectors, ranks, ordered, queries[active], int(np.ceil(share * len(ids))))
-        own = query_ids[active, None] == ids[None, :]
-        lower[own] = upper[own] = -np.inf
-        least = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(active), -np.inf, exact)
-        qualified = (upper >= least[:, None]) & ~own
-        ready = (qualified.sum(axis=1) <= max(k, FEW * len(ids))) | (share == 1)
-        for at in np.flatnonzero(ready):
-            candidates = np.flatnonzero(qualified[at])
-            scores = vectors[candidates] @ queries[active[at]]
-            best = np.argsort(-scores, kind="stable")[:k]
-            found += zip([int(active[at])] * len(best), ids[candidates[best]].tolist(), scores[best].tolist())
-        active = active[~ready]
-    return found
+BLOCK_QUERIES = 16384
+# Entries read from each list in the first round.
+FIRST_READS = 32
+# Reading an entry of a list costs about as much as resolving this many components of a score.
+READ_COST = 8
+# Widens bounds by more than their rounding errors.
+SLACK = 1e-12
+
+
+class SortedLists:
+    """A block of vectors with one sorted list for each dimension."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        order = np.argsort(ids, kind="stable")  # ties to the smaller id
+        self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
+        self.rows = np.ascontiguousarray(np.argsort(self.vectors, axis=0).T)
+        self.values = np.take_along_axis(self.vectors.T, self.rows, axis=1).astype(np.float64)
+        self.entries_read = 0
+
+    def best(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
+        """``(id, score)`` of the ``k`` vectors with the highest scores, apart from those with the id ``own_id``."""
+        count = len(self.ids)
+        lists = np.flatnonzero(query)[:, None]
+        weights = query[lists].astype(np.float64)
+        best_end, onwards = np.where(weights > 0, count - 1, 0), np.where(weights > 0, -1, 1)
+        worst = (weights * self.values[lists, best_end + onwards * (count - 1)])[:, 0]
+        slack = SLACK * float((np.abs(weights) * np.abs(self.values[lists, [0, -1]]).max(axis=1, keepdims=True)).sum())
+        known, unread = np.zeros(count), np.ones((count, len(lists)), np.float32)
+        left = np.flatnonzero(self.ids != own_id)
+        depth, reads = 0, FIRST_READS
+        while depth < count and len(left) > max(k, READ_COST * min(reads, count - depth)):
+            at = best_end + onwards * np.arange(depth, min(count, depth + reads))
+            rows, terms = self.rows[lists, at], weights * self.values[lists, at]
+            known += np.bincount(rows.ravel(), terms.ravel(), count)
+            unread[rows, np.arange(len(lists))[:, None]] = 0
+            self.entries_read += rows.size
+            depth, reads = depth + reads, 2 * reads
+            rest = unread[left] @ np.stack([worst, terms[:, -1]], axis=1)
+            lower, upper = known[left] + rest[:, 0], known[left] + rest[:, 1]
+            left = left[upper + slack >= np.partition(lower, -k)[-k] - slack]
+        scores = self.vectors[left] @ query
+        first = np.argsort(-scores, kind="stable")[:k]
+        return list(zip(self.ids[left[first]].tolist(), scores[first].tolist()))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The ``k`` rows of ``vectors(vec_id, components)`` with the highest inner
     product for every row where ``is_query`` holds: ``query_id``, ``rank``,
     ``vec_id``, ``score``.  Components are whole numbers."""
-    usable = vectors.where("vec_id is not null and size(components) > 0").select(
-        "vec_id", "components", F.size("components").alias("dimensions"))
-    queries = usable.where(is_query).dropDuplicates(["vec_id", "components"])
-    n_vectors, n_queries = usable.count(), queries.count()
-    vector_blocks, query_blocks = -(-n_vectors // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (rows.withColumn(own, F.monotonically_increasing_id() % blocks)
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))))
-
+    ensure_checkpoint_dir(vectors.sparkSession)
+    rows = (vectors.where("vec_id is not null and size(components) > 0 and forall(components, x -> x is not null)")
+            .select("vec_id", F.col("components").cast("array<long>"), is_query.alias("is_query"))
+            .groupBy("vec_id", "components").agg(F.max("is_query").alias("is_query"), F.count("*").alias("copies"))
+            .withColumn("dimensions", F.size("components")).checkpoint())
+    # No more than k copies of a row can be among the best k.
+    candidates = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
+    queries = rows.where("is_query").withColumn("copy", F.lit(0))
+    vector_blocks = -(-candidates.count() // BLOCK_VECTORS) or 1
+    query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     keys = ["dimensions", "vector_block", "query_block"]
-    left = dealt(usable, "vector_block", vector_blocks, "query_block", query_blocks)
-    right = dealt(queries, "query_block", query_blocks, "vector_block", vector_blocks)
+
+    def dealt(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Rows go to blocks by their values, so a task that runs again finds the same rows."""
+        return (side.withColumn("row_key", F.xxhash64("vec_id", "components", "copy"))
+                .withColumn(own, F.pmod("row_key", F.lit(blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))).groupBy(*keys))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+        found = []
         if len(block) and len(asked):
-            query_ids, components = asked["vec_id"].to_numpy(), np.stack(asked["components"])
-            rows = [(query_ids[query], hash(components[query].tobytes()), vec_id, int(score)) for query, vec_id, score in
-                    block_top_k(block["vec_id"].to_numpy(), np.stack(block["components"]), query_ids, components, k)]
-        return pd.DataFrame(rows, columns=["query_id", "query_key", "vec_id", "score"])
+            lists = SortedLists(block["vec_id"].to_numpy(), np.stack(block["components"]))
+            for key, query_id, query in zip(asked["row_key"], asked["vec_id"], asked["components"]):
+                found += [(key, query_id, *match) for match in lists.best(query, query_id, k)]
+        return pd.DataFrame(found, columns=["query_key", "query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
-    return (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-            .applyInPandas(search, "query_id long, query_key long, vec_id long, score long")
+    return (dealt(candidates, "vector_block", vector_blocks, "query_block", query_blocks)
+            .cogroup(dealt(queries, "query_block", query_blocks, "vector_block", vector_blocks))
+            .applyInPandas(search, "query_key long, query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -26,12 +26,20 @@ def test_embeddings_match_sorted_scores(spark, corpus):
 
 def test_bounds_never_lose_a_vector():
     rng = np.random.default_rng(11)
-    vectors = rng.integers(-9, 9, (300, 6)) * np.array([40, 9, 3, 1, 1, 1])  # few dimensions decide: stops early
-    ids = rng.permutation(300)
+    vectors = rng.integers(-9, 9, (3000, 6)) * np.array([900, 9, 3, 1, 1, 0])  # few dimensions decide: stops early
+    vectors[7] = 0
+    ids = rng.permutation(3000)
     known = {int(i): v.tolist() for i, v in zip(ids, vectors)}
-    found = tk.block_top_k(ids, vectors, ids[:50], vectors[:50], 4)
+    lists = tk.SortedLists(ids, vectors)
     for at in range(50):
-        assert [(i, int(s)) for q, i, s in found if q == at] == best(known, int(ids[at]), 4)
+        assert lists.best(vectors[at], ids[at], 4) == best(known, int(ids[at]), 4)
+    assert lists.entries_read < 50 * vectors.size / 4
+
+
+def test_scores_beyond_double_precision_are_exact():
+    vectors = np.array([[2 ** 31, 1], [2 ** 31, 2], [2 ** 31, 3], [2 ** 31, 0]] + [[-5, 7]] * 60)
+    lists = tk.SortedLists(np.arange(64), vectors)
+    assert lists.best(vectors[0], 0, 3) == [(2, 2 ** 62 + 3), (1, 2 ** 62 + 2), (3, 2 ** 62)]
 
 
 def test_ties_repeated_unusable_and_few_rows(spark):
