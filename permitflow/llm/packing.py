@@ -88,6 +88,52 @@ def pack(tokens: np.ndarray, loss: np.ndarray, limits: Limits, cut: bool = True)
         yield sequence
 
 
+def _parts(borne: np.ndarray, limits: Limits) -> Iterator[tuple[int, int]]:
+    """Starts and ends of the parts of an example that fit a sequence; ``borne`` is its running number of loss-bearing
+    tokens."""
+    start = before = 0
+    while start < len(borne):
+        end = min(start + limits.tokens, int(np.searchsorted(borne, before + limits.loss_tokens, side="right")))
+        yield start, end
+        start, before = end, int(borne[end - 1])
+
+
+def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Pack instruction data, ``examples(example_id, input_ids, loss_mask)`` as chat formatting makes them, within all
+    three limits.
+
+    One row per piece: where it starts in its example, its ids and loss mask, and the sequence and offset that it went
+    to.  Only examples larger than a sequence are cut.  Those without ids have no piece.  Tokens without an entry in the
+    mask bear no loss, and a NULL id counts as 0."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequence_id = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for first in range(0, len(batch), GROUP):
+                parts = []
+                for example_id, ids, mask in batch.iloc[first:first + GROUP].itertuples(index=False):
+                    loss = np.zeros(len(ids), np.int8)
+                    loss[:len(mask)] = np.asarray(mask[:len(ids)]) != 0
+                    parts += [(example_id, start, ids[start:end], loss[start:end])
+                              for start, end in _parts(np.cumsum(loss, dtype=np.int64), limits)]
+                rows = []
+                sizes = np.array([(len(ids), loss.sum()) for *_, ids, loss in parts], np.int64).reshape(-1, 2)
+                for sequence in pack(sizes[:, 0], sizes[:, 1], limits, cut=False):
+                    offset = 0
+                    for part, _, length in sequence:
+                        rows.append((*parts[part], sequence_id, offset))
+                        offset += length
+                    sequence_id += 1
+                done = pd.DataFrame(rows, columns=["example_id", "start", "input_ids", "loss_mask", "sequence_id", "offset"])
+                yield done.astype({"example_id": batch["example_id"].dtype})
+
+    whole = lambda column: F.transform(F.coalesce(column, F.array()), lambda x: F.coalesce(x.cast("int"), F.lit(0)))
+    id_type = examples.schema["example_id"].dataType.simpleString()
+    return (examples.select("example_id", whole("input_ids").alias("input_ids"), whole("loss_mask").alias("loss_mask"))
+            .mapInPandas(packed, f"example_id {id_type}, start long, input_ids array<int>, loss_mask array<tinyint>, "
+                                 "sequence_id long, offset long"))
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID) -> DataFrame:
     """Tokenise ``documents(doc_id, text)`` with a byte-level tokenizer file, end
     each with ``end_id`` and pack them.  One row per piece: where it starts in

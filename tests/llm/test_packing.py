@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from permitflow.llm import encoding, packing
+from permitflow.llm import chat_format, encoding, packing
 from permitflow.sources.tables import table_path
 from tests.llm.conftest import ODD_TEXTS
 
@@ -77,3 +77,31 @@ def test_very_long_white_space():
     texts += ["one" + "\n" * 1_100_000 + "two", "one" + "\u3000" * 1_000_001 + "\t!", " " * 1_100_000 + "<|endoftext|>"]
     for text in texts:
         assert [*encoding.encode(text, VOCABULARY, special=True).tolist(), 1] == tokens([text])[0]
+
+
+def test_chats_are_packed_within_all_limits(spark, corpus):
+    chats = chat_format.format_conversations(spark.read.parquet(table_path(corpus, "conversations")))
+    examples = chats.withColumnRenamed("conv_id", "example_id")
+    given = {row.example_id: (row.input_ids, row.loss_mask) for row in examples.collect()}
+    limits = packing.Limits(tokens=256, segments=3, loss_tokens=60)
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for row in packing.pack_examples(examples, limits).collect():
+        pieces[row.example_id].append((row.start, row.input_ids, row.loss_mask))
+        sequences[row.sequence_id].append((row.offset, len(row.input_ids), sum(row.loss_mask)))
+    assert {i: (sum((p[1] for p in sorted(parts)), []), sum((p[2] for p in sorted(parts)), []))
+            for i, parts in pieces.items()} == given
+    for parts in sequences.values():
+        offsets, lengths, losses = zip(*sorted(parts))
+        assert offsets == tuple(sum(lengths[:i]) for i in range(len(lengths)))
+        assert sum(lengths) <= 256 and len(lengths) <= 3 and sum(losses) <= 60
+    assert any(sum(p[2] for p in parts) > 50 and sum(p[1] for p in parts) < 200 for parts in sequences.values())
+
+
+def test_examples_without_ids_or_masks(spark):
+    rows = [(1, None, None), (2, [], [1]), (None, [5, None], None), (4, [7] * 5, [1, 1, 1, None]), (4, [7] * 5, [0] * 9)]
+    examples = spark.createDataFrame(rows, "example_id long, input_ids array<int>, loss_mask array<int>")
+    found = packing.pack_examples(examples, packing.Limits(4, 2, 2)).collect()
+    assert sorted((r.example_id or 0, r.start, r.input_ids, r.loss_mask) for r in found) == [
+        (0, 0, [5, 0], [0, 0]), (4, 0, [7] * 2, [1, 1]), (4, 0, [7] * 4, [0] * 4), (4, 2, [7] * 3, [1, 0, 0]),
+        (4, 4, [7], [0])]
+    assert packing.pack_examples(examples.limit(0)).count() == 0
