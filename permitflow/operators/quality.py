@@ -97,6 +97,24 @@ def differing_rows(source: DataFrame, mirror: DataFrame, key: str, width: int, r
             .select("range_start", kind.alias("kind"), "source", "mirror").where("kind is not null"))
 
 
+def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: how many keys (NULLs equal) were ``inserted``, ``updated`` and ``removed`` between two states of a table.
+
+    A key is updated if its other values differ; NULLs are equal, and so are NaNs.  Of a key's repeated rows, their
+    number and the smallest and largest are compared, which takes no more memory for a hot key than for any other."""
+    # The constant keeps the struct whole where every column is part of the key.
+    values = F.struct(F.lit(0), *[c for c in before.columns if c not in keys])
+
+    def states(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.groupBy(*[F.col(c).alias(f"key_{i}") for i, c in enumerate(keys)])
+                .agg(F.struct(F.count("*"), F.min(values), F.max(values)).alias(name)))
+
+    same_key = [F.col(f"o.key_{i}").eqNullSafe(F.col(f"n.key_{i}")) for i in range(len(keys))]
+    both = states(before, "old").alias("o").join(states(after, "new").alias("n"), same_key, "full_outer")
+    return both.select(F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new"))
+                       .alias("updated"), F.count_if(F.col("new").isNull()).alias("removed"))
+
+
 def load_audit(spark: SparkSession, before: int, extracted: int, loaded: int, after: int,
                failed: int = 0, sent: int | None = None) -> DataFrame:
     """Before/after audit of one load from its counts.

@@ -120,21 +120,20 @@ def plan(candidates: DataFrame, date_mark, id_mark, batch_rows: int = BATCH_ROWS
                          batches("selected_rows", batch_rows).alias("batches"))
 
 
-def has_duplicate_keys(target: DataFrame) -> bool:
-    return not target.groupBy(*KEYS).count().where("count > 1").isEmpty()
-
-
-def repair_target(target: KeyRangeTable) -> DataFrame:
-    """Collapse duplicate keys in every range of the target."""
-    return target.replace(repair_duplicate_keys(target.read_or_empty()))
+def repair_target(target: KeyRangeTable) -> None:
+    """Collapse duplicate keys.  Only ranges written since the last sync are
+    read: a sync leaves one row per key in those that it writes."""
+    unchecked = target.read_unchecked()
+    if not unchecked.groupBy(*KEYS).count().where("count > 1").isEmpty():
+        target.merge(repair_duplicate_keys(unchecked), lambda stored, repaired: repaired)
 
 
 def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | str = REPORT_DATE,
                  force_full: bool = False, dry_run: bool = False) -> dict:
     """One incremental run into ``target``; returns the new target and its audit."""
+    if not dry_run:
+        repair_target(target)
     current = target.read()
-    if current is not None and not dry_run and has_duplicate_keys(current):
-        current = repair_target(target)
     date_mark, id_mark, before = read_marks(current)
     applications, histories, vouchers = tables.applications, tables.application_histories, tables.vouchers
     if date_mark is not None and id_mark is not None and not force_full:
@@ -155,6 +154,7 @@ def history_sync(tables: SourceTables, target: KeyRangeTable, as_of: dt.date | s
         new = target.replace(batch)
     else:
         new = target.merge(batch, lambda stored, rows: upsert_columns(stored, rows, KEYS))
+    target.mark_checked()
     after = new.count()
     extracted = seen.get["rows"]
     audit = load_audit(tables.spark, before, extracted, extracted, after)
@@ -173,9 +173,9 @@ def hunting_history_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_sync_marks(spark: SparkSession, root: str) -> DataFrame:
-    """The marks the next history run would read after a first run."""
-    new = history_sync(SourceTables(spark, root), _target(spark, "history_marks"))["target"]
-    return marks_row(new)
+    """The marks the next history run would read after a first run (whose rows are counted, not written)."""
+    t = SourceTables(spark, root)
+    return marks_row(key_rows(candidate_rows(t.applications, t.application_histories, t.vouchers, t.statuses)))
 
 
 def history_duplicate_repair(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.columns import age_years, days_between, decode_gender, to_day
-from permitflow.operators.incremental import delta_by_id
+from permitflow.operators.incremental import delta_by_id, high_water_mark
 from permitflow.operators.joins import join_current
 from permitflow.operators.load import append, batches
+from permitflow.operators.quality import load_audit
 from permitflow.operators.transform import filter_paid, resolve_party, unique_columns
 from permitflow.plans.settings import REPORT_DATE
 from permitflow.session import new_work_dir
@@ -99,16 +100,15 @@ def fact_rows(t: SourceTables, as_of: dt.date | str = REPORT_DATE, above_id: int
     return j.select(*[c.alias(k) for k, c in cols.items()])
 
 
-def target_mark(target: DataFrame | None) -> int | None:
-    return None if target is None else target.agg(F.max("application_id")).first()[0]
-
-
-def vehicle_append(t: SourceTables, target: KeyRangeTable, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+def vehicle_append(t: SourceTables, target: KeyRangeTable, as_of: dt.date | str = REPORT_DATE) -> dict[str, DataFrame]:
     """Append the fact rows of applications above the target's mark; returns
-    the new target.  Only the id ranges of the new applications are rewritten."""
-    mark = target_mark(target.read())
-    rows = unique_columns(fact_rows(t, as_of, above_id=mark))
-    return target.merge(rows, append)
+    the new target and an audit with the number of appended rows.  Only the id
+    ranges of the new applications are rewritten."""
+    mark, before = high_water_mark(target.read_or_empty(), ["application_id"]).first()
+    new = target.merge(unique_columns(fact_rows(t, as_of, above_id=mark)), append)
+    after = new.count()
+    appended = after - before
+    return {"target": new, "audit": load_audit(t.spark, before, appended, appended, after)}
 
 
 def sync_plan(source_rows: DataFrame, target: DataFrame | None, batch_rows: int = BATCH_ROWS) -> DataFrame:
@@ -125,18 +125,16 @@ def sync_plan(source_rows: DataFrame, target: DataFrame | None, batch_rows: int
 def revenue_inflation(fact: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Per service name: fact rows, revenue summed over the fact, revenue over
     distinct paid vouchers of the applications in it, and the overstatement."""
-    per_service = fact.groupBy("service_name").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("fact_revenue"))
-    apps = fact.select("service_name", "application_id").distinct()
+    money = lambda total: F.coalesce(F.sum(total), F.lit(0)).cast("decimal(38,2)")
+    # The fact is read once: summed per application first, then per service.
+    applications = fact.groupBy("service_name", "application_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("total_amount").alias("fact_revenue"))
     paid = filter_paid(vouchers).groupBy("application_id", "id").agg(F.first("total_amount").alias("amount"))
-    per_app = paid.groupBy(F.col("application_id").alias("p_app")).agg(F.sum("amount").alias("amount"))
-    vrev = (apps.join(per_app, apps["application_id"] == per_app["p_app"], "inner")
-            .groupBy(F.col("service_name").alias("v_service")).agg(F.sum("amount").alias("voucher_revenue")))
-    joined = per_service.join(vrev, per_service["service_name"].eqNullSafe(vrev["v_service"]), "left")
-    vr = F.coalesce(F.col("voucher_revenue"), F.lit(0)).cast("decimal(38,2)")
-    return joined.select("service_name", "fact_rows", "fact_revenue", vr.alias("voucher_revenue"),
-                         (F.col("fact_revenue") - vr).cast("decimal(38,2)").alias("inflation"))
+    per_app = paid.groupBy("application_id").agg(F.sum("amount").alias("voucher_revenue"))
+    return (applications.join(per_app, "application_id", "left").groupBy("service_name")
+            .agg(F.sum("fact_rows").alias("fact_rows"), money("fact_revenue").alias("fact_revenue"),
+                 money("voucher_revenue").alias("voucher_revenue"))
+            .withColumn("inflation", (F.col("fact_revenue") - F.col("voucher_revenue")).cast("decimal(38,2)")))
 
 
 # ---------------------------------------------------------------- queries
@@ -145,14 +143,13 @@ def vehicle_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """First append of the vehicle fact into an empty target."""
     t = SourceTables(spark, root)
     target = KeyRangeTable(spark, new_work_dir(spark, "vehicle_fact") + "/fact", "application_id", FACT_DDL)
-    return vehicle_append(t, target)
+    return vehicle_append(t, target)["target"]
 
 
 def fact_revenue_inflation(spark: SparkSession, root: str) -> DataFrame:
     """How much summing the vehicle fact overstates revenue, per service."""
     t = SourceTables(spark, root)
-    fact = vehicle_fact_append(spark, root)
-    return revenue_inflation(fact, t.vouchers)
+    return revenue_inflation(fact_rows(t), t.vouchers)
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

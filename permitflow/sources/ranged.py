@@ -49,13 +49,23 @@ class KeyRangeTable:
         self.full_staging = self.path + "__full"
         self.layout = self.path + "__width"
         self.touched = self.path + "__touched"
+        self.checked = self.path + "__checked"
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path + "/_SUCCESS")
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, **options: str) -> DataFrame:
         return (self.spark.read.schema(f"{self.schema}, {PLACEHOLDER} boolean, {RANGE} bigint")
-                .option("basePath", self.path).parquet(self.path).where(f"{PLACEHOLDER} is null").drop(PLACEHOLDER))
+                .options(basePath=self.path, **options).parquet(self.path)
+                .where(f"{PLACEHOLDER} is null").drop(PLACEHOLDER))
+
+    def _stored_in(self, ranges: DataFrame) -> DataFrame:
+        """The stored rows of some ranges."""
+        lo, hi = ranges.agg(F.min(RANGE), F.max(RANGE)).first()
+        # The bounds prune partitions when the read is planned, the join prunes
+        # those in between as it runs.  Ranges are few: one for millions of rows.
+        within = F.lit(False) if lo is None else F.col(RANGE).between(lo, hi)
+        return self._stored().where(within).join(F.broadcast(ranges), RANGE, "left_semi").select(*self._columns())
 
     def read(self) -> DataFrame | None:
         """Current content without the range column; ``initial`` (or ``None``) before the first write."""
@@ -68,6 +78,19 @@ class KeyRangeTable:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
+    def mark_checked(self) -> None:
+        """Remember that the content as it is now passed its checks."""
+        self.spark.range(1).write.mode("overwrite").parquet(self.checked)
+
+    def read_unchecked(self) -> DataFrame:
+        """The content of the ranges with files written since ``mark_checked``, by whatever job; all if it never ran."""
+        current = self.read_or_empty()
+        if not self.exists() or not path_exists(self.spark, self.checked + "/_SUCCESS"):
+            return current
+        marked = F.max("_metadata.file_modification_time").cast("string")
+        since = self.spark.read.parquet(self.checked).select(marked).first()[0]
+        return self._stored_in(self._stored(modifiedAfter=since).select(RANGE).distinct())
+
     # -------------------------------------------------------------- writing
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
@@ -127,14 +150,9 @@ class KeyRangeTable:
         staged_batch = self.spark.read.schema(self.schema).parquet(batch_path)
         self._with_range(staged_batch).select(RANGE).distinct().write.mode("overwrite").parquet(self.touched)
         touched = self.spark.read.parquet(self.touched)
-        lo, hi = touched.agg(F.min(RANGE), F.max(RANGE)).first()
-        if lo is None:
+        if touched.isEmpty():
             return self.read()
-        # The bounds prune partitions when the read is planned, the join prunes
-        # those in between as it runs.  Ranges are few: one for millions of rows.
-        within = F.col(RANGE).between(lo, hi)
-        stored = self._stored().where(within).join(F.broadcast(touched), RANGE, "left_semi")
-        self._stage(combine(stored.select(*self._columns()), staged_batch))
+        self._stage(combine(self._stored_in(touched), staged_batch))
         self._publish(full=False)
         return self.read()
 

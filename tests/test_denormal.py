@@ -54,8 +54,11 @@ def test_history_repair_is_idempotent(spark):
 def test_vehicle_append_past_mark_adds_nothing_on_rerun(spark, scratch):
     t = SourceTables(spark, data_root("sf0.01"))
     target = KeyRangeTable(spark, scratch + "/vehicle", "application_id", vehicle_fact.FACT_DDL)
-    first = vehicle_fact.vehicle_append(t, target).count()
-    assert vehicle_fact.vehicle_append(t, target).count() == first
+    first = vehicle_fact.vehicle_append(t, target)
+    rows = first["target"].count()
+    assert first["audit"].first()["loaded"] == rows > 0
+    again = vehicle_fact.vehicle_append(t, target)
+    assert again["audit"].first()["loaded"] == 0 and again["target"].count() == rows
 
 
 def test_current_state_rejects_partition_candidates(spark, scratch):
@@ -119,3 +122,17 @@ def test_history_sync_repairs_duplicates_in_every_range(spark, scratch):
     expected = clean.count()
     target.replace(clean.unionByName(clean))
     assert history_fact.history_sync(t, target)["target"].count() == expected
+
+
+def test_history_sync_checks_only_ranges_written_since(spark, scratch):
+    t = SourceTables(spark, data_root("sf0.001"))
+    target = KeyRangeTable(spark, scratch + "/fact", "application_id", history_fact.FACT_DDL, width=50)
+    rows = history_fact.history_sync(t, target)["target"]
+    total = rows.count()
+    assert target.read_unchecked().count() == 0
+    last = rows.where(rows.application_id == rows.agg({"application_id": "max"}).first()[0])
+    target.merge(last, lambda stored, batch: stored.unionByName(batch))  # repeats keys in one range
+    unchecked = target.read_unchecked()
+    assert 0 < unchecked.count() < total
+    assert "PartitionFilters: [isnotnull(key_range" in unchecked._jdf.queryExecution().executedPlan().toString()
+    assert history_fact.history_sync(t, target)["target"].count() == total

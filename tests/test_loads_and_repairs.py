@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from permitflow.plans import chunked_copy, current_state, driving_mirror, mirror_repair
 from permitflow.functions.text import escape_text, unescape_text
 from permitflow.operators.load import upsert
+from permitflow.operators.quality import count_changes
 from permitflow.plans.history_fact import FACT_DDL
+from permitflow.sources.counted import CountedTable
 from permitflow.sources.growing import GrowingTable
 from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables, table_path
@@ -136,3 +138,28 @@ def test_next_steps_do_not_depend_on_order_restarts_or_copies(spark, scratch):
         found = next_step.follow_payments(spark, scratch + "/vouchers", scratch + "/application_histories", target,
                                           scratch + "/checkpoint", max_files_per_trigger=1)
     assert_query_matches(found, duck(root), next_step.PAYMENT_NEXT_STEP_SQL)
+
+
+def test_changes_are_counted_by_key(spark):
+    nan = float("nan")
+    schema = "id bigint, day int, x double, y string"
+    old = [(1, 1, nan, None), (1, None, 1.0, "a"), (2, 1, 1.0, "a"), (3, 1, 1.0, "a"), (4, 1, 1.0, "a"), (4, 1, 1.0, "a")]
+    new = [(1, 1, nan, None), (1, None, 1.0, None), (2, 1, 1.0, "a"), (None, 1, 1.0, "a"), (4, 1, 1.0, "a")]
+    before, after = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    assert count_changes(before, after, ["id", "day"]).first()[:] == (1, 2, 1)
+    assert count_changes(before, before, ["id", "day"]).first()[:] == (0, 0, 0)
+    assert count_changes(before.limit(0), after, ["id", "day"]).first()[:] == (5, 0, 0)
+
+
+def test_a_counted_table_adds_up_its_loads(spark, scratch):
+    def load(ids, x):
+        table.merge(spark.createDataFrame([(i, x) for i in ids], table.schema), lambda old, new: upsert(old, new, ["id"]))
+        return table.changes
+
+    taken_over = spark.createDataFrame([(1, "a"), (2, "a")], "id bigint, x string")
+    table = CountedTable(spark, scratch + "/t", "id", "id bigint, x string", width=10, initial=taken_over, row_key=["id"])
+    assert load([2, 3], "b") == {"inserted": 1, "updated": 1, "removed": 0}
+    assert load([3, 50], "b") == {"inserted": 2, "updated": 1, "removed": 0}
+    assert load([], "b") == {"inserted": 2, "updated": 1, "removed": 0}
+    table.replace(table.read().where("id > 1"))
+    assert table.changes == {"inserted": 2, "updated": 1, "removed": 1}
