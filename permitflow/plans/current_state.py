@@ -240,7 +240,7 @@ def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
     row's 1-based position with a few of its columns."""
     state = application_current_state(spark, root)
     path = new_work_dir(spark, "ordered_extract") + "/current_state"
-    positioned = write_ordered(state, KEY, path)
+    positioned = write_ordered(state, KEY, path, state.count())
     return positioned.select(KEY, "position", "status_id", "total_amount")
 
 

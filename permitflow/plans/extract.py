@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 # monotonically_increasing_id() holds the partition above this bit and the row number below.
 ROW_BITS = 33
+# Rows that a partition sorts at most, on average.
+PARTITION_ROWS = 5_000_000
 
 
-def write_ordered(df: DataFrame, keys: str | list[str], path: str) -> DataFrame:
+def write_ordered(df: DataFrame, keys: str | list[str], path: str, rows: int) -> DataFrame:
     """Write ``df`` in ascending ``keys`` order and return it read back with a
-    1-based ``position`` column.  Adaptive execution sizes the partitions."""
+    1-based ``position`` column.
+
+    ``rows`` is how many rows it has at most.  Adaptive execution merges small
+    partitions but splits none here, so where the session's number of shuffle
+    partitions is too low for them, a higher one is set."""
     keys = [keys] if isinstance(keys, str) else keys
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    needed = -(-rows // PARTITION_ROWS)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(*([needed] if needed > usual else []), *keys).sortWithinPartitions(*keys)
     ordered.withColumn("__row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     written = df.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__row", ROW_BITS))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

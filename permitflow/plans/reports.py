@@ -185,7 +185,7 @@ def late_history_rows(spark: SparkSession, root: str, rows_per_bucket: int = 2_0
     """
     t = SourceTables(spark, root)
     h = distinct_by_id(t.application_histories.select("id", "application_id", "created_at"))
-    h = write_ordered(h, "id", new_work_dir(spark, "late_history") + "/ordered")
+    h = write_ordered(h, "id", new_work_dir(spark, "late_history") + "/ordered", t.application_histories.count())
     h = h.withColumn("bucket", F.floor(F.col("position") / rows_per_bucket))
     per_bucket = h.groupBy("bucket").agg(F.max("created_at").alias("bucket_max"))
     before = per_bucket.select("bucket", F.max("bucket_max").over(

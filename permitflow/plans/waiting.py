@@ -23,14 +23,14 @@ def stays(histories: DataFrame) -> DataFrame:
         "MICROSECOND", F.col("created_at"), F.lead("created_at").over(order)).alias("micros"))
 
 
-def waiting_times(steps: DataFrame, path: str) -> DataFrame:
+def waiting_times(steps: DataFrame, path: str, rows: int) -> DataFrame:
     """Per status: finished stays, their mean, median and 90th percentile in days, and
     the applications that are still there.
 
     The percentiles are exact.  The stays are written to ``path`` in order of
     status and duration, so each percentile is the row at a known position and
-    no task has to hold all durations of a common status."""
-    placed = write_ordered(steps, ["status_id", "micros", "id"], path)
+    no task has to hold all durations of a common status.  ``rows`` is the number of steps, or more."""
+    placed = write_ordered(steps, ["status_id", "micros", "id"], path, rows)
     # Unfinished stays sort first, so the longest one has the status's last position.
     sums = placed.groupBy(F.col("status_id").alias("status")).agg(
         F.count("micros").alias("stays"), F.avg("micros").alias("mean"),
@@ -48,7 +48,8 @@ def waiting_times(steps: DataFrame, path: str) -> DataFrame:
 def status_waiting_times(spark: SparkSession, root: str) -> DataFrame:
     """Waiting times per status, to find where applications pile up."""
     t = SourceTables(spark, root)
-    times = waiting_times(stays(t.application_histories), new_work_dir(spark, "waiting_times") + "/stays")
+    times = waiting_times(stays(t.application_histories), new_work_dir(spark, "waiting_times") + "/stays",
+                          t.application_histories.count())
     return join_lookup(times, t.statuses, "status_id", "id", {"status_title": "title"}).select(
         "status_id", "status_title", "stays", "avg_days", "median_days", "p90_days", "last_here")
 

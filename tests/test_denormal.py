@@ -8,7 +8,7 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
-from permitflow.plans import current_state, history_fact, vehicle_fact
+from permitflow.plans import current_state, extract, history_fact, vehicle_fact
 from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SourceTables
 from tests.compare import assert_query_matches, rows_of
@@ -96,7 +96,7 @@ def test_ordered_extract_files_ascend(spark):
     import tempfile
     path = tempfile.mkdtemp(prefix="permitflow-extract-") + "/out"
     from permitflow.plans.extract import write_ordered
-    positioned = write_ordered(state, "application_id", path)
+    positioned = write_ordered(state, "application_id", path, state.count())
     ids = []
     for f in sorted(glob.glob(path + "/part-*.parquet")):
         ids.extend(pq.read_table(f, columns=["application_id"]).column(0).to_pylist())
@@ -136,3 +136,11 @@ def test_history_sync_checks_only_ranges_written_since(spark, scratch):
     assert 0 < unchecked.count() < total
     assert "PartitionFilters: [isnotnull(key_range" in unchecked._jdf.queryExecution().executedPlan().toString()
     assert history_fact.history_sync(t, target)["target"].count() == total
+
+
+def test_ordered_writes_grow_with_their_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(extract, "PARTITION_ROWS", 50)
+    rows = spark.range(1000).selectExpr("999 - id as id")
+    placed = extract.write_ordered(rows, "id", scratch + "/out", 1000)
+    assert 15 <= len(glob.glob(scratch + "/out/part-*.parquet")) <= 20  # more than the session's 8
+    assert placed.where("position != id + 1").isEmpty() and placed.count() == 1000

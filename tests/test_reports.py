@@ -51,7 +51,7 @@ def test_waiting_times_of_few_stays(spark, scratch):
     # Ten stays of 1 to 10 days in status 1, one of them still open in status 2.
     day = waiting.MICROS_PER_DAY
     rows = [(i, 1, i * day) for i in range(1, 11)] + [(11, 2, None)]
-    out = waiting.waiting_times(spark.createDataFrame(rows, "id bigint, status_id int, micros bigint"), scratch + "/s")
+    out = waiting.waiting_times(spark.createDataFrame(rows, "id bigint, status_id int, micros bigint"), scratch + "/s", len(rows))
     assert sorted(tuple(r) for r in out.collect()) == [(1, 10, 5.5, 5.5, 9.0, 0), (2, 0, None, None, None, 1)]
 
 
