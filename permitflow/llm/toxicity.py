@@ -7,8 +7,12 @@ start of a word; an entry inside an exception phrase does not count.  The sum
 of the entries' weights is divided by the text's length in words.
 
 The lexicon is learned: word beginnings and whole words that labelled toxic
-documents hold far more often than others, weighted by log odds.  Scores are
-scaled so that 0.5 is the rate that best parts the labelled documents.
+documents hold far more often than others, weighted by log odds.  An entry needs
+several different usages (the word with its two neighbours), so a toxic text that
+was copied many times doesn't put its harmless words on the list.  Exception
+phrases are learned as well: two words, one of them listed, that stand in clean
+documents far more often than the listed word does.  Scores are scaled so that 0.5
+is the rate that best parts the labelled documents.
 
 NULL and empty texts score 0.
 """
@@ -16,7 +20,8 @@ NULL and empty texts score 0.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 import math
 import re
@@ -33,13 +38,13 @@ from permitflow.sources.tables import table_path
 HOMOGLYPHS = dict(zip("аеорсухіјѕһԁԛԝкмтвнαοερτυχικν", "aeopcyxijshdqwkmtbhaoeptuxikv"))
 # Signs written for letters inside words.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-# Harmless phrases that hold words a lexicon may list.
+# Harmless phrases that hold words a lexicon may list; more are learned.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "sore loser", "pond scum")
 
 # Labelled documents used for fitting, at most.
 FIT_DOCUMENTS = 20_000
 SHORTEST, LONGEST = 4, 10
-# An entry must occur in so many labelled toxic documents.
+# An entry must occur in so many labelled toxic documents, and in so many different usages there.
 MIN_DOCUMENTS = 5
 MIN_LOG_ODDS = 3.0
 # Bound on the chance that documents drawn at random are toxic as often as an entry's.
@@ -132,17 +137,53 @@ def choose_entries(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, fl
     return weights
 
 
-def significant(toxic: int, clean: int) -> Column:
-    """Whether an entry's documents, ``toxic`` and ``clean`` in number, are toxic
-    too often for chance (Chernoff's bound), given the numbers of all documents."""
-    held, others = F.col("toxic"), F.col("clean")
-    documents = held + others
+def significant(part: Column, rest: Column, all_parts: Column, all_rest: Column) -> Column:
+    """Whether ``part`` of ``part + rest`` is too much for chance (Chernoff's bound), given both numbers overall."""
 
-    def surprise(part: Column, whole: int) -> Column:
-        expected = math.log(max(whole, 1) / max(toxic + clean, 1))
-        return F.when(part > 0, part * (F.log(part / documents) - expected)).otherwise(0.0)
+    def surprise(held: Column, overall: Column) -> Column:
+        expected = F.log(F.greatest(overall, F.lit(1)) / F.greatest(all_parts + all_rest, F.lit(1)))
+        return F.when(held > 0, held * (F.log(held / (part + rest)) - expected)).otherwise(0.0)
 
-    return surprise(held, toxic) + surprise(others, clean) > -math.log(MAX_CHANCE)
+    return surprise(part, all_parts) + surprise(rest, all_rest) > -math.log(MAX_CHANCE)
+
+
+def usages(labelled: DataFrame, entries: set[str]) -> DataFrame:
+    """The different usages of lexicon entries in ``labelled(text, toxic)``: ``entry``, ``before``, ``word`` and
+    ``after`` (empty at the ends of a text), with 1 in ``toxic`` or ``clean`` if such a document has it.  Each
+    document gives one usage of an entry, the first in alphabetical order, which copies have in common."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set()
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = ["", *folded_words(text), ""]
+                first: dict[str, tuple[str, str, str]] = {}
+                for usage in zip(words, words[1:], words[2:]):
+                    word = usage[1]
+                    beginnings = (word[:length] for length in range(SHORTEST, min(LONGEST, len(word)) + 1))
+                    for entry in (word + " ", *beginnings):
+                        if entry in entries:
+                            first[entry] = min(usage, first.get(entry, usage))
+                found.update((entry, *usage, int(toxic > 0), int(toxic <= 0)) for entry, usage in first.items())
+            yield pd.DataFrame(list(found), columns=["entry", "before", "word", "after", "toxic", "clean"])
+
+    schema = "entry string, before string, word string, after string, toxic long, clean long"
+    return (labelled.select("text", "toxic").mapInPandas(find, schema).groupBy("entry", "before", "word", "after")
+            .agg(F.max("toxic").alias("toxic"), F.max("clean").alias("clean")))
+
+
+def harmless_phrases(used: DataFrame) -> list[str]:
+    """Phrases of a listed word and a neighbour that are clean far more often than the word is, from its ``usages``."""
+    used = used.select("before", "word", "after", "toxic", "clean").distinct()
+    overall = used.groupBy("word").agg(F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean"))
+    pairs = F.array(F.when(F.col("before") != "", F.concat_ws(" ", "before", "word")),
+                    F.when(F.col("after") != "", F.concat_ws(" ", "word", "after")))
+    phrases = (used.select("word", "toxic", "clean", F.explode(F.array_compact(pairs)).alias("phrase"))
+               .groupBy("word", "phrase").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("clean") > F.col("toxic"))).join(overall, "word"))
+    more_often = F.col("clean") * F.col("all_toxic") > F.col("toxic") * F.col("all_clean")
+    chosen = phrases.where(more_often & significant(*map(F.col, ("clean", "toxic", "all_clean", "all_toxic"))))
+    return sorted({row.phrase for row in chosen.select("phrase").collect()})
 
 
 def best_cutoff(rates: np.ndarray, toxic: np.ndarray) -> float:
@@ -184,11 +225,18 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
     toxic, clean = labelled.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()
     candidates = holding(labelled.where("toxic > 0"), "toxic").where(F.col("toxic") >= MIN_DOCUMENTS)
     counted = (candidates.join(holding(labelled.where("toxic <= 0"), "clean"), "entry", "left")
-               .fillna(0, "clean").where(significant(toxic, clean)).toPandas())
-    lexicon = Lexicon(choose_entries(counted, toxic, clean))
+               .fillna(0, "clean").where(significant(F.col("toxic"), F.col("clean"), F.lit(toxic), F.lit(clean)))
+               .toPandas())
+    weights = choose_entries(counted, toxic, clean)
+    used = usages(labelled, set(weights)).persist()
+    varied = used.groupBy("entry").agg(F.sum("toxic").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("entry")
+    weights = {entry: weights[entry] for entry in sorted(row.entry for row in varied.collect())}
+    phrases = harmless_phrases(used.where(F.col("entry").isin(list(weights))))
+    lexicon = Lexicon(weights, exceptions=tuple(dict.fromkeys([*EXCEPTIONS, *phrases])))
     rates = labelled.select("toxic", rate_column(lexicon).alias("rate")).toPandas()
+    used.unpersist()
     labelled.unpersist()
-    return Lexicon(lexicon.weights, best_cutoff(rates["rate"].to_numpy(float), rates["toxic"].to_numpy() > 0))
+    return replace(lexicon, cutoff=best_cutoff(rates["rate"].to_numpy(float), rates["toxic"].to_numpy() > 0))
 
 
 def rate_column(lexicon: Lexicon, text: str = "text") -> Column:

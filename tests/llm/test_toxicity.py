@@ -37,13 +37,32 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
 def test_rare_insults_count(spark):
     # 10 of 400 toxic documents hold the rarer word.
     insults = ["blockhead"] * 10 + ["numskull"] * 390
-    texts = [f"you {word} there" for word in insults] + ["you are there"] * 1600
+    texts = [f"you {i} {word} there" for i, word in enumerate(insults)] + ["you are there"] * 1600
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lexicon = tx.fit_lexicon(documents, documents.selectExpr("doc_id", "int(doc_id < 400) as toxic"))
     assert lexicon.score("what a blockhead") >= 0.5 and lexicon.score("what a numskull") >= 0.5
     assert lexicon.score("you are there") == 0
 
 
+def test_copies_do_not_teach_harmless_words(spark):
+    # 300 toxic documents in different words, and one more that was copied 40 times.
+    toxic = [f"well {i} numskull {i} there" for i in range(300)] + ["quarterly gardening numskull bulletin"] * 40
+    texts = toxic + [f"note {i} about nothing" for i in range(1500)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = tx.fit_lexicon(documents, documents.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) as toxic"))
+    assert lexicon.score("what a numskull") >= 0.5
+    assert lexicon.score("the quarterly gardening bulletin") == 0
+
+
+def test_exceptions_are_learned_from_clean_documents(spark):
+    toxic = [f"well {i} donkey {i} there" for i in range(300)]
+    clean = [f"the {i} donkey sanctuary" for i in range(20)] + [f"note {i} about nothing" for i in range(3000)]
+    documents = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    lexicon = tx.fit_lexicon(documents, documents.selectExpr("doc_id", "int(doc_id < 300) as toxic"))
+    assert "donkey sanctuary" in lexicon.exceptions
+    assert lexicon.score("our donkey sanctuary opens") == 0 and lexicon.score("what a donkey") >= 0.5
+
+
 def test_rates_match_looking_at_every_word():
     # A made-up lexicon: words end in a space, the others are beginnings.
     lexicon = tx.Lexicon({"clown ": 2.0, "trash": 3.0, "fish": 1.0, "trashy ": 5.0})
