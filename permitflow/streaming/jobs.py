@@ -16,7 +16,7 @@ from permitflow.session import new_work_dir
 from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import SCHEMAS, SourceTables, table_path
 from permitflow.streaming.sinks import Ledger, RangeUpsertSink
-from permitflow.streaming.sources import stream_table
+from permitflow.streaming.sources import delivered_once, stream_table
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
@@ -54,7 +54,7 @@ def change_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 def collect_history(spark: SparkSession, source_path: str, ledger: Ledger, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     stream = stream_table(spark, source_path, SCHEMAS["application_histories"], max_files_per_trigger)
-    run_stream(stream, ledger.sink(), checkpoint)
+    run_stream(delivered_once(stream, "id"), ledger.sink(), checkpoint)
 
 
 def current_status(history: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def history_stream_current_status(spark: SparkSession, root: str) -> DataFrame:
     """Current status per application from the streamed history feed."""
     t = SourceTables(spark, root)
     work = new_work_dir(spark, "history_stream")
-    ledger = Ledger(spark, work + "/ledger", "id")
+    ledger = Ledger(spark, work + "/ledger")
     collect_history(spark, table_path(root, "application_histories"), ledger, work + "/checkpoint")
     return current_status(ledger.read().drop("batch"), t.statuses)
 
@@ -87,8 +87,8 @@ def history_stream_current_status(spark: SparkSession, root: str) -> DataFrame:
 def collect_paid_vouchers(spark: SparkSession, source_path: str, ledger: Ledger, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
     stream = stream_table(spark, source_path, SCHEMAS["vouchers"], max_files_per_trigger)
-    run_stream(filter_paid(stream).select("id", "application_id", "payment_date", "total_amount"),
-               ledger.sink(), checkpoint)
+    paid = filter_paid(stream).select("id", "application_id", "payment_date", "total_amount")
+    run_stream(delivered_once(paid, "id"), ledger.sink(), checkpoint)
 
 
 def daily_collections(paid: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def daily_collections(paid: DataFrame) -> DataFrame:
 def paid_voucher_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily paid collections from the streamed voucher feed."""
     work = new_work_dir(spark, "voucher_stream")
-    ledger = Ledger(spark, work + "/ledger", "id")
+    ledger = Ledger(spark, work + "/ledger")
     collect_paid_vouchers(spark, table_path(root, "vouchers"), ledger, work + "/checkpoint")
     return daily_collections(ledger.read().drop("batch"))
 

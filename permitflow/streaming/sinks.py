@@ -1,9 +1,9 @@
 """Idempotent micro-batch sinks.
 
 ``foreachBatch`` is at-least-once: after a failure a batch may run again with
-the same id.  The ledger derives a batch's rows only from earlier batches and
-overwrites the folder named after the batch id; the upsert sink's merge is
-idempotent (newest row per key wins), so a replay rewrites the same result.
+the same id.  The ledger overwrites the folder named after the batch id; the
+upsert sink's merge is idempotent (newest row per key wins), so a replay
+rewrites the same result.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.operators.dedup import keep_last
-from permitflow.operators.load import insert_if_absent
 from permitflow.sources.ranged import KeyRangeTable
 from permitflow.sources.tables import list_names, path_exists
 
 
 class Ledger:
-    """Append-only set of rows unique by ``key``, stored as one folder per
-    micro-batch (``batch=<id>``).  A batch stores only keys no earlier batch
-    holds, so redelivered rows are kept once."""
+    """Append-only rows, stored as one folder per micro-batch (``batch=<id>``).
+    Writing a batch reads no earlier one; to keep redelivered rows once, pass
+    the stream through ``delivered_once`` first."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
 
     def read(self) -> DataFrame | None:
         """All finished batches; a batch that stopped while writing is not one."""
@@ -38,15 +36,7 @@ class Ledger:
         return self.spark.read.option("basePath", self.path).parquet(*finished) if finished else None
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates([self.key])
-        stored = self.read()
-        if stored is not None:
-            # Ids mostly grow with time: the batch's bounds let Parquet statistics skip older files.
-            lo, hi = batch.agg(F.min(self.key), F.max(self.key)).first()
-            near = F.lit(True) if lo is None else F.col(self.key).between(lo, hi) | F.col(self.key).isNull()
-            seen = stored.where((F.col("batch") < batch_id) & near).select(*fresh.columns)
-            fresh = insert_if_absent(seen, fresh, [self.key])[1]
-        fresh.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def sink(self) -> Callable[[DataFrame, int], None]:
         return lambda df, batch_id: self.add(df, batch_id)

@@ -51,7 +51,7 @@ def test_history_stream_is_independent_of_batches_and_restarts(spark, scratch):
     root = data_root("odd")
     feed = scratch + "/feed"
     _split(table_path(root, "application_histories"), feed, 4, redeliver=True)
-    ledger = Ledger(spark, scratch + "/ledger", "id")
+    ledger = Ledger(spark, scratch + "/ledger")
     # First run sees two files, one per micro-batch, then stops.
     import os
     hidden = [f for f in sorted(os.listdir(feed))[2:]]
@@ -85,7 +85,7 @@ def test_voucher_stream_counts_redelivered_rows_once(spark, scratch):
     root = data_root("odd")
     feed = scratch + "/feed"
     _split(table_path(root, "vouchers"), feed, 3, redeliver=True)
-    ledger = Ledger(spark, scratch + "/ledger", "id")
+    ledger = Ledger(spark, scratch + "/ledger")
     jobs.collect_paid_vouchers(spark, feed, ledger, scratch + "/ck", max_files_per_trigger=1)
     assert_query_matches(jobs.daily_collections(ledger.read().drop("batch")), duck(root),
                          jobs.PAID_VOUCHER_STREAM_DAILY_SQL)
@@ -101,19 +101,32 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
     once = rows_of(target.read())
     sink(batch, 0)
     assert sorted(once, key=str) == sorted(rows_of(target.read()), key=str)
-    ledger = Ledger(spark, scratch + "/ledger", "id")
+    ledger = Ledger(spark, scratch + "/ledger")
     ledger.add(t.vouchers, 0)
     ledger.add(t.vouchers, 0)
-    ledger.add(t.vouchers, 1)
-    assert ledger.read().count() == t.vouchers.select("id").distinct().count()
+    assert ledger.read().count() == t.vouchers.count()
+
+
+def test_redelivered_rows_are_known_without_earlier_batches(spark, scratch):
+    """The second run writes to a new ledger, so only the stream's own state can tell which rows came before."""
+    feed = scratch + "/feed"
+    histories = SourceTables(spark, data_root("sf0.01")).application_histories
+    first = histories.where("id % 3 != 0")
+    first.write.parquet(feed)
+    jobs.collect_history(spark, feed, Ledger(spark, scratch + "/first"), scratch + "/ck")
+    histories.write.mode("append").parquet(feed)
+    later = Ledger(spark, scratch + "/later")
+    jobs.collect_history(spark, feed, later, scratch + "/ck")
+    fresh = histories.where("id % 3 = 0").select("id").distinct()
+    assert_same_rows(rows_of(later.read().select("id")), rows_of(fresh))
 
 
 def test_ledger_restarts_after_an_unfinished_first_batch(spark, scratch):
     import os
     os.makedirs(scratch + "/ledger/batch=0/_temporary")
-    ledger = Ledger(spark, scratch + "/ledger", "id")
-    rows = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    ledger = Ledger(spark, scratch + "/ledger")
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     assert ledger.read() is None
-    ledger.add(rows, 0)
-    ledger.add(rows, 1)
-    assert ledger.read().count() == 2
+    ledger.add(rows.where("id < 3"), 0)
+    ledger.add(rows.where("id = 3"), 1)
+    assert_same_rows(rows_of(ledger.read().select("id")), rows_of(rows))
