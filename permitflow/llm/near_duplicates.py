@@ -92,7 +92,9 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     once = (here == F.col("deleted")) | ((here == 0) & F.col("is_first"))
     earlier = [(F.col("segment") <= i) | (F.bit_count(differing.bitwiseAND(F.lit(masks[i]))) > 1)
                for i in range(count - 1)]
-    return (left.join(right, ["deleted", "rest"])
+    # The planner sizes a side by its fingerprints, not by their many signatures,
+    # and would send all of them to every executor by way of the driver.
+    return (left.join(right.hint("merge"), ["deleted", "rest"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
                    & reduce(Column.__and__, earlier, once))
             .select("a", "b"))

@@ -64,6 +64,12 @@ def test_pairs_are_complete_and_unique(spark):
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_signatures_are_joined_by_shuffle_however_few_the_fingerprints(spark, capsys):
+    nd.close_pairs(spark.range(1000).toDF("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark, odd_documents, no_documents):
     kept = nd.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
