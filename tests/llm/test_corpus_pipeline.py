@@ -24,3 +24,14 @@ def test_quality_stage_takes_odd_rows_and_any_column_names(spark, odd_documents,
         kept = corpus_pipeline.drop_low_quality(spark, documents, corpus)
         assert kept.columns == odd.columns
         assert all(row.kept == "mine" and row.text for row in kept.collect())
+
+
+def test_near_duplicate_stage_broadcasts_only_small_tables(spark, scratch, corpus):
+    docs = spark.read.parquet(table_path(corpus, "documents"))
+    usual = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4MB")
+    try:
+        corpus_pipeline.drop_near_duplicates(spark, docs, corpus).write.parquet(f"{scratch}/kept")
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", usual)
+    assert 0 < spark.read.parquet(f"{scratch}/kept").count() < docs.count()
