@@ -86,16 +86,23 @@ def upsert_summary(target: DataFrame, summary: DataFrame, dims: Sequence[str]) -
     return upsert(target, summary, dims)
 
 
+def reject_reason(rules: Sequence[tuple[str, Column]]) -> Column:
+    """The reason a row is rejected for, NULL for a good row.
+
+    ``rules`` are ``(reason, violated)`` pairs checked in order; a row takes the
+    reason of the first rule it violates."""
+    reason = F.lit(None).cast("string")
+    for name, violated in reversed(rules):
+        reason = F.when(violated, F.lit(name)).otherwise(reason)
+    return reason
+
+
 def load_with_rejects(batch: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Split a batch into good rows and rejects instead of failing it.
 
-    ``rules`` are ``(reason, violated)`` pairs checked in order; a row takes the
-    reason of the first rule it violates.  Good rows plus rejects equal the
-    batch, with no overlap."""
-    reason = None
-    for name, violated in rules:
-        reason = F.when(violated, F.lit(name)) if reason is None else reason.when(violated, F.lit(name))
-    tagged = batch.withColumn("__reason", reason if reason is not None else F.lit(None).cast("string"))
+    Rejects carry the ``reject_reason`` of ``rules``.  Good rows plus rejects
+    equal the batch, with no overlap."""
+    tagged = batch.withColumn("__reason", reject_reason(rules))
     good = tagged.where(F.col("__reason").isNull()).drop("__reason")
     rejects = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     return good, rejects

@@ -61,11 +61,16 @@ def _range_start(key: str, width: int) -> Column:
     return (F.floor(F.col(key) / width) * width).alias("range_start")
 
 
+def _row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the values of ``columns``."""
+    # Hashes skip NULLs, so each value is hashed with whether it is one.
+    return F.xxhash64(F.lit(0), *[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
 def range_checksums(rows: DataFrame, key: str, width: int) -> DataFrame:
     """``range_start, rows, low, high`` per range of ``width`` keys: the number of rows and two sums over hashes of
     their values, equal for equal rows in any order."""
-    # Hashes skip NULLs, so each value is hashed with whether it is one.
-    values = F.xxhash64(*[part for c in rows.columns for part in (F.col(c), F.col(c).isNull())])
+    values = _row_hash(rows.columns)
     return rows.groupBy(_range_start(key, width)).agg(
         F.count("*").alias("rows"), F.bit_xor(values).alias("low"),
         F.sum(F.pmod(F.xxhash64(values), F.lit(2 ** 31))).alias("high"))
@@ -100,19 +105,24 @@ def differing_rows(source: DataFrame, mirror: DataFrame, key: str, width: int, r
 def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many keys (NULLs equal) were ``inserted``, ``updated`` and ``removed`` between two states of a table.
 
-    A key is updated if its other values differ; NULLs are equal, and so are NaNs.  Of a key's repeated rows, their
-    number and the smallest and largest are compared, which takes no more memory for a hot key than for any other."""
-    # The constant keeps the struct whole where every column is part of the key.
-    values = F.struct(F.lit(0), *[c for c in before.columns if c not in keys])
-
-    def states(rows: DataFrame, name: str) -> DataFrame:
-        return (rows.groupBy(*[F.col(c).alias(f"key_{i}") for i, c in enumerate(keys)])
-                .agg(F.struct(F.count("*"), F.min(values), F.max(values)).alias(name)))
-
-    same_key = [F.col(f"o.key_{i}").eqNullSafe(F.col(f"n.key_{i}")) for i in range(len(keys))]
-    both = states(before, "old").alias("o").join(states(after, "new").alias("n"), same_key, "full_outer")
-    return both.select(F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new"))
-                       .alias("updated"), F.count_if(F.col("new").isNull()).alias("removed"))
+    A key is updated if its other values differ; NULLs are equal, and so are NaNs.  Repeated rows of a key are compared
+    as a whole, in any order.  Both states are grouped together, and of the values only hashes are shuffled."""
+    columns = [*keys, *[c for c in before.columns if c not in keys]]
+    names = [f"column_{i}" for i in range(len(columns))]
+    # The union gives both sides the same types, so equal values have equal hashes.
+    both = (before.select(*columns).toDF(*names).withColumn("change", F.lit(-1))
+            .union(after.select(*columns).toDF(*names).withColumn("change", F.lit(1))))
+    key_names = names[:len(keys)]
+    hashed = both.select(*key_names, "change", _row_hash(names[len(keys):]).alias("hash"))
+    # Equal rows cancel out in both sums: one holds all bits of the hash, the other tells how often a row occurs.
+    states = hashed.groupBy(*key_names).agg(
+        F.count_if(F.col("change") < 0).alias("old"), F.count_if(F.col("change") > 0).alias("new"),
+        F.bit_xor("hash").alias("bits"),
+        F.sum(F.col("change") * F.pmod(F.xxhash64("hash"), F.lit(2 ** 31))).alias("balance"))
+    same = (F.col("old") == F.col("new")) & (F.col("bits") == 0) & (F.col("balance") == 0)
+    return states.select(F.count_if(F.col("old") == 0).alias("inserted"),
+                         F.count_if((F.col("old") > 0) & (F.col("new") > 0) & ~same).alias("updated"),
+                         F.count_if(F.col("new") == 0).alias("removed"))
 
 
 def load_audit(spark: SparkSession, before: int, extracted: int, loaded: int, after: int,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from permitflow.functions.columns import age_years, decode_gender, to_day
 from permitflow.operators.incremental import delta_by_timestamp, read_saved_mark, rows_of_keys, save_mark
 from permitflow.operators.joins import join_latest, join_lookup
-from permitflow.operators.load import batches, load_with_rejects, upsert
+from permitflow.operators.load import batches, load_with_rejects, reject_reason, upsert
 from permitflow.operators.quality import load_audit
 from permitflow.operators.transform import align_to_schema, blank_to_null, typed_null
 from permitflow.plans.extract import write_ordered
@@ -116,10 +116,8 @@ def current_state_sync(spark: SparkSession, root: str, target: KeyRangeTable, st
     candidates = candidate_rows(pending, *children, read_optional(spark, root, "statuses"), as_of)
     # Candidates are computed once: written with their reject reason, then
     # read back as good rows and rejects (which also cuts the lineage).
-    good, rejects = split_rejects(candidates)
     staged_path = rejects_path.rstrip("/") + "-staged"
-    good.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects).write.mode("overwrite") \
-        .parquet(staged_path)
+    candidates.withColumn("reason", reject_reason(reject_rules())).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     counts = staged.agg(F.count_if(F.col("reason").isNull()).alias("good"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected"),

@@ -151,6 +151,21 @@ def test_changes_are_counted_by_key(spark):
     assert count_changes(before.limit(0), after, ["id", "day"]).first()[:] == (5, 0, 0)
 
 
+def test_repeated_rows_of_a_key_are_compared_as_a_whole(spark):
+    def table(*values):
+        return spark.createDataFrame([(1, v) for v in values], "id bigint, x string")
+
+    for old, new, updated in (("aab", "baa", 0), ("aa", "bb", 1), ("aab", "abb", 1), ("abd", "acd", 1), ("aa", "a", 1)):
+        assert count_changes(table(*old), table(*new), ["id"]).first()[:] == (0, updated, 0)
+
+
+def test_counting_changes_groups_both_states_in_one_shuffle(spark, capsys):
+    before, after = (spark.range(1000).selectExpr("id", f"id + {n} as x") for n in range(2))
+    count_changes(before, after, ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_a_counted_table_adds_up_its_loads(spark, scratch):
     def load(ids, x):
         table.merge(spark.createDataFrame([(i, x) for i in ids], table.schema), lambda old, new: upsert(old, new, ["id"]))
