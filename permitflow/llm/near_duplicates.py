@@ -12,7 +12,8 @@ of fingerprints within ``max_bits`` are found without comparing all pairs:
 * verify the distance over all 64 bits.
 
 Equal fingerprints are collapsed before the join, so a group of copies costs
-one row however large it is.
+one row however large it is.  All joins are merge joins: every table here grows
+with the documents, and a broadcast would gather it in the driver's memory.
 
 Empty and NULL texts have the fingerprint 0 and group with each other.
 Repeated rows stay separate rows of the same group.
@@ -112,12 +113,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     pairs = close_pairs(prints.select("fingerprint"), max_bits).checkpoint()
     edges = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("link"))
     labels = connected_components(edges.select("node"), edges)
-    grouped = (prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = (prints.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
                .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
                .checkpoint())
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    members = grouped.select("fingerprint", "group").join(smallest, "group")
-    return hashed.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "group", "component_id")
+    members = grouped.select("fingerprint", "group").join(smallest.hint("merge"), "group")
+    return (hashed.join(members.hint("merge"), "fingerprint")
+            .select("doc_id", "text_key", "fingerprint", "group", "component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -130,7 +132,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
             .select(F.col("kept.doc_id").alias("__id"), F.col("kept.text_key").alias("__key")))
     keyed = documents.withColumn("__text_key", F.xxhash64("text"))
     same_row = keyed["doc_id"].eqNullSafe(kept["__id"]) & (keyed["__text_key"] == kept["__key"])
-    return (keyed.join(kept, same_row, "left_semi")
+    return (keyed.join(kept.hint("merge"), same_row, "left_semi")
             .dropDuplicates(["doc_id", "__text_key"]).drop("__text_key"))
 
 

@@ -12,7 +12,8 @@ numbers).  Every left node starts with its own label.  Each round
 so long chains finish in a number of rounds that grows with the logarithm
 of their length rather than the length.  Labels only decrease and always
 name a node of the same component; the loop stops when a round changes
-nothing.  All steps are partial-aggregated group-bys and equi-joins.  Each
+nothing.  All steps are partial-aggregated group-bys and merge joins, so no
+table of nodes or links is gathered in the driver's memory to broadcast it.  Each
 step's result is written to the shared folder before it is joined, so plans stay
 small, a lost executor costs no earlier step, and a link or label held by very
 many nodes is split between tasks.
@@ -28,13 +29,14 @@ from permitflow.session import saved
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels after one round, with whether each one changed."""
-    per_link = saved(edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")), "links")
-    offered = edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("offer"))
-    propagated = saved(labels.join(offered, "node", "left")
+    per_link = saved(edges.join(labels.hint("merge"), "node")
+                     .groupBy("link").agg(F.min("label").alias("link_label")), "links")
+    offered = edges.join(per_link.hint("merge"), "link").groupBy("node").agg(F.min("link_label").alias("offer"))
+    propagated = saved(labels.join(offered.hint("merge"), "node", "left")
                        .select("node", F.col("label").alias("before"),
                                F.least("label", F.coalesce("offer", "label")).alias("label")), "labels")
     hops = propagated.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
-    jumped = propagated.join(hops, F.col("label") == F.col("__via"), "left")
+    jumped = propagated.join(hops.hint("merge"), F.col("label") == F.col("__via"), "left")
     smallest = F.least("label", F.coalesce("__hop", "label"))
     return saved(jumped.select("node", smallest.alias("label"), (smallest < F.col("before")).alias("changed")), "labels")
 

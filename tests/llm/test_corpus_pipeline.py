@@ -35,3 +35,15 @@ def test_near_duplicate_stage_broadcasts_only_small_tables(spark, scratch, corpu
     finally:
         spark.conf.set("spark.sql.maxBroadcastTableSize", usual)
     assert 0 < spark.read.parquet(f"{scratch}/kept").count() < docs.count()
+
+
+def test_near_duplicate_stage_broadcasts_nothing(spark, scratch, corpus):
+    """Its tables grow with the documents; the driver's memory does not."""
+    docs = spark.read.parquet(table_path(corpus, "documents"))
+    usual = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        corpus_pipeline.drop_near_duplicates(spark, docs, corpus).write.parquet(f"{scratch}/kept")
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", usual)
+    assert 0 < spark.read.parquet(f"{scratch}/kept").count() < docs.count()
