@@ -148,7 +148,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     keys = ["dimensions", "vector_block", "anchor_block"]
 
     def dealt(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (side.withColumn(own, F.pmod("row_key", F.lit(blocks)))
+        # Both sides stem from the same rows.  Columns of its own keep a side whole when the planner drops unused ones.
+        return (side.select(*(F.col(name).alias(name) for name in side.columns))
+                .withColumn(own, F.pmod("row_key", F.lit(blocks)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))).groupBy(*keys))
 
     def find_positives(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

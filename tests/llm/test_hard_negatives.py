@@ -63,3 +63,9 @@ def test_repeated_unusable_and_clashing_rows(spark):
     found = sorted(map(tuple, hn.hard_negatives(frame, frame.vec_id == 1).collect()))
     assert found == [(1, 2, 1, 3, 4, 4)]
     assert hn.hard_negatives(frame.limit(0), frame.vec_id == 1).count() == 0
+
+
+def test_rows_can_be_counted_without_their_columns(spark):
+    frame = spark.createDataFrame([(1, 0, [2, 0]), (2, 0, [2, 0]), (3, 1, [2, 0])],
+                                  "vec_id long, label int, components array<long>")
+    assert hn.hard_negatives(frame, frame.vec_id == 1).count() == 1
